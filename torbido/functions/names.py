@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -33,8 +34,7 @@ def name_key_text(name: str | None) -> str | None:
     return fold_accents(name.strip()).lower()
 
 
-@pandas_udf("string")
-def _name_key(names: pd.Series) -> pd.Series:
+def _keys(names: pd.Series) -> pd.Series:
     return names.map(name_key_text, na_action="ignore")
 
 
@@ -44,4 +44,5 @@ def name_key(col: Column | str) -> Column:
     Spark has no Unicode normaliser, so this is an Arrow-batched Python
     function; callers apply it to distinct names, not to every reading.
     """
-    return _name_key(F.col(col) if isinstance(col, str) else col)
+    udf = pandas_udf(_keys, T.StringType())
+    return udf(F.col(col) if isinstance(col, str) else col)

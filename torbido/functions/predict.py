@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 NAN = float("nan")
@@ -76,7 +77,6 @@ def network_prediction(
     mu = None if means is None else np.asarray([0.0 if m is None else m for m in means], dtype=float)
     sd = None if stds is None else np.asarray([0.0 if s is None else s for s in stds], dtype=float)
 
-    @pandas_udf("double")
     def _net(*cols: pd.Series) -> pd.Series:
         net = json.loads(layers_json)
         x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols])
@@ -88,4 +88,4 @@ def network_prediction(
         out = forward(net, x) if len(x) else np.zeros(0)
         return pd.Series(np.where(bad, np.nan, out)).astype("float64").where(~bad, None)
 
-    return _net(*xs)
+    return pandas_udf(_net, T.DoubleType())(*xs)
