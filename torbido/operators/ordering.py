@@ -172,3 +172,27 @@ def trailing_blocks(
     own = df.withColumn("_block", block).withColumn("_halo", F.lit(False))
     halo = df.where(in_tail).withColumn("_block", block + F.lit(1)).withColumn("_halo", F.lit(True))
     return own.unionByName(halo)
+
+
+def max_before(
+    df: DataFrame,
+    order: Sequence[str],
+    value: str,
+    out: str,
+    bucket_col: str,
+) -> DataFrame:
+    """Greatest ``value`` among rows strictly before each row in ``order``.
+
+    One global order (no key), computed per ``bucket_col`` (a coarse, ordered
+    prefix of the order, such as the arrival minute): a running maximum inside
+    each bucket plus the maximum of all earlier buckets from a per-bucket
+    summary.  NULL for the first row.
+    """
+    order = list(order)
+    per_bucket = df.groupBy(bucket_col).agg(F.max(value).alias("_bmax"))
+    earlier = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(bucket_col, F.max("_bmax").over(earlier).alias("_carry"))
+    inside = Window.partitionBy(bucket_col).orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local", F.max(value).over(inside))
+    joined = _join_on_keys(local, carried, [bucket_col])
+    return joined.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop("_local", "_carry")
