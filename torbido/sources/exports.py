@@ -20,7 +20,11 @@ HEADER = ",".join(READING_FIELDS)
 EXPORT_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
 EXPORT_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DECIMAL_POINT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_QUOTED = r'"([^"]|"")*"'
+# A quoted run; a doubled quote inside a field just ends one run and starts the
+# next, which is all that counting commas outside quotes needs.  A plain
+# character class also keeps Java's regex engine from recursing per character
+# on multi-kilobyte fields.
+_QUOTED = r'"[^"]*"'
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
