@@ -11,7 +11,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,34 +63,79 @@ def _complete(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(~has_missing(F.array(*[F.col(c).cast("double") for c in columns])))
 
 
+_PAIR_SCHEMA = T.StructType([T.StructField(c, T.IntegerType() if c in ("a", "b") else T.DoubleType())
+                             for c in ("a", "b", "n", "sa", "sb", "saa", "sbb", "sab", "ha", "hb")])
+
+
+def _pair_sums(columns: list[str]):
+    """Per partition: sums over rows where both sensors of a pair are numbers.
+
+    Values are shifted by a value of each sensor taken from the partition's
+    first batch holding it, so a constant sensor contributes exact zeros; the shifts
+    ``ha``/``hb`` travel with the sums so they can be re-centred exactly.
+    """
+    d = len(columns)
+
+    def run(batches):
+        shift = np.full(d, np.nan)
+        n, sa, saa, sab = (np.zeros((d, d)) for _ in range(4))
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float, na_value=np.nan)
+            valid = ~np.isnan(x)
+            for j in np.where(np.isnan(shift) & valid.any(axis=0))[0]:
+                shift[j] = x[valid[:, j], j].min()
+            z = np.where(valid, x - np.nan_to_num(shift), 0.0)
+            m = valid.astype(float)
+            n += m.T @ m
+            sa += z.T @ m
+            saa += (z * z).T @ m
+            sab += z.T @ z
+        shift = np.nan_to_num(shift)
+        rows = [(i, j, n[i, j], sa[i, j], sa[j, i], saa[i, j], saa[j, i], sab[i, j], shift[i], shift[j])
+                for i in range(d) for j in range(i + 1, d) if n[i, j] > 0]
+        yield pd.DataFrame(rows, columns=["a", "b", "n", "sa", "sb", "saa", "sbb", "sab", "ha", "hb"])
+    return run
+
+
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair of catalogue sensors over cycles.
 
-    One pass: for each pair, a count and population co-moments over the cycles
-    where both values are numbers.  NULL below two cycles or for a constant.
+    Pairwise-complete: a pair uses the cycles where both values are numbers.
+    Each task reduces its cycles to pair sums with a few 21 x 21 matrix
+    products (one pass over the cycles); the per-task sums are re-centred on a
+    common shift and added by Spark.  r is NULL below two cycles or for a
+    constant sensor.
     """
     catalog = catalog_of(spark, tables_dir)
-    cyc = cycle_observations(spark, tables_dir)
     names = sorted(catalog.names)
-    aggs, pairs = [], []
-    for i, a in enumerate(names):
-        for b in names[i + 1:]:
-            k = len(pairs)
-            xa, xb = F.col(catalog.alias(a)), F.col(catalog.alias(b))
-            both = is_number(xa) & is_number(xb)
-            ya, yb = F.when(both, xa), F.when(both, xb)
-            aggs += [F.count(ya).alias(f"n{k}"), F.covar_pop(ya, yb).alias(f"c{k}"),
-                     F.var_pop(ya).alias(f"va{k}"), F.var_pop(yb).alias(f"vb{k}")]
-            pairs.append((a, b))
-    stats = cyc.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"va{k}") * F.col(f"vb{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (F.col(f"va{k}") > 0) & (F.col(f"vb{k}") > 0),
-                   F.try_divide(F.col(f"c{k}"), denom))
-        rows.append(F.struct(F.lit(a).alias("sensor_a"), F.lit(b).alias("sensor_b"),
-                             F.col(f"n{k}").cast("long").alias("n"), r.alias("r")))
-    return stats.select(F.inline(F.array(*rows)))
+    cols = [catalog.alias(s) for s in names]
+    cyc = cycle_observations(spark, tables_dir).select(*[F.col(c).cast("double").alias(c) for c in cols])
+    parts = cyc.mapInPandas(_pair_sums(cols), _PAIR_SCHEMA)
+    pair = Window.partitionBy("a", "b")
+    da = F.col("ha") - F.min("ha").over(pair)
+    db = F.col("hb") - F.min("hb").over(pair)
+    n, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
+    common = parts.select(
+        "a", "b", "n",
+        (sa + n * da).alias("sa"), (sb + n * db).alias("sb"),
+        (F.col("saa") + 2 * da * sa + n * da * da).alias("saa"),
+        (F.col("sbb") + 2 * db * sb + n * db * db).alias("sbb"),
+        (F.col("sab") + da * sb + db * sa + n * da * db).alias("sab"),
+    )
+    sums = common.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    var_a = F.col("saa") - F.try_divide(F.col("sa") * F.col("sa"), n)
+    var_b = F.col("sbb") - F.try_divide(F.col("sb") * F.col("sb"), n)
+    cov = F.col("sab") - F.try_divide(F.col("sa") * F.col("sb"), n)
+    r = F.when((n >= 2) & (var_a > 0) & (var_b > 0), F.try_divide(cov, F.sqrt(var_a * var_b)))
+    found = sums.select("a", "b", n.cast("long").alias("n"), r.alias("r"))
+    every = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"))
+                      for i in range(len(names)) for j in range(i + 1, len(names))])
+    pairs = spark.range(1).select(F.inline(every))
+    labels = F.array(*[F.lit(s) for s in names])
+    out = pairs.join(found, on=["a", "b"], how="left")
+    return out.select(F.element_at(labels, F.col("a") + 1).alias("sensor_a"),
+                      F.element_at(labels, F.col("b") + 1).alias("sensor_b"),
+                      F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), F.col("r"))
 
 
 def score_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
