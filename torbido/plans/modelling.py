@@ -281,3 +281,29 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = model.transform(raw).select(ROLES.machine, "ordinal", *aliases, F.col("prediction").alias("before"))
     both = loaded.transform(before).select(ROLES.machine, "ordinal", "before", F.col("prediction").alias("after"))
     return both
+
+
+def train_neural_filtered(spark: SparkSession, tables_dir: str, config=None, model_name: str | None = "filtered_network_trained",
+                          model_dir: str | None = None) -> DataFrame:
+    """Train the turbidity network on the filtered examples; per-epoch errors and
+    the saved network's test errors, one row per epoch."""
+    from torbido.models.model import network_model
+    from torbido.models.neural import NetworkConfig, train_network
+
+    config = config or NetworkConfig()
+    catalog = catalog_of(spark, tables_dir)
+    obs = _filtered_observations(spark, tables_dir, catalog)
+    ex, means, stds = _examples(obs, catalog, catalog.filtered, SEED, None)
+    ex = _labelled(ex)
+    d = len(catalog.filtered)
+    trained = train_network(ex.where(F.col("split") == "train"), d, config)
+    model = network_model([catalog.alias(f) for f in catalog.filtered], means, stds, trained.layers)
+    if model_name:
+        path = save_model(model, os.path.join(model_dir or models_dir(spark), model_name))
+        model = load_model(path)
+    test = ex.where(F.col("split") == "test").drop("features")
+    m = regression_metrics(model.transform(test), "label", "prediction", ["mse", "mae", "r2"]).first()
+    rows = [(h["epoch"], h["train_mse"], h["train_mae"], h["val_mse"], h["val_mae"], m["mse"], m["mae"], m["r2"])
+            for h in trained.history]
+    return spark.createDataFrame(rows, "epoch int, train_mse double, train_mae double, val_mse double, val_mae double, "
+                                       "test_mse double, test_mae double, test_r2 double")
