@@ -83,12 +83,12 @@ def ingest_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- streams
 
 
-def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return replay_messages(spark, tables.table_path(tables_dir, "messages"))
+def _stream(spark: SparkSession, tables_dir: str, messages_path: str | None = None) -> DataFrame:
+    return replay_messages(spark, messages_path or tables.table_path(tables_dir, "messages"))
 
 
-def _decoded_stream(spark: SparkSession, tables_dir: str, strict: bool) -> DataFrame:
-    raw = _stream(spark, tables_dir)
+def _decoded_stream(spark: SparkSession, tables_dir: str, strict: bool, messages_path: str | None = None) -> DataFrame:
+    raw = _stream(spark, tables_dir, messages_path)
     if strict:
         return MSG.decode_strict(raw, keep=ARRIVAL_COLS).drop("_valore_text", "_time_text", "_is_object")
     return MSG.decode(raw, keep=ARRIVAL_COLS)
@@ -147,18 +147,20 @@ def _scored(model, columns):
 
 def score_stream(spark: SparkSession, tables_dir: str, model_name: str, sensors: list[str], keys=(),
                  pick: str = "first", strict: bool = False, missing: str = "nan",
-                 trigger: str | None = None, checkpoint: str | None = None, out_path: str | None = None):
+                 trigger: str | None = None, checkpoint: str | None = None, out_path: str | None = None,
+                 messages_path: str | None = None):
     """Score a running sensor snapshot with a stored model.
 
     The model is read once when the query starts.  With ``trigger`` set to an
     interval the query keeps running and rewrites ``out_path`` after each
     micro-batch; by default it processes what is available and stops.
-    Returns the started query and the output path.
+    ``messages_path`` streams archived messages from another folder than the
+    store's ``messages`` table.  Returns the started query and the output path.
     """
     catalog = catalog_of(spark, tables_dir)
     stored = R.latest(tables.model_registry(spark, tables_dir), model_name)
     model = _scoring_model(stored, missing)
-    decoded = _decoded_stream(spark, tables_dir, strict=strict)
+    decoded = _decoded_stream(spark, tables_dir, strict=strict, messages_path=messages_path)
     snap = sensor_snapshot(decoded, sensors, catalog.aliases, arrival(), keys=keys, pick=pick)
     columns = [*keys, *[catalog.alias(s) for s in sensors]]
     run = new_run_dir(spark, f"score-{model_name}")
@@ -194,6 +196,16 @@ def score_stream_latest_by_machine(spark: SparkSession, tables_dir: str) -> Data
                          strict=True, missing="null")
 
 
+def latest_by_machine_query(spark: SparkSession, tables_dir: str, checkpoint: str, out_path: str,
+                            messages_path: str | None = None, trigger: str | None = None):
+    """Start per-machine latest-value scoring with the filtered linear model,
+    resuming from ``checkpoint`` if it exists."""
+    catalog = catalog_of(spark, tables_dir)
+    return score_stream(spark, tables_dir, FILTERED_LINEAR, catalog.filtered, keys=(M,), pick="latest",
+                        strict=True, missing="null", trigger=trigger, checkpoint=checkpoint, out_path=out_path,
+                        messages_path=messages_path)[0]
+
+
 def score_stream_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per machine, the latest value of each filtered sensor and the network prediction."""
     catalog = catalog_of(spark, tables_dir)
