@@ -35,11 +35,15 @@ def linear_prediction(
     """intercept + sum(coef * (x - mean) / std); a std of 0 adds nothing.
 
     Without means and stds the raw values are used.  A NULL or NaN input gives
-    NaN (``missing="nan"``) or NULL (``missing="null"``).
+    NaN (``missing="nan"``) or NULL (``missing="null"``).  A model stored
+    without coefficients or intercept predicts NULL from complete inputs.
     """
+    fallback = F.lit(NAN) if missing == "nan" else F.lit(None).cast("double")
+    if coefficients is None or intercept is None or any(c is None for c in coefficients):
+        return F.when(_any_missing(xs), fallback).otherwise(F.lit(None).cast("double"))
     total = F.lit(float(intercept))
     for j, (x, c) in enumerate(zip(xs, coefficients)):
-        c = 0.0 if c is None else float(c)
+        c = float(c)
         if means is None or stds is None:
             total = total + F.lit(c) * x
         else:
@@ -47,7 +51,6 @@ def linear_prediction(
             if s is None or s == 0:
                 continue
             total = total + F.lit(c) * ((x - F.lit(float(means[j]))) / F.lit(float(s)))
-    fallback = F.lit(NAN) if missing == "nan" else F.lit(None).cast("double")
     return F.when(_any_missing(xs), fallback).otherwise(total)
 
 

@@ -67,16 +67,18 @@ def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     reg = tables.model_registry(spark, tables_dir).where(F.col("kind") == "linear")
     reg = reg.dropDuplicates(["model_name", "trained_at"])
+    nulls = F.array_repeat(F.lit(None).cast("double"), F.size("features"))
     zipped = F.arrays_zip(
         F.col("features").alias("f"),
-        F.col("coefficients").alias("c"),
-        F.coalesce(F.col("means"), F.array_repeat(F.lit(None).cast("double"), F.size("features"))).alias("m"),
-        F.coalesce(F.col("stds"), F.array_repeat(F.lit(None).cast("double"), F.size("features"))).alias("s"),
+        F.coalesce(F.col("coefficients"), nulls).alias("c"),
+        F.coalesce(F.col("means"), nulls).alias("m"),
+        F.coalesce(F.col("stds"), nulls).alias("s"),
     )
     raw_term = lambda t: F.when(~F.col("scaled"), t["c"]).when(t["s"] == 0, F.lit(0.0)).otherwise(t["c"] / t["s"])
     shift = F.aggregate(
         zipped, F.lit(0.0),
-        lambda acc, t: acc + F.when(F.col("scaled") & (t["s"] != 0), t["c"] * t["m"] / t["s"]).otherwise(F.lit(0.0)),
+        lambda acc, t: acc + F.when(F.col("scaled") & (t["s"] != 0) & t["c"].isNotNull(),
+                                    t["c"] * t["m"] / t["s"]).otherwise(F.lit(0.0)),
     )
     terms = reg.select(
         "model_name", "trained_at", "scaled", "intercept", shift.alias("shift"),

@@ -137,7 +137,10 @@ def _scoring_model(stored: R.StoredModel, missing: str):
     means = stored.means if stored.scaled else None
     stds = stored.stds if stored.scaled else None
     if stored.is_linear:
-        return linear_model(features, means, stds, stored.coefficients, stored.intercept, missing=missing)
+        usable = stored.coefficients is not None and stored.intercept is not None and None not in stored.coefficients
+        coefficients = stored.coefficients if usable else [float("nan")] * len(features)
+        intercept = stored.intercept if usable else float("nan")
+        return linear_model(features, means, stds, coefficients, intercept, missing=missing)
     return network_model(features, means, stds, stored.layers)
 
 
