@@ -143,3 +143,23 @@ def test_network_learns_non_linear_label_better_than_linear(spark):
     pts = spark.createDataFrame([(1.0, -1.0), (None, 0.0)], "a double, b double")
     preds = [r["prediction"] for r in model.transform(pts).collect()]
     assert abs(preds[0] - 2.0) < 0.6 and preds[1] is None
+
+
+def test_per_group_fits_match_single_fits(spark):
+    from torbido.plans.cycles import fit_per_group
+    rng = np.random.default_rng(11)
+    rows = []
+    for g, (w, n) in {"g1": (2.0, 120), "g2": (-1.0, 80), "g3": (0.5, 10)}.items():
+        x = rng.normal(size=(n, 2)) * [3.0, 0.1] + [50.0, 1.0]
+        y = w * x[:, 0] + 4 * x[:, 1] + rng.normal(scale=0.5, size=n)
+        rows += [(g, i, float(a), float(b), float(c)) for i, ((a, b), c) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "g string, k long, a double, b double, y double")
+    scored, models = fit_per_group(df, "g", ["a", "b"], "y", ["k"], min_rows=50)
+    fitted = {r["g"]: r for r in models.collect()}
+    assert set(fitted) == {"g1", "g2"}
+    for g in ("g1", "g2"):
+        part = scored.where(F.col("g") == g).where(F.col("split") == "train")
+        m = MOM.gather(part, "features", "label", 2)[None]
+        one = EN.fit(m, 0.1, 0.0)
+        assert np.allclose(fitted[g]["coefficients"], one.coefficients, rtol=1e-8, atol=1e-10)
+        assert math.isclose(fitted[g]["intercept"], one.intercept, rel_tol=1e-8, abs_tol=1e-10)

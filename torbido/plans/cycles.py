@@ -31,7 +31,7 @@ from torbido.plans.scoring import FILTERED_LINEAR, STANDARD_LINEAR, prediction_c
 from torbido.operators.ordering import gap_sessions
 from torbido.schema import ROLES
 from torbido.sources import tables
-from torbido.workspace import models_dir
+from torbido.workspace import materialize, models_dir
 
 M, S, TM, V, I = ROLES.machine, ROLES.sensor, ROLES.time, ROLES.value, ROLES.id
 CYCLE_GAP_S = 5.0
@@ -208,14 +208,7 @@ def train_linear_cycles(spark: SparkSession, tables_dir: str, config: TrainConfi
 
 # ------------------------------------------------------- one model per machine
 
-_FIT_SCHEMA = T.StructType([
-    T.StructField(M, T.StringType()),
-    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-    T.StructField("intercept", T.DoubleType()),
-])
-
-
-def _ridge_per_group(d: int, reg_param: float, elastic_net_param: float):
+def _ridge_per_group(key: str, d: int, reg_param: float, elastic_net_param: float):
     def solve(batches):
         for pdf in batches:
             out_c, out_b = [], []
@@ -227,59 +220,75 @@ def _ridge_per_group(d: int, reg_param: float, elastic_net_param: float):
                 fit = EN.fit(Moments(n, mean, prods - n * np.outer(mean, mean)), reg_param, elastic_net_param)
                 out_c.append([float(c) for c in fit.coefficients])
                 out_b.append(float(fit.intercept))
-            yield pd.DataFrame({M: pdf[M], "coefficients": out_c, "intercept": out_b})
+            yield pd.DataFrame({key: pdf[key], "coefficients": out_c, "intercept": out_b})
     return solve
 
 
-def train_linear_by_machine(spark: SparkSession, tables_dir: str, min_cycles: int = 50,
-                            reg_param: float = 0.1, elastic_net_param: float = 0.0,
-                            model_table: str | None = None) -> DataFrame:
-    """A separate ridge turbidity model per machine with at least ``min_cycles``
-    complete cycles, and each model's test error.
-
-    All machines are fitted in one distributed pass: per-machine scaler
-    statistics, then per-machine sums of products of the standardised train
-    rows (pre-aggregated in each task), then one small solve per machine in an
-    Arrow-batched function.  The models are written as one table in the
-    registry layout, one row per machine, named after the machine.
+def fit_per_group(examples: DataFrame, key: str, features: list[str], label: str, order_key: list[str],
+                  min_rows: int = 50, reg_param: float = 0.1, elastic_net_param: float = 0.0, seed: int = SEED):
+    """A separate standardised elastic-net model per ``key`` value with at least
+    ``min_rows`` rows, split 80/20 per row (seeded hash of ``order_key``).
+
+    All groups are fitted in one distributed pass: per-group scaler statistics
+    (sample deviation, 0 when undefined), per-group sums of products of the
+    standardised train rows (pre-aggregated in each task), then one small
+    solve per group in an Arrow-batched function.  Returns the scored rows
+    (``features``, ``label``, ``split``, ``prediction``) and the fitted models
+    (``key``, scaler statistics, ``coefficients``, ``intercept``).
     """
-    catalog = catalog_of(spark, tables_dir)
-    feats = [catalog.alias(f) for f in catalog.filtered]
-    d = len(feats)
-    label = catalog.alias(catalog.label)
-    counted = _counted_cycles(spark, tables_dir, catalog).select(M, "cycle_start", *feats, F.col(label).alias("label"))
-    sizes = counted.groupBy(M).agg(F.count(F.lit(1)).alias("_cycles"))
-    stats = counted.groupBy(M).agg(*[F.avg(f).alias(f"_m{j}") for j, f in enumerate(feats)],
-                                   *[F.stddev_samp(f).alias(f"_s{j}") for j, f in enumerate(feats)])
-    eligible = counted.join(sizes.where(F.col("_cycles") >= min_cycles), on=M).join(stats, on=M)
+    d = len(features)
+    rows = examples.select(key, *order_key, *features, F.col(label).alias("label"))
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    stats = rows.groupBy(key).agg(*[F.avg(f).alias(f"_m{j}") for j, f in enumerate(features)],
+                                  *[F.stddev_samp(f).alias(f"_s{j}") for j, f in enumerate(features)])
+    eligible = rows.join(sizes.where(F.col("_rows") >= min_rows), on=key).join(stats, on=key)
     z = []
-    for j, f in enumerate(feats):
-        s = F.col(f"_s{j}")
-        z.append(F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise((F.col(f) - F.col(f"_m{j}")) / s))
-    examples = eligible.select(M, "cycle_start", *feats, *[f"_m{j}" for j in range(d)], *[f"_s{j}" for j in range(d)],
-                               F.array(*z).alias("features"), "label",
-                               split_column(SEED, [M, "cycle_start"]).alias("split"))
+    for j, f in enumerate(features):
+        sd = F.col(f"_s{j}")
+        z.append(F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((F.col(f) - F.col(f"_m{j}")) / sd))
+    tagged = eligible.select(key, F.array(*z).alias("features"), "label",
+                             split_column(seed, [key, *order_key]).alias("split"))
     xs = [F.col("features")[j] for j in range(d)] + [F.col("label")]
-    train = examples.where(F.col("split") == "train")
-    sums = train.groupBy(M).agg(
+    sums = tagged.where(F.col("split") == "train").groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.array(*[F.sum(x) for x in xs]).alias("sums"),
         F.array(*[F.sum(xs[j] * xs[k]) for j in range(d + 1) for k in range(d + 1)]).alias("prods"),
     )
-    fits = sums.mapInPandas(_ridge_per_group(d, reg_param, elastic_net_param), _FIT_SCHEMA)
-    scored = examples.join(fits, on=M, how="left").withColumn(
+    schema = T.StructType([T.StructField(key, examples.schema[key].dataType),
+                           T.StructField("coefficients", T.ArrayType(T.DoubleType())),
+                           T.StructField("intercept", T.DoubleType())])
+    fits = sums.mapInPandas(_ridge_per_group(key, d, reg_param, elastic_net_param), schema)
+    scored = tagged.join(fits, on=key, how="left").withColumn(
         "prediction", F.col("intercept") + F.aggregate(
             F.arrays_zip(F.col("features").alias("x"), F.col("coefficients").alias("c")), F.lit(0.0),
             lambda acc, t: acc + t["x"] * t["c"]))
-    cols = metric_columns("label", "prediction")
-    per_machine = scored.groupBy(M).agg(
+    models = fits.join(stats, on=key)
+    return scored, models
+
+
+def train_linear_by_machine(spark: SparkSession, tables_dir: str, min_cycles: int = 50,
+                            reg_param: float = 0.1, elastic_net_param: float = 0.0,
+                            model_table: str | None = None) -> DataFrame:
+    """A separate ridge turbidity model for every machine with at least
+    ``min_cycles`` complete cycles, and each model's test error.
+
+    The models are written as one table in the registry layout, one row per
+    machine, named after the machine.
+    """
+    catalog = catalog_of(spark, tables_dir)
+    feats = [catalog.alias(f) for f in catalog.filtered]
+    d = len(feats)
+    label = catalog.alias(catalog.label)
+    counted = materialize(_counted_cycles(spark, tables_dir, catalog).select(M, "cycle_start", *feats, label),
+                          "machine-cycles")
+    scored, fitted = fit_per_group(counted, M, feats, label, ["cycle_start"], min_cycles, reg_param, elastic_net_param)
+    counts = scored.groupBy(M).agg(
         F.count(F.when(F.col("split") == "train", 1)).cast("long").alias("n_train"),
         F.count(F.when(F.col("split") == "test", 1)).cast("long").alias("n_test"),
     )
     test_metrics = regression_metrics(scored.where(F.col("split") == "test"), "label", "prediction", ["rmse", "r2"], by=[M])
-    result = per_machine.join(test_metrics, on=M, how="left").select(M, "n_train", "n_test", "rmse", "r2")
-
-    models = fits.join(stats, on=M).select(
+    result = counts.join(test_metrics, on=M, how="left").select(M, "n_train", "n_test", "rmse", "r2")
+    models = fitted.select(
         F.concat(F.lit("ridge_"), F.col(M)).alias("model_name"), F.lit("linear").alias("kind"),
         F.lit(catalog.label).alias("label"), F.array(*[F.lit(f) for f in catalog.filtered]).alias("features"),
         F.lit(True).alias("scaled"),
@@ -288,5 +297,4 @@ def train_linear_by_machine(spark: SparkSession, tables_dir: str, min_cycles: in
         "coefficients", "intercept", F.current_timestamp().alias("trained_at"),
     )
     models.write.mode("overwrite").parquet(model_table or os.path.join(models_dir(spark), "per_machine_ridge"))
-    del cols
     return result

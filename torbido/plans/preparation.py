@@ -43,8 +43,15 @@ class PrepareConfig:
             raise ValueError(f"rows must be repeated, distinct or all, not {self.rows!r}")
 
 
+_CATALOGS: dict[tuple[str, str], SensorCatalog] = {}
+
+
 def catalog_of(spark: SparkSession, tables_dir: str) -> SensorCatalog:
-    return load_catalog(tables.sensor_catalog(spark, tables_dir))
+    """The store's sensor catalogue, read once per Spark application and store."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _CATALOGS:
+        _CATALOGS[key] = load_catalog(tables.sensor_catalog(spark, tables_dir))
+    return _CATALOGS[key]
 
 
 def align(readings: DataFrame, catalog: SensorCatalog, sensors: list[str], keys=()) -> DataFrame:

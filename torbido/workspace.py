@@ -34,3 +34,16 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def models_dir(spark: SparkSession) -> str:
     """Default home of saved models, under the shared folder."""
     return os.path.join(shared_dir(spark), "torbido", "models")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Used for intermediate results that several later steps read: they are
+    computed once, and the written table cuts the lineage, so a lost executor
+    re-reads the table instead of recomputing everything before it.
+    """
+    spark = df.sparkSession
+    path = os.path.join(new_run_dir(spark, purpose), "table")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
