@@ -119,3 +119,15 @@ def test_sample_keeps_everything_at_fraction_one(spark):
     df = spark.range(100)
     assert P.sample_rows(df, 1.0, 42).count() == 100
     assert P.sample_rows(df, 0.5, 42).collect() == P.sample_rows(df, 0.5, 42).collect()
+
+
+def test_csv_readings_round_trip(spark, tmp_path):
+    from torbido.sources.csv_files import read_readings
+    # Made-up readings, including an accented sensor name and empty fields.
+    rows = [("r1", "m1", 1.5, 10, "PV16_TorbiditàAcquaChiarita"), ("r2", None, None, None, "PV01")]
+    df = readings(spark, rows)
+    path = str(tmp_path / "csv")
+    df.write.option("header", True).csv(path)
+    back = read_readings(spark, path)
+    assert back.schema == READING_SCHEMA
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)

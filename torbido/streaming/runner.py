@@ -72,3 +72,12 @@ def check_sensor_list(spark: SparkSession, checkpoint: str, sensors: list[str])
         spark.createDataFrame(rows, "pos int, sensor string").coalesce(1).write.mode("overwrite").json(marker)
     elif stored != list(sensors):
         raise ValueError(f"checkpoint {checkpoint} was written for sensors {stored}, not {list(sensors)}")
+
+
+def start_console(stream: DataFrame, trigger: str = "3 seconds", output_mode: str = "update",
+                  checkpoint: str | None = None, truncate: bool = False) -> StreamingQuery:
+    """Print each micro-batch's updated rows, e.g. a live snapshot and its prediction."""
+    writer = stream.writeStream.format("console").outputMode(output_mode).option("truncate", truncate)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
