@@ -58,6 +58,7 @@ class TrainConfig:
     seed: int = SEED
     grid: tuple = field(default_factory=lambda: tuple(EN.default_grid()))
     scaling: bool = True
+    scale_on: str = "all"
 
     def __post_init__(self):
         if self.scenario not in ("filtered", "standard"):
@@ -68,6 +69,8 @@ class TrainConfig:
             raise ValueError("cross-validation needs at least two folds")
         if not self.grid:
             raise ValueError("the tuning grid is empty")
+        if self.scale_on not in ("all", "train"):
+            raise ValueError("scale_on must be 'all' or 'train'")
         for c in self.grid:
             if c.reg_param < 0 or not 0.0 <= c.elastic_net_param <= 1.0 or c.max_iter < 1:
                 raise ValueError(f"invalid grid candidate {c}")
@@ -77,8 +80,13 @@ class TrainConfig:
 
 
 def _examples(obs: DataFrame, catalog: SensorCatalog, features: list[str], seed: int,
-              key_cols: list[str] | None, train_fraction: float = 0.8) -> tuple[DataFrame, list, list]:
-    """Assemble (skip incomplete rows), standardise over all kept rows, split.
+              key_cols: list[str] | None, train_fraction: float = 0.8,
+              scale_on: str = "all") -> tuple[DataFrame, list, list]:
+    """Assemble (skip incomplete rows), standardise, split.
+
+    ``scale_on="all"`` fits the scaler on every kept row before the split;
+    ``"train"`` fits it on the train rows only, so test rows do not leak into
+    the scaling.
 
     Returns the rows with raw feature columns, ``features`` (standardised),
     ``label``, ``split`` and the scaler statistics.
@@ -93,11 +101,13 @@ def _examples(obs: DataFrame, catalog: SensorCatalog, features: list[str], seed:
     assembled = assemble(obs, aliases, out="raw_features", invalid="skip").select(
         *[F.col(f"`{a}`") for a in aliases], "raw_features", F.col(label).alias("label"),
         *[F.col(k) for k in (key_cols or []) if k not in aliases])
-    means, stds = fit_standardizer(assembled, "raw_features", len(aliases))
     keys = key_cols if key_cols else ["raw_features", "label"]
-    out = assembled.withColumn("features", standardized(F.col("raw_features"), means, stds)).withColumn(
-        "split", split_column(seed, keys, weights=(train_fraction, 1.0 - train_fraction))
-    )
+    split = assembled.withColumn("split", split_column(seed, keys, weights=(train_fraction, 1.0 - train_fraction)))
+    if scale_on not in ("all", "train"):
+        raise ValueError("scale_on must be 'all' or 'train'")
+    basis = split if scale_on == "all" else split.where(F.col("split") == "train")
+    means, stds = fit_standardizer(basis, "raw_features", len(aliases))
+    out = split.withColumn("features", standardized(F.col("raw_features"), means, stds))
     return out, means, stds
 
 
@@ -210,7 +220,7 @@ class TrainResult:
 def train_linear(spark: SparkSession, obs: DataFrame, catalog: SensorCatalog, features: list[str],
                  config: TrainConfig, key_cols: list[str] | None = None, model_dir: str | None = None) -> TrainResult:
     """Tune, refit, save and evaluate an elastic-net model on observations ``obs``."""
-    ex, means, stds = _examples(obs, catalog, features, config.seed, key_cols, config.train_fraction)
+    ex, means, stds = _examples(obs, catalog, features, config.seed, key_cols, config.train_fraction, config.scale_on)
     if not config.scaling:
         means, stds = [0.0] * len(features), [1.0] * len(features)
         ex = ex.withColumn("features", F.col("raw_features"))
