@@ -106,11 +106,18 @@ class NetworkScorer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
         return df.withColumn(self.getOutputCol(), network_prediction(xs, layers))
 
 
+def _scaler_stats(means, stds, d: int) -> tuple[list[float], list[float]]:
+    """Stored scaler statistics; an undefined mean or deviation (fewer than two
+    rows) is stored as 0, which scales that feature to 0."""
+    means = [0.0 if m is None or m != m else float(m) for m in means] if means is not None else [0.0] * d
+    stds = [0.0 if s is None or s != s else float(s) for s in stds] if stds is not None else [1.0] * d
+    return means, stds
+
+
 def linear_model(features: Sequence[str], means, stds, coefficients, intercept, missing: str = "nan") -> PipelineModel:
     """A saveable linear model over raw sensor columns."""
     d = len(features)
-    means = list(means) if means is not None else [0.0] * d
-    stds = list(stds) if stds is not None else [1.0] * d
+    means, stds = _scaler_stats(means, stds, d)
     return PipelineModel(stages=[
         SensorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
         ArrayStandardizer(inputCol="features", outputCol="scaled", means=means, stds=stds),
@@ -122,8 +129,7 @@ def linear_model(features: Sequence[str], means, stds, coefficients, intercept,
 def network_model(features: Sequence[str], means, stds, layers: list[dict]) -> PipelineModel:
     """A saveable network model over raw sensor columns."""
     d = len(features)
-    means = list(means) if means is not None else [0.0] * d
-    stds = list(stds) if stds is not None else [1.0] * d
+    means, stds = _scaler_stats(means, stds, d)
     return PipelineModel(stages=[
         SensorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
         ArrayStandardizer(inputCol="features", outputCol="scaled", means=means, stds=stds),

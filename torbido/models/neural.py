@@ -155,6 +155,11 @@ def train_network(examples: DataFrame, d: int, cfg: NetworkConfig = NetworkConfi
     u = F.xxhash64(F.lit("validation"), F.lit(cfg.seed), F.col("features"), F.col("label"))
     rows = examples.select("features", "label").withColumn(
         "_val", (F.shiftrightunsigned(u, 11).cast("double") / F.lit(float(2**53))) < F.lit(cfg.validation))
+    counts = rows.groupBy("_val").count().collect()
+    n_fit = sum(r["count"] for r in counts if not r["_val"])
+    if n_fit == 0 and sum(r["count"] for r in counts) > 0:
+        # Too few rows for a hold-out: every row is used for fitting.
+        rows = rows.withColumn("_val", F.lit(False))
     parts = max(1, min(cfg.max_replicas, rows.rdd.getNumPartitions()))
     rows = rows.repartition(parts, F.xxhash64(F.col("features"), F.col("label"))).sortWithinPartitions(
         "features", "label").withColumn("_part", F.spark_partition_id()).persist()
