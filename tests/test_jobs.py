@@ -64,3 +64,39 @@ def test_sketches_stay_within_their_bounds(spark, sf001):
     for r in quality.approx_machines_per_day(spark, sf001).collect():
         want = exact[r["day"]]
         assert abs(r["machines"] - want) <= max(1, 0.05 * want)
+
+
+def _brute_force(model, values):
+    import numpy as np
+    from torbido.functions.predict import forward
+    x = np.array(values, dtype=float)
+    if any(v is None for v in values) or np.isnan(x).any():
+        return None
+    if model.scaled:
+        mu, sd = np.array(model.means), np.array(model.stds)
+        z = np.where(sd == 0, 0.0, (x - mu) / np.where(sd == 0, 1.0, sd))
+    else:
+        z = x
+    if model.kind == "linear":
+        if model.coefficients is None:
+            return None
+        return model.intercept + float(np.dot(model.coefficients, z))
+    return float(forward(model.layers, z[None, :])[0])
+
+
+def test_score_all_models_matches_brute_force(spark, sf001):
+    from torbido.functions.names import column_alias
+    from torbido.models import registry as R
+    from torbido.sources import tables
+    models = {(m.model_name, m.trained_at): m for m in R.versions(tables.model_registry(spark, sf001))}
+    cyc = {(r["id_macchina"], r["cycle_start"]): r for r in cycles.cycle_observations(spark, sf001).collect()}
+    got = cycles.score_all_models(spark, sf001).collect()
+    assert len(got) == len(models) * len(cyc)
+    for r in got:
+        m = models[(r["model_name"], r["trained_at"])]
+        row = cyc[(r["id_macchina"], r["cycle_start"])]
+        want = _brute_force(m, [row[column_alias(f)] for f in m.features])
+        if want is None:
+            assert r["prediction"] is None
+        else:
+            assert math.isclose(r["prediction"], want, rel_tol=1e-9, abs_tol=1e-9)
