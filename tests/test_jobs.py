@@ -100,3 +100,32 @@ def test_score_all_models_matches_brute_force(spark, sf001):
             assert r["prediction"] is None
         else:
             assert math.isclose(r["prediction"], want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_stream_window_stats_matches_arrival_order_replay(spark, sf001):
+    import datetime as dt
+    from torbido.plans import streams
+    from torbido.sources import messages as MSG
+    from torbido.sources import tables
+    names = set(catalog_of(spark, sf001).names)
+    decoded = MSG.decode_strict(tables.messages(spark, sf001), keep=("timestamp", "partition", "offset"))
+    recs = sorted(
+        (r for r in decoded.collect() if r["id_macchina"] is not None and r["valore"] is not None
+         and r["data_registrazione"] is not None and r["nome_parametro"] in names),
+        key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+    seen, groups = None, {}
+    for r in recs:
+        t = r["data_registrazione"]
+        late = seen is not None and (seen - t).total_seconds() > 7200
+        seen = t if seen is None else max(seen, t)
+        if late:
+            continue
+        start = dt.datetime(t.year, t.month, t.day, t.hour, t.minute - t.minute % 10)
+        groups.setdefault((start, r["id_macchina"], r["nome_parametro"]), []).append(r["valore"])
+    got = {(r["window_start"], r["id_macchina"], r["nome_parametro"]): r for r in streams.stream_window_stats(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        g = got[k]
+        assert g["n"] == len(vals) and g["min"] == min(vals) and g["max"] == max(vals)
+        assert math.isclose(g["mean"], sum(vals) / len(vals), rel_tol=1e-9)
+        assert g["window_end"] - g["window_start"] == dt.timedelta(minutes=10)
