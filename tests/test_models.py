@@ -134,7 +134,11 @@ def test_network_learns_non_linear_label_better_than_linear(spark):
     y = np.abs(x[:, 0] - x[:, 1])
     df = spark.createDataFrame([(list(map(float, a)), float(b)) for a, b in zip(x, y)], "features array<double>, label double").repartition(4)
     trained = train_network(df, 2, NetworkConfig(hidden=(32, 16), epochs=30, learning_rate=0.01, max_replicas=2))
-    assert len(trained.history) == 30
+    assert [h["epoch"] for h in trained.history] == list(range(1, 31))
+    averaged = train_network(df, 2, NetworkConfig(hidden=(32, 16), epochs=30, learning_rate=0.01, max_replicas=3),
+                             rows_per_replica=500)
+    assert [h["epoch"] for h in averaged.history] == list(range(1, 31))
+    assert averaged.history[-1]["train_mse"] < averaged.history[0]["train_mse"]
     assert all(h["train_mse"] >= 0 and math.isfinite(h["train_mse"]) for h in trained.history)
     lin = EN.fit(MOM.gather(df, "features", "label", 2)[None], 0.0, 0.0)
     lin_mse = float(np.mean((x @ lin.coefficients + lin.intercept - y) ** 2))

@@ -94,6 +94,7 @@ def _unpack(blob: bytes) -> np.ndarray:
 
 
 _EPOCH_SCHEMA = T.StructType([
+    T.StructField("epoch", T.IntegerType()),
     T.StructField("n_train", T.LongType()), T.StructField("n_val", T.LongType()),
     T.StructField("sse_train", T.DoubleType()), T.StructField("sae_train", T.DoubleType()),
     T.StructField("sse_val", T.DoubleType()), T.StructField("sae_val", T.DoubleType()),
@@ -101,40 +102,48 @@ _EPOCH_SCHEMA = T.StructType([
 ])
 
 
-def _epoch_fn(state_bc, shapes, d, cfg: NetworkConfig, epoch: int, train: bool):
+def _measure(layers, x, y, val):
+    errs = forward(layers, x) - y if len(y) else np.zeros(0)
+    tr, va = errs[~val], errs[val]
+    return dict(n_train=int((~val).sum()), n_val=int(val.sum()), sse_train=float(tr @ tr),
+                sae_train=float(np.abs(tr).sum()), sse_val=float(va @ va), sae_val=float(np.abs(va).sum()))
+
+
+def _epochs_fn(state_bc, shapes, d, cfg: NetworkConfig, epochs: list[int]):
+    """Measure the incoming weights, then run the given epochs of mini-batch Adam
+    on this partition's fitting rows, measuring after each; one output row per
+    measurement (``epoch`` 0 is the incoming state)."""
     def run(batches):
         frames = list(batches)
         pdf = pd.concat(frames) if frames else pd.DataFrame({"features": [], "label": [], "_val": [], "_part": []})
         vec, m, v, t = state_bc.value
+        m, v = m.copy(), v.copy()
         layers = _unflat(vec, shapes)
         x = np.array(pdf["features"].tolist(), dtype=float).reshape(-1, d)
         y = pdf["label"].to_numpy(dtype=float)
         val = pdf["_val"].to_numpy(dtype=bool)
-        errs = forward(layers, x) - y if len(y) else np.zeros(0)
-        tr, va = errs[~val], errs[val]
-        out = dict(n_train=int((~val).sum()), n_val=int(val.sum()), sse_train=float(tr @ tr),
-                   sae_train=float(np.abs(tr).sum()), sse_val=float(va @ va), sae_val=float(np.abs(va).sum()))
-        steps = 0
-        if train and (~val).any():
-            part = int(pdf["_part"].iloc[0])
-            rng = np.random.default_rng([cfg.seed, epoch, part])
-            xt, yt = x[~val], y[~val]
-            m, v = m.copy(), v.copy()
-            b1, b2, eps = 0.9, 0.999, 1e-7
-            order = rng.permutation(len(yt))
-            for start in range(0, len(yt), cfg.batch_size):
-                idx = order[start:start + cfg.batch_size]
-                g = _flat(_gradients(layers, xt[idx], yt[idx]))
-                t += 1
-                steps += 1
-                m = b1 * m + (1 - b1) * g
-                v = b2 * v + (1 - b2) * g * g
-                mhat, vhat = m / (1 - b1 ** t), v / (1 - b2 ** t)
-                vec = vec - cfg.learning_rate * mhat / (np.sqrt(vhat) + eps)
-                layers = _unflat(vec, shapes)
-        out["steps"] = steps
-        out["state"] = _pack([vec, m, v])
-        yield pd.DataFrame([out])
+        part = int(pdf["_part"].iloc[0]) if len(pdf) else 0
+        xt, yt = x[~val], y[~val]
+        b1, b2, eps = 0.9, 0.999, 1e-7
+        rows = [dict(epoch=0, steps=0, **_measure(layers, x, y, val))]
+        for epoch in epochs:
+            steps = 0
+            if len(yt):
+                order = np.random.default_rng([cfg.seed, epoch, part]).permutation(len(yt))
+                for start in range(0, len(yt), cfg.batch_size):
+                    idx = order[start:start + cfg.batch_size]
+                    g = _flat(_gradients(layers, xt[idx], yt[idx]))
+                    t += 1
+                    steps += 1
+                    m = b1 * m + (1 - b1) * g
+                    v = b2 * v + (1 - b2) * g * g
+                    mhat, vhat = m / (1 - b1 ** t), v / (1 - b2 ** t)
+                    vec = vec - cfg.learning_rate * mhat / (np.sqrt(vhat) + eps)
+                    layers = _unflat(vec, shapes)
+            rows.append(dict(epoch=epoch, steps=steps, **_measure(layers, x, y, val)))
+        out = pd.DataFrame(rows)
+        out["state"] = [None] * (len(rows) - 1) + [_pack([vec, m, v])]
+        yield out
     return run
 
 
@@ -144,23 +153,40 @@ class TrainedNetwork:
     history: list[dict]
 
 
-def train_network(examples: DataFrame, d: int, cfg: NetworkConfig = NetworkConfig()) -> TrainedNetwork:
+def _history_row(epoch: int, res) -> dict:
+    n_tr = sum(r["n_train"] for r in res)
+    n_va = sum(r["n_val"] for r in res)
+    return {
+        "epoch": epoch,
+        "train_mse": sum(r["sse_train"] for r in res) / n_tr if n_tr else None,
+        "train_mae": sum(r["sae_train"] for r in res) / n_tr if n_tr else None,
+        "val_mse": sum(r["sse_val"] for r in res) / n_va if n_va else None,
+        "val_mae": sum(r["sae_val"] for r in res) / n_va if n_va else None,
+    }
+
+
+def train_network(examples: DataFrame, d: int, cfg: NetworkConfig = NetworkConfig(),
+                  rows_per_replica: int = 50_000) -> TrainedNetwork:
     """Train on rows with ``features`` (array of d doubles) and ``label``.
 
     A fixed, seeded ``validation`` share of the rows is held out (by a hash of
-    the row) and only measured.  Rows are spread over at most
-    ``max_replicas`` partitions, each training one replica per epoch.
+    the row) and only measured.  One replica is trained per ``rows_per_replica``
+    rows (at most ``max_replicas``); each epoch is one Spark job whose replicas
+    are averaged.  With a single replica averaging changes nothing, so all
+    epochs run in one task.
     """
     spark = examples.sparkSession
     u = F.xxhash64(F.lit("validation"), F.lit(cfg.seed), F.col("features"), F.col("label"))
     rows = examples.select("features", "label").withColumn(
         "_val", (F.shiftrightunsigned(u, 11).cast("double") / F.lit(float(2**53))) < F.lit(cfg.validation))
     counts = rows.groupBy("_val").count().collect()
-    n_fit = sum(r["count"] for r in counts if not r["_val"])
-    if n_fit == 0 and sum(r["count"] for r in counts) > 0:
+    total = sum(r["count"] for r in counts)
+    if total == 0:
+        raise ValueError("the training set is empty")
+    if sum(r["count"] for r in counts if not r["_val"]) == 0:
         # Too few rows for a hold-out: every row is used for fitting.
         rows = rows.withColumn("_val", F.lit(False))
-    parts = max(1, min(cfg.max_replicas, rows.rdd.getNumPartitions()))
+    parts = max(1, min(cfg.max_replicas, -(-total // rows_per_replica)))
     rows = rows.repartition(parts, F.xxhash64(F.col("features"), F.col("label"))).sortWithinPartitions(
         "features", "label").withColumn("_part", F.spark_partition_id()).persist()
     try:
@@ -168,32 +194,34 @@ def train_network(examples: DataFrame, d: int, cfg: NetworkConfig = NetworkConfi
         shapes = [(l["weights"].shape, l["activation"]) for l in layers]
         vec = _flat(layers)
         m, v, t = np.zeros_like(vec), np.zeros_like(vec), 0
+        k = len(vec)
         history = []
-        for epoch in range(1, cfg.epochs + 2):
-            training = epoch <= cfg.epochs
+        schedule = [list(range(1, cfg.epochs + 1))] if parts == 1 else [[e] for e in range(1, cfg.epochs + 1)]
+        for epochs in schedule:
             bc = spark.sparkContext.broadcast((vec, m, v, t))
-            res = rows.mapInPandas(_epoch_fn(bc, shapes, d, cfg, epoch, training), _EPOCH_SCHEMA).collect()
+            res = rows.mapInPandas(_epochs_fn(bc, shapes, d, cfg, epochs), _EPOCH_SCHEMA).collect()
             bc.unpersist()
-            n_tr = sum(r["n_train"] for r in res)
-            n_va = sum(r["n_val"] for r in res)
-            if epoch > 1:
-                history.append({
-                    "epoch": epoch - 1,
-                    "train_mse": sum(r["sse_train"] for r in res) / n_tr if n_tr else None,
-                    "train_mae": sum(r["sae_train"] for r in res) / n_tr if n_tr else None,
-                    "val_mse": sum(r["sse_val"] for r in res) / n_va if n_va else None,
-                    "val_mae": sum(r["sae_val"] for r in res) / n_va if n_va else None,
-                })
-            if not training:
-                break
-            weights = [r["n_train"] for r in res]
+            by_epoch = {}
+            for r in res:
+                by_epoch.setdefault(r["epoch"], []).append(r)
+            if parts == 1:
+                history += [_history_row(e, by_epoch[e]) for e in epochs]
+            elif epochs[0] > 1:
+                # The incoming state is the averaged model after the previous epoch.
+                history.append(_history_row(epochs[0] - 1, by_epoch[0]))
+            last = by_epoch[epochs[-1]]
+            weights = [r["n_train"] for r in last]
             if sum(weights) == 0:
                 raise ValueError("the training set is empty")
-            states = [_unpack(r["state"]) for r in res]
-            k = len(vec)
+            states = [_unpack(r["state"]) for r in last]
             avg = sum(w * s for w, s in zip(weights, states)) / float(sum(weights))
             vec, m, v = avg[:k], avg[k:2 * k], avg[2 * k:]
-            t += max(r["steps"] for r in res)
+            t += sum(max(r["steps"] for r in by_epoch[e]) for e in epochs)
+        if parts > 1:
+            bc = spark.sparkContext.broadcast((vec, m, v, t))
+            res = rows.mapInPandas(_epochs_fn(bc, shapes, d, cfg, []), _EPOCH_SCHEMA).collect()
+            bc.unpersist()
+            history.append(_history_row(cfg.epochs, res))
         final = [{"weights": l["weights"].tolist(), "bias": l["bias"].tolist(), "activation": l["activation"]}
                  for l in _unflat(vec, shapes)]
         return TrainedNetwork(final, history)
