@@ -129,3 +129,63 @@ def test_restart_refuses_a_different_sensor_list(spark):
         pass
     else:
         raise AssertionError("a different sensor list must be refused")
+
+
+def _python_parse(lines):
+    """Brute-force reading of export lines with Python's csv module."""
+    import csv
+    import re
+    header = X.HEADER
+    files = {}
+    for f, n, line in lines:
+        files.setdefault(f, {})[n] = line
+    out = {}
+    iso = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$")
+    plain = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    dec = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
+    def clean(s):
+        s = s[:-1] if s.endswith("\r") else s
+        return s[1:] if s.startswith("﻿") else s
+    for f, rows in files.items():
+        ok_header = clean(rows.get(1, "")) == header
+        for n, raw in rows.items():
+            line = clean(raw)
+            if n == 1 or line.strip() == "":
+                continue
+            fields = next(csv.reader([line], quotechar='"', doublequote=True, strict=False))
+            if not ok_header:
+                out[(f, n)] = "bad_header"
+            elif len(fields) != 8:
+                out[(f, n)] = "field_count"
+            elif not (fields[2] in ("", "NaN") or dec.match(fields[2])):
+                out[(f, n)] = "bad_value"
+            elif not all(t == "" or iso.match(t) or plain.match(t) for t in fields[3:6]):
+                out[(f, n)] = "bad_time"
+            else:
+                out[(f, n)] = fields
+    return out
+
+
+def test_export_parsing_matches_python_csv(spark, sf001, odd_dir):
+    from torbido.sources import tables
+    for d in (sf001, odd_dir):
+        lines = tables.export_lines(spark, d)
+        want = _python_parse([(r["file_name"], r["line_no"], r["line"]) for r in lines.collect()])
+        got = {(r["file_name"], r["line_no"]): r for r in X.parse_export_lines(lines).collect()}
+        assert set(got) == set(want)
+        for k, w in want.items():
+            g = got[k]
+            if isinstance(w, str):
+                assert g["reason"] == w, (k, g["reason"], w)
+                continue
+            assert g["reason"] is None, (k, g["reason"])
+            for name, text in zip(("id", "id_macchina"), w[:2]):
+                assert g[name] == (text or None)
+            assert g["nome_parametro"] == (w[6] or None) and g["tipo_dato"] == (w[7] or None)
+            v = w[2]
+            if v == "":
+                assert g["valore"] is None
+            elif v == "NaN":
+                assert math.isnan(g["valore"])
+            else:
+                assert g["valore"] == float(v)
