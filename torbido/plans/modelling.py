@@ -317,3 +317,13 @@ def train_neural_filtered(spark: SparkSession, tables_dir: str, config=None, mod
             for h in trained.history]
     return spark.createDataFrame(rows, "epoch int, train_mse double, train_mae double, val_mse double, val_mae double, "
                                        "test_mse double, test_mae double, test_r2 double")
+
+
+def train_linear_distinct(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> DataFrame:
+    """The filtered training job on every distinct observation instead of only
+    the repeated ones, so unique rows are not thrown away."""
+    config = config or TrainConfig(scenario="filtered", model_name="filtered_linear_distinct")
+    catalog = catalog_of(spark, tables_dir)
+    sensors = tuple(filtered_with_label(catalog))
+    obs = prepare(tables.readings(spark, tables_dir), catalog, PrepareConfig(sensors=sensors, rows="distinct")).drop("n")
+    return train_linear(spark, obs, catalog, catalog.filtered, config).metrics
