@@ -167,3 +167,14 @@ def test_per_group_fits_match_single_fits(spark):
         one = EN.fit(m, 0.1, 0.0)
         assert np.allclose(fitted[g]["coefficients"], one.coefficients, rtol=1e-8, atol=1e-10)
         assert math.isclose(fitted[g]["intercept"], one.intercept, rel_tol=1e-8, abs_tol=1e-10)
+
+
+def test_publishing_a_model_again_replaces_it_by_name(spark, tmp_path):
+    from torbido.models.model import load_named, publish_model
+    df = spark.createDataFrame([(1.0,)], "a double")
+    root = str(tmp_path / "models")
+    first = publish_model(spark, root, "m", linear_model(["a"], [0.0], [1.0], [1.0], 0.0))
+    second = publish_model(spark, root, "m", linear_model(["a"], [0.0], [1.0], [2.0], 0.0))
+    assert first != second
+    assert load_named(spark, root, "m").transform(df).first()["prediction"] == 2.0
+    assert load_model(first).transform(df).first()["prediction"] == 1.0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from torbido.sources import exports as X
 from torbido.sources import messages as MSG
-from torbido.streaming.runner import check_sensor_list, run_to_end, start_table
+from torbido.streaming.runner import check_sensor_list, read_latest, run_to_end, start_table
 from torbido.streaming.snapshot import sensor_snapshot
 from torbido.streaming.sources import arrival, replay_messages
 
@@ -115,7 +115,7 @@ def test_snapshot_picks_across_micro_batches(spark):
         snap = sensor_snapshot(decoded, ["a", "b"], {"a": "a", "b": "b"}, arrival(), pick=pick)
         out = os.path.join(root, f"out-{pick}")
         run_to_end(start_table(snap, out, os.path.join(root, f"ck-{pick}")))
-        row = spark.read.parquet(out).first()
+        row = read_latest(spark, out).first()
         assert (row["a"], row["b"]) == want, pick
 
 

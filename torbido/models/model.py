@@ -15,7 +15,10 @@ tables and streaming DataFrames alike.
 from __future__ import annotations
 
 import json
+import os
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
@@ -138,8 +141,8 @@ def network_model(features: Sequence[str], means, stds, layers: list[dict]) -> P
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save, replacing any earlier model at ``path``."""
-    model.write().overwrite().save(path)
+    """Save to a new ``path`` (an existing path is an error, never overwritten)."""
+    model.write().save(path)
     return path
 
 
@@ -147,6 +150,38 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+_INDEX = "_index"
+
+
+def publish_model(spark, models_root: str, name: str, model: PipelineModel) -> str:
+    """Save ``model`` as the newest version of ``name`` under ``models_root``.
+
+    Every save writes a new version folder and appends one line to the root's
+    index; nothing earlier is removed.  Loading by name returns the newest
+    version, so saving replaces an earlier model of the same name.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    path = os.path.join(models_root, name, f"version={version}")
+    save_model(model, path)
+    spark.createDataFrame([(name, version, path)], "name string, version string, path string") \
+        .coalesce(1).write.mode("append").json(os.path.join(models_root, _INDEX))
+    return path
+
+
+def latest_model_path(spark, models_root: str, name: str) -> str:
+    rows = (spark.read.schema("name string, version string, path string").json(os.path.join(models_root, _INDEX))
+            .where(F.col("name") == name).orderBy(F.col("version").desc()).limit(1).collect())
+    if not rows:
+        raise LookupError(f"no saved model named {name!r} under {models_root}")
+    return rows[0]["path"]
+
+
+def load_named(spark, models_root: str, name: str) -> PipelineModel:
+    """The newest saved version of ``name``."""
+    return load_model(latest_model_path(spark, models_root, name))
+
+
 def feature_columns(model: PipelineModel) -> list[str]:
     """The sensor columns a saved model reads, in order."""
     return list(model.stages[0].getInputCols())

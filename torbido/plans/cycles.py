@@ -31,7 +31,7 @@ from torbido.plans.scoring import FILTERED_LINEAR, STANDARD_LINEAR, prediction_c
 from torbido.operators.ordering import gap_sessions
 from torbido.schema import ROLES
 from torbido.sources import tables
-from torbido.workspace import materialize, models_dir
+from torbido.workspace import materialize, new_run_dir
 
 M, S, TM, V, I = ROLES.machine, ROLES.sensor, ROLES.time, ROLES.value, ROLES.id
 CYCLE_GAP_S = 5.0
@@ -296,5 +296,7 @@ def train_linear_by_machine(spark: SparkSession, tables_dir: str, min_cycles: in
         F.array(*[F.coalesce(F.col(f"_s{j}"), F.lit(0.0)) for j in range(d)]).alias("stds"),
         "coefficients", "intercept", F.current_timestamp().alias("trained_at"),
     )
-    models.write.mode("overwrite").parquet(model_table or os.path.join(models_dir(spark), "per_machine_ridge"))
+    # Each run writes a new version of the per-machine model table.
+    target = model_table or os.path.join(new_run_dir(spark, "per-machine-ridge"), "models")
+    models.write.parquet(target)
     return result

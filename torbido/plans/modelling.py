@@ -26,7 +26,7 @@ from torbido.models import elastic_net as EN
 from torbido.models import moments as MOM
 from torbido.models.features import assemble, fit_standardizer, fold_column, split_column, standardized
 from torbido.models.metrics import regression_metrics
-from torbido.models.model import linear_model, load_model, save_model
+from torbido.models.model import linear_model, load_model, publish_model, save_model
 from torbido.plans.preparation import (
     PrepareConfig,
     catalog_of,
@@ -243,8 +243,7 @@ def train_linear(spark: SparkSession, obs: DataFrame, catalog: SensorCatalog, fe
         model = linear_model([catalog.alias(f) for f in features], means, stds, final.coefficients, final.intercept)
         path = None
         if config.model_name:
-            path = os.path.join(model_dir or models_dir(spark), config.model_name)
-            save_model(model, path)
+            path = publish_model(spark, model_dir or models_dir(spark), config.model_name, model)
             model = load_model(path)
         test = ex.where(F.col("split") == "test")
         scored = model.transform(test.drop("features"))
@@ -309,8 +308,7 @@ def train_neural_filtered(spark: SparkSession, tables_dir: str, config=None, mod
     trained = train_network(ex.where(F.col("split") == "train"), d, config)
     model = network_model([catalog.alias(f) for f in catalog.filtered], means, stds, trained.layers)
     if model_name:
-        path = save_model(model, os.path.join(model_dir or models_dir(spark), model_name))
-        model = load_model(path)
+        model = load_model(publish_model(spark, model_dir or models_dir(spark), model_name, model))
     test = ex.where(F.col("split") == "test").drop("features")
     m = regression_metrics(model.transform(test), "label", "prediction", ["mse", "mae", "r2"]).first()
     rows = [(h["epoch"], h["train_mse"], h["train_mae"], h["val_mse"], h["val_mae"], m["mse"], m["mae"], m["r2"])

@@ -24,7 +24,7 @@ from torbido.schema import READING_FIELDS, ROLES
 from torbido.sources import exports as X
 from torbido.sources import messages as MSG
 from torbido.sources import tables
-from torbido.streaming.runner import check_sensor_list, run_to_end, start_append, start_table
+from torbido.streaming.runner import check_sensor_list, read_latest, run_to_end, start_append, start_table, write_once
 from torbido.streaming.snapshot import sensor_snapshot
 from torbido.streaming.sources import arrival, replay_messages
 from torbido.workspace import new_run_dir
@@ -73,8 +73,8 @@ def ingest_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "exports")
     parsed = X.parse_export_lines(tables.export_lines(spark, tables_dir)).persist()
     try:
-        X.accepted(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "readings"))
-        X.rejected(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        X.accepted(parsed).write.parquet(os.path.join(out_dir, "readings"))
+        X.rejected(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
     finally:
         parsed.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "readings"))
@@ -100,7 +100,7 @@ def _run_complete(spark: SparkSession, stream: DataFrame, purpose: str, transfor
     out_path = out_path or os.path.join(run, "result")
     checkpoint = checkpoint or os.path.join(run, "checkpoint")
     run_to_end(start_table(stream, out_path, checkpoint, transform=transform))
-    return spark.read.parquet(out_path)
+    return read_latest(spark, out_path)
 
 
 def _snapshot_job(spark, tables_dir, sensors, keys, pick, strict, purpose, transform=None, select=None):
@@ -156,7 +156,8 @@ def score_stream(spark: SparkSession, tables_dir: str, model_name: str, sensors:
 
     The model is read once when the query starts.  With ``trigger`` set to an
     interval the query keeps running and rewrites ``out_path`` after each
-    micro-batch; by default it processes what is available and stops.
+    micro-batch (see :func:`torbido.streaming.runner.read_latest`); by default
+    it processes what is available and stops.
     ``messages_path`` streams archived messages from another folder than the
     store's ``messages`` table.  Returns the started query and the output path.
     """
@@ -177,7 +178,7 @@ def score_stream(spark: SparkSession, tables_dir: str, model_name: str, sensors:
 def _score_to_end(spark, tables_dir, *args, **kwargs) -> DataFrame:
     query, out = score_stream(spark, tables_dir, *args, **kwargs)
     run_to_end(query)
-    return spark.read.parquet(out)
+    return read_latest(spark, out)
 
 
 def score_stream_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,7 +319,7 @@ def _land_batch(landed_dir: str, quarantine_dir: str):
         classified = MSG.classify(MSG.decode_strict(batch, keep=ARRIVAL_COLS)).persist()
         try:
             bad = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-            bad.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}"))
+            write_once(bad, os.path.join(quarantine_dir, f"batch_id={batch_id}"))
             good = classified.where(F.col("reason").isNull())
             first = good.groupBy(I).agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in (*READING_FIELDS, *ARRIVAL_COLS)]),
                                                  arrival()).alias("r")).select("r.*")
@@ -327,8 +328,8 @@ def _land_batch(landed_dir: str, quarantine_dir: str):
                 first = first.join(earlier, on=I, how="left_anti")
             except Exception:
                 pass
-            first.select(*READING_FIELDS, "partition", "offset", F.col("timestamp").alias("arrival")).write.mode(
-                "overwrite").parquet(os.path.join(landed_dir, f"batch_id={batch_id}"))
+            write_once(first.select(*READING_FIELDS, "partition", "offset", F.col("timestamp").alias("arrival")),
+                       os.path.join(landed_dir, f"batch_id={batch_id}"))
         finally:
             classified.unpersist()
     return land
@@ -339,9 +340,9 @@ def land_stream(spark: SparkSession, stream: DataFrame, landed_dir: str, quarant
     """Land a message stream: readings deduplicated by id (earliest arrival kept)
     and rejected messages with their reason.
 
-    Each micro-batch writes its own folder (``batch_id=N``) with overwrite, so a
-    re-run batch replaces its own output; with the checkpoint a restart neither
-    loses nor repeats a reading.
+    Each micro-batch writes its own folder (``batch_id=N``) once; a batch re-run
+    after a failure finds its folder committed and keeps it, so with the
+    checkpoint a restart neither loses nor repeats a reading.
     """
     writer = stream.writeStream.foreachBatch(_land_batch(landed_dir, quarantine_dir)).option(
         "checkpointLocation", checkpoint)

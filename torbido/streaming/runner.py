@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -23,16 +26,36 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it.
+
+    A micro-batch re-run after a failure produces the same rows, so a
+    committed folder is kept as it is; nothing is overwritten or removed.
+    """
+    if not _exists(df.sparkSession, path):
+        df.write.parquet(path)
+
+
 def start_table(stream: DataFrame, out_path: str, checkpoint: str, transform: Transform | None = None,
                 trigger: str | None = None, output_mode: str = "complete", name: str | None = None) -> StreamingQuery:
-    """Start a query that keeps ``out_path`` equal to its current result.
+    """Start a query that writes its current result after each micro-batch.
 
-    ``trigger`` is ``None`` / ``"availableNow"`` to process what is available
-    and stop, or an interval such as ``"3 seconds"`` to run until stopped.
+    Batch N's result goes to ``out_path/epoch=N``; :func:`read_latest` reads
+    the newest.  ``trigger`` is ``None`` / ``"availableNow"`` to process what is
+    available and stop, or an interval such as ``"3 seconds"`` to run until
+    stopped.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         result = transform(batch) if transform else batch
-        result.write.mode("overwrite").parquet(out_path)
+        write_once(result, os.path.join(out_path, f"epoch={batch_id}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     if name:
@@ -40,6 +63,13 @@ def start_table(stream: DataFrame, out_path: str, checkpoint: str, transform: Tr
     return _trigger(writer, trigger).start()
 
 
+def read_latest(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest result written by :func:`start_table`."""
+    df = spark.read.parquet(out_path)
+    newest = df.agg(F.max("epoch")).first()[0]
+    return df.where(F.col("epoch") == F.lit(newest)).drop("epoch")
+
+
 def start_append(stream: DataFrame, out_path: str, checkpoint: str, trigger: str | None = None,
                  partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Append rows to a parquet table with Spark's exactly-once file sink."""
@@ -69,7 +99,7 @@ def check_sensor_list(spark: SparkSession, checkpoint: str, sensors: list[str])
         stored = None
     if stored is None:
         rows = [(i, s) for i, s in enumerate(sensors)]
-        spark.createDataFrame(rows, "pos int, sensor string").coalesce(1).write.mode("overwrite").json(marker)
+        spark.createDataFrame(rows, "pos int, sensor string").coalesce(1).write.json(marker)
     elif stored != list(sensors):
         raise ValueError(f"checkpoint {checkpoint} was written for sensors {stored}, not {list(sensors)}")
 

@@ -45,5 +45,5 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = os.path.join(new_run_dir(spark, purpose), "table")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
