@@ -313,46 +313,57 @@ def stream_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_stats(landed, catalog.names)
 
 
-def _land_batch(landed_dir: str, quarantine_dir: str):
-    def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = MSG.classify(MSG.decode_strict(batch, keep=ARRIVAL_COLS)).persist()
-        try:
-            bad = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-            write_once(bad, os.path.join(quarantine_dir, f"batch_id={batch_id}"))
-            good = classified.where(F.col("reason").isNull())
-            first = good.groupBy(I).agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in (*READING_FIELDS, *ARRIVAL_COLS)]),
-                                                 arrival()).alias("r")).select("r.*")
-            try:
-                earlier = spark.read.parquet(landed_dir).where(F.col("batch_id") != batch_id).select(I)
-                first = first.join(earlier, on=I, how="left_anti")
-            except Exception:
-                pass
-            write_once(first.select(*READING_FIELDS, "partition", "offset", F.col("timestamp").alias("arrival")),
-                       os.path.join(landed_dir, f"batch_id={batch_id}"))
-        finally:
-            classified.unpersist()
-    return land
+_LANDED_FIELDS = (*READING_FIELDS, "partition", "offset", "arrival")
+
+
+def landed_readings(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The landed reading table: one row per id, its earliest arrival.
+
+    Each micro-batch appends the earliest record of every id it touched; an id
+    seen again later is appended again with the same record, so readers keep
+    one row per id (a pre-aggregated ``min_by``).
+    """
+    rows = spark.read.parquet(landed_dir)
+    order = F.struct(F.col("arrival"), F.col("partition"), F.col("offset"))
+    best = rows.groupBy(I).agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in _LANDED_FIELDS]), order).alias("r"))
+    return best.select(*[F.col(f"r.`{c}`").alias(c) for c in _LANDED_FIELDS])
 
 
 def land_stream(spark: SparkSession, stream: DataFrame, landed_dir: str, quarantine_dir: str, checkpoint: str,
                 trigger: str | None = None):
     """Land a message stream: readings deduplicated by id (earliest arrival kept)
-    and rejected messages with their reason.
-
-    Each micro-batch writes its own folder (``batch_id=N``) once; a batch re-run
-    after a failure finds its folder committed and keeps it, so with the
-    checkpoint a restart neither loses nor repeats a reading.
+    and rejected messages with their reason, both exactly once.
+
+    The earliest record per id is a streaming ``min_by`` aggregation whose
+    state (one row per id) lives in Spark's state store, partitioned by id and
+    saved with the checkpoint; each micro-batch appends the ids it touched to
+    ``landed_dir/batch_id=N`` once.  Rejected messages go to an exactly-once
+    file sink.  A restart neither loses nor repeats a reading.  Returns both
+    queries.
     """
-    writer = stream.writeStream.foreachBatch(_land_batch(landed_dir, quarantine_dir)).option(
-        "checkpointLocation", checkpoint)
+    classified = MSG.classify(MSG.decode_strict(stream, keep=ARRIVAL_COLS))
+    good = classified.where(F.col("reason").isNull()).select(
+        *[F.col(f"`{c}`") for c in READING_FIELDS], "partition", "offset", F.col("timestamp").alias("arrival"))
+    # The smallest struct led by the arrival position is the earliest record.
+    rest = [c for c in READING_FIELDS if c != I]
+    earliest = good.groupBy(I).agg(
+        F.min(F.struct(F.col("arrival"), F.col("partition"), F.col("offset"), *[F.col(f"`{c}`") for c in rest])).alias("r"))
+    flat = earliest.select(I, *[F.col(f"r.`{c}`").alias(c) for c in _LANDED_FIELDS if c != I])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, os.path.join(landed_dir, f"batch_id={batch_id}"))
+
+    writer = flat.writeStream.outputMode("update").foreachBatch(append).option(
+        "checkpointLocation", os.path.join(checkpoint, "readings"))
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    bad = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    return (writer.start(), start_append(bad, quarantine_dir, os.path.join(checkpoint, "quarantine"), trigger=trigger))
 
 
 def land_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message stream landed as a reading table with source positions."""
     run = new_run_dir(spark, "landing")
     landed, quarantine = os.path.join(run, "readings"), os.path.join(run, "quarantine")
-    run_to_end(land_stream(spark, _stream(spark, tables_dir), landed, quarantine, os.path.join(run, "checkpoint")))
-    return spark.read.parquet(landed).drop("batch_id")
+    for query in land_stream(spark, _stream(spark, tables_dir), landed, quarantine, os.path.join(run, "checkpoint")):
+        run_to_end(query)
+    return landed_readings(spark, landed)
