@@ -18,11 +18,10 @@ from pyspark.sql import types as T
 from torbido.catalog import SensorCatalog
 from torbido.functions.names import column_alias
 from torbido.functions.timeparts import utc_day
-from torbido.functions.values import is_number
 from torbido.models import elastic_net as EN
 from torbido.models import registry as R
-from torbido.models.features import fit_standardizer, has_missing, split_column
-from torbido.models.metrics import metric_columns, regression_metrics
+from torbido.models.features import has_missing, split_column
+from torbido.models.metrics import regression_metrics
 from torbido.models.moments import Moments
 from torbido.plans.modelling import SEED, TrainConfig, train_linear
 from torbido.plans.preparation import catalog_of
