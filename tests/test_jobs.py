@@ -129,3 +129,19 @@ def test_stream_window_stats_matches_arrival_order_replay(spark, sf001):
         assert g["n"] == len(vals) and g["min"] == min(vals) and g["max"] == max(vals)
         assert math.isclose(g["mean"], sum(vals) / len(vals), rel_tol=1e-9)
         assert g["window_end"] - g["window_start"] == dt.timedelta(minutes=10)
+
+
+def test_sample_readings_bounds(spark, sf001):
+    from torbido.plans import preparation
+    from torbido.sources import tables
+    full = tables.readings(spark, sf001)
+    n = full.count()
+    sample = preparation.sample_readings(spark, sf001)
+    k = sample.count()
+    assert abs(k - 0.1 * n) <= 4 * math.sqrt(0.09 * n)
+    share_all = {r[0]: r[1] / n for r in full.groupBy("nome_parametro").count().collect()}
+    share_kept = {r[0]: r[1] / k for r in sample.groupBy("nome_parametro").count().collect()}
+    for name, s in share_kept.items():
+        assert abs(s - share_all[name]) <= 4 * math.sqrt(0.09 * n) / k + 4 * math.sqrt(s * (1 - s) / k)
+    again = sorted(map(tuple, preparation.sample_readings(spark, sf001).collect()), key=repr)
+    assert again == sorted(map(tuple, sample.collect()), key=repr)
