@@ -36,7 +36,7 @@ from torbido.plans.preparation import (
 )
 from torbido.schema import ROLES
 from torbido.sources import tables
-from torbido.workspace import models_dir, new_run_dir
+from torbido.workspace import materialize, models_dir, new_run_dir
 
 SEED = 42
 
@@ -144,6 +144,8 @@ def assemble_features_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _standardised(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, SensorCatalog, list, list]:
     assembled, catalog = _assembled_by_machine(spark, tables_dir, "skip")
+    # Read by the scaler fit and again by whatever uses the scaled rows.
+    assembled = materialize(assembled, "assembled-examples")
     means, stds = fit_standardizer(assembled, "features", len(catalog.filtered))
     return assembled.withColumn("features", standardized(F.col("features"), means, stds)), catalog, means, stds
 
@@ -276,7 +278,7 @@ def train_linear_standard(spark: SparkSession, tables_dir: str, config: TrainCon
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a ridge model with its scaler, save it, load it, and score with both."""
     assembled, catalog = _assembled_by_machine(spark, tables_dir, "skip")
-    labelled = _labelled(assembled)
+    labelled = materialize(_labelled(assembled), "roundtrip-examples")
     d = len(catalog.filtered)
     means, stds = fit_standardizer(labelled, "features", d)
     scaled = labelled.withColumn("features", standardized(F.col("features"), means, stds))
