@@ -189,3 +189,39 @@ def test_export_parsing_matches_python_csv(spark, sf001, odd_dir):
                 assert math.isnan(g["valore"])
             else:
                 assert g["valore"] == float(v)
+
+
+def test_live_scoring_runs_on_a_trigger_until_stopped(spark, sf001):
+    import time
+    from torbido.plans import streams
+    from torbido.plans.preparation import catalog_of
+    catalog = catalog_of(spark, sf001)
+    query, out = streams.score_stream(spark, sf001, "filtered_ridge", catalog.filtered, keys=("id_macchina",),
+                                      pick="latest", strict=True, missing="null", trigger="1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["numInputRows"] == 0):
+            time.sleep(1)
+        assert query.isActive
+        assert read_latest(spark, out).count() > 0
+    finally:
+        query.stop()
+    assert not query.isActive
+
+
+def test_live_window_stats_release_old_windows(spark, sf001):
+    from torbido.plans import streams
+    from torbido.plans.preparation import catalog_of
+    root = tempfile.mkdtemp(prefix="torbido-live-")
+    catalog = catalog_of(spark, sf001)
+    decoded = streams._decoded_stream(spark, sf001, strict=True)
+    live = streams.live_window_stats(decoded, catalog.names)
+    q = (live.writeStream.outputMode("append").format("parquet").option("checkpointLocation", os.path.join(root, "ck"))
+         .trigger(availableNow=True).start(os.path.join(root, "out")))
+    q.awaitTermination()
+    emitted = spark.read.parquet(os.path.join(root, "out"))
+    latest = MSG.decode_strict(spark.read.parquet(os.path.join(sf001, "messages.parquet"))).agg(
+        F.max("data_registrazione")).first()[0]
+    assert emitted.count() > 0
+    # Append mode emits a window only once the watermark (latest time - 2 hours) has passed its end.
+    assert emitted.agg(F.max("window_end")).first()[0] <= latest - dt.timedelta(hours=2)
