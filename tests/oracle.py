@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same parquet tables."""
+"""Compare a Spark result with DuckDB expected-result SQL over the same parquet tables."""
 
 from __future__ import annotations
 

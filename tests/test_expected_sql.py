@@ -1,11 +1,11 @@
-"""Every job that has reference SQL returns what the SQL returns, on the regular
+"""Every job that has expected-result SQL returns what the SQL returns, on the regular
 tables and on the small table set with nulls, repeated rows and repeated keys."""
 
 import importlib
 
 import pytest
 
-from torbido.plans import reference_sql, reference_sql_names
+from torbido.plans import expected_sql, expected_sql_names
 from tests.oracle import assert_same
 
 MODULES = [
@@ -28,8 +28,8 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", expected_sql_names())
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_expected_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
-    assert_same(job(name)(spark, tables_dir), tables_dir, reference_sql(name))
+    assert_same(job(name)(spark, tables_dir), tables_dir, expected_sql(name))
