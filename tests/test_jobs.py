@@ -145,3 +145,21 @@ def test_sample_readings_bounds(spark, sf001):
         assert abs(s - share_all[name]) <= 4 * math.sqrt(0.09 * n) / k + 4 * math.sqrt(s * (1 - s) / k)
     again = sorted(map(tuple, preparation.sample_readings(spark, sf001).collect()), key=repr)
     assert again == sorted(map(tuple, sample.collect()), key=repr)
+
+
+def test_spike_readings_match_pandas(spark, sf001):
+    cur = quality._current_by_machine(spark, sf001)
+    names = catalog_of(spark, sf001).names
+    pdf = cur.where(F.col("nome_parametro").isin(names) & F.col("data_registrazione").isNotNull()
+                    & F.col("valore").isNotNull() & ~F.isnan("valore")).toPandas()
+    pdf = pdf.sort_values(["id_macchina", "nome_parametro", "data_registrazione", "id"])
+    pdf["prev"] = pdf.groupby(["id_macchina", "nome_parametro"])["valore"].shift(1)
+    want = set()
+    for r in pdf.itertuples():
+        if r.prev != r.prev or r.prev == 0 or r.valore == 0:
+            continue
+        ratio = r.valore / r.prev
+        if any(abs(ratio - f) <= abs(f) * 0.02 for f in quality.SPIKE_FACTORS):
+            want.add(r.id)
+    got = {r["id"] for r in quality.spike_readings(spark, sf001).collect()}
+    assert got == want and len(got) > 0

@@ -237,3 +237,30 @@ def approx_machines_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0
     r = tables.readings(spark, tables_dir).where(F.col(M).isNotNull() & F.col(T).isNotNull())
     return r.groupBy(utc_day(T).alias("day")).agg(
         F.approx_count_distinct(F.lower(F.col(M)), rsd).cast("long").alias("machines"))
+
+
+# Scale errors a sensor's transmitter can introduce: sign flip, x10 and x100.
+SPIKE_FACTORS = (-1.0, 10.0, 100.0)
+
+
+def spike_readings(spark: SparkSession, tables_dir: str, tolerance: float = 0.02) -> DataFrame:
+    """Current readings that look like scale errors of the previous reading.
+
+    Per machine and catalogue sensor, in time order (then id), a reading is a
+    spike when its value is about -1, 10 or 100 times the previous valid
+    reading's value (within ``tolerance`` relative error); the previous value
+    is taken from the bucketed previous-row operator, so a machine's series is
+    never gathered into one task.
+    """
+    catalog = catalog_of(spark, tables_dir)
+    cur = _catalogued(_current_by_machine(spark, tables_dir), catalog).where(
+        F.col(T).isNotNull() & is_number(V)).select(I, M, S, T, V)
+    prev = with_previous(cur, [M, S], [T, I], [V], prefix="prev_")
+    p = F.col(f"prev_{V}")
+    ratio = F.try_divide(F.col(V), p)
+    factor = None
+    for f in SPIKE_FACTORS:
+        hit = F.abs(ratio - F.lit(f)) <= F.lit(abs(f) * tolerance)
+        factor = F.when(hit, F.lit(f)) if factor is None else factor.when(hit, F.lit(f))
+    out = prev.where(p.isNotNull() & (p != 0) & (F.col(V) != 0)).withColumn("factor", factor)
+    return out.where(F.col("factor").isNotNull()).select(I, M, S, T, V, p.alias("previous"), "factor")
