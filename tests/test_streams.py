@@ -225,3 +225,29 @@ def test_live_window_stats_release_old_windows(spark, sf001):
     assert emitted.count() > 0
     # Append mode emits a window only once the watermark (latest time - 2 hours) has passed its end.
     assert emitted.agg(F.max("window_end")).first()[0] <= latest - dt.timedelta(hours=2)
+
+
+def test_saved_network_scores_a_stream(spark, sf001):
+    import numpy as np
+    from torbido.models.model import load_named, network_model, publish_model
+    from torbido.models.neural import init_layers
+    from torbido.plans import streams
+    from torbido.plans.preparation import catalog_of
+    catalog = catalog_of(spark, sf001)
+    feats = [catalog.alias(f) for f in catalog.filtered]
+    layers = [{"weights": l["weights"].tolist(), "bias": l["bias"].tolist(), "activation": l["activation"]}
+              for l in init_layers(len(feats), (8, 4), 1)]
+    root = tempfile.mkdtemp(prefix="torbido-saved-")
+    publish_model(spark, root, "net", network_model(feats, [0.0] * len(feats), [1.0] * len(feats), layers))
+    query, out = streams.score_stream(spark, sf001, None, catalog.filtered, keys=("id_macchina",), pick="latest",
+                                      strict=True, model=load_named(spark, root, "net"))
+    run_to_end(query)
+    rows = read_latest(spark, out).collect()
+    assert len(rows) > 0
+    from torbido.functions.predict import forward
+    for r in rows:
+        x = [r[f] for f in feats]
+        if any(v is None for v in x):
+            assert r["prediction"] is None
+        else:
+            assert math.isclose(r["prediction"], float(forward(layers, np.array([x]))[0]), rel_tol=1e-9, abs_tol=1e-9)

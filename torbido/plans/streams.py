@@ -148,10 +148,10 @@ def _scored(model, columns):
     return lambda batch: model.transform(batch).select(*columns, "prediction")
 
 
-def score_stream(spark: SparkSession, tables_dir: str, model_name: str, sensors: list[str], keys=(),
+def score_stream(spark: SparkSession, tables_dir: str, model_name: str | None, sensors: list[str], keys=(),
                  pick: str = "first", strict: bool = False, missing: str = "nan",
                  trigger: str | None = None, checkpoint: str | None = None, out_path: str | None = None,
-                 messages_path: str | None = None):
+                 messages_path: str | None = None, model=None):
     """Score a running sensor snapshot with a stored model.
 
     The model is read once when the query starts.  With ``trigger`` set to an
@@ -159,15 +159,18 @@ def score_stream(spark: SparkSession, tables_dir: str, model_name: str, sensors:
     micro-batch (see :func:`torbido.streaming.runner.read_latest`); by default
     it processes what is available and stops.
     ``messages_path`` streams archived messages from another folder than the
-    store's ``messages`` table.  Returns the started query and the output path.
+    store's ``messages`` table.  ``model`` scores with a saved pipeline (for
+    example one loaded with :func:`torbido.models.model.load_named`) instead of
+    the registry's current ``model_name``.  Returns the started query and the
+    output path.
     """
     catalog = catalog_of(spark, tables_dir)
-    stored = R.latest(tables.model_registry(spark, tables_dir), model_name)
-    model = _scoring_model(stored, missing)
+    if model is None:
+        model = _scoring_model(R.latest(tables.model_registry(spark, tables_dir), model_name), missing)
     decoded = _decoded_stream(spark, tables_dir, strict=strict, messages_path=messages_path)
     snap = sensor_snapshot(decoded, sensors, catalog.aliases, arrival(), keys=keys, pick=pick)
     columns = [*keys, *[catalog.alias(s) for s in sensors]]
-    run = new_run_dir(spark, f"score-{model_name}")
+    run = new_run_dir(spark, f"score-{model_name or 'saved'}")
     out_path = out_path or os.path.join(run, "result")
     checkpoint = checkpoint or os.path.join(run, "checkpoint")
     check_sensor_list(spark, checkpoint, list(sensors))
