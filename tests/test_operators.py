@@ -131,3 +131,13 @@ def test_csv_readings_round_trip(spark, tmp_path):
     back = read_readings(spark, path)
     assert back.schema == READING_SCHEMA
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_keyed_sample_is_partition_independent(spark):
+    df = spark.range(20000).withColumn("k", F.col("id") % 5000)
+    a = P.sample_by_key(df.repartition(3), 0.1, 42, ["k"])
+    b = P.sample_by_key(df.repartition(17), 0.1, 42, ["k"])
+    assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
+    kept = {r["k"] for r in a.collect()}
+    assert abs(len(kept) - 500) <= 4 * (0.09 * 5000) ** 0.5
+    assert a.groupBy("k").count().where("count != 4").count() == 0

@@ -251,3 +251,12 @@ def test_saved_network_scores_a_stream(spark, sf001):
             assert r["prediction"] is None
         else:
             assert math.isclose(r["prediction"], float(forward(layers, np.array([x]))[0]), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_stream_scoring_rejects_a_different_sensor_list(spark, sf001):
+    import pytest
+    from torbido.plans import streams
+    from torbido.plans.preparation import catalog_of
+    catalog = catalog_of(spark, sf001)
+    with pytest.raises(ValueError):
+        streams.score_stream(spark, sf001, "filtered_ridge", catalog.standard)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from torbido.functions.hashing import uniform
 from torbido.operators.ordering import BUCKET_SECONDS, sequence_number
 from torbido.schema import ROLES, Roles
 
@@ -34,6 +35,19 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def sample_by_key(df: DataFrame, fraction: float, seed: int, keys: Sequence[str]) -> DataFrame:
+    """Keep rows whose seeded hash of ``keys`` falls below ``fraction``.
+
+    The same rows are kept however the input is partitioned or re-read, and a
+    key is kept or dropped as a whole (all copies together).
+    """
+    if not 0.0 <= fraction <= 1.0:
+        raise ValueError("fraction must lie in [0, 1]")
+    if fraction == 1.0:
+        return df
+    return df.where(uniform(seed, "sample", *keys) < F.lit(float(fraction)))
+
+
 def drop_empty(df: DataFrame) -> DataFrame:
     """Remove rows in which every column is NULL (NaN counting as empty)."""
     return df.dropna(how="all")

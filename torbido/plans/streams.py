@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from torbido.functions.names import column_alias
 from torbido.functions.timeparts import plus_seconds, seconds_between
 from torbido.models import registry as R
-from torbido.models.model import linear_model, network_model
+from torbido.models.model import feature_columns, linear_model, network_model
 from torbido.operators.ordering import gap_sessions, max_before
 from torbido.plans.preparation import catalog_of
 from torbido.plans.scoring import FILTERED_LINEAR, FILTERED_NETWORK, STANDARD_LINEAR
@@ -167,6 +167,10 @@ def score_stream(spark: SparkSession, tables_dir: str, model_name: str | None, s
     catalog = catalog_of(spark, tables_dir)
     if model is None:
         model = _scoring_model(R.latest(tables.model_registry(spark, tables_dir), model_name), missing)
+    wanted = sorted(feature_columns(model))
+    offered = sorted(catalog.alias(s) for s in sensors)
+    if wanted != offered:
+        raise ValueError(f"the model reads sensors {wanted}; the stream is configured with {offered}")
     decoded = _decoded_stream(spark, tables_dir, strict=strict, messages_path=messages_path)
     snap = sensor_snapshot(decoded, sensors, catalog.aliases, arrival(), keys=keys, pick=pick)
     columns = [*keys, *[catalog.alias(s) for s in sensors]]
