@@ -299,3 +299,18 @@ def train_linear_by_machine(spark: SparkSession, tables_dir: str, min_cycles: in
     target = model_table or os.path.join(new_run_dir(spark, "per-machine-ridge"), "models")
     models.write.parquet(target)
     return result
+
+
+def drift_by_machine_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly error of the current filtered linear model per machine, over its
+    complete cycles; weeks start on Monday (UTC).  A machine whose error grows
+    week by week points at a drifting sensor on that machine."""
+    catalog = catalog_of(spark, tables_dir)
+    model = R.latest(tables.model_registry(spark, tables_dir), FILTERED_LINEAR)
+    cyc = cycle_observations(spark, tables_dir)
+    label = catalog.alias(catalog.label)
+    used = _complete(cyc, [column_alias(f) for f in model.features] + [label])
+    day = utc_day("cycle_start")
+    week = F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))
+    scored = used.select(M, week.alias("week"), F.col(label).alias("label"), prediction_column(model).alias("prediction"))
+    return regression_metrics(scored, "label", "prediction", ["n", "rmse", "mae", "bias"], by=[M, "week"])
