@@ -5,9 +5,10 @@ one task.  One machine may hold a third of all readings, and only 21 sensors
 exist, so such windows would not scale.  The operators here cut each key's
 series into time buckets, work inside ``(key, bucket)`` partitions, and repair
 the bucket edges with a small per-bucket summary table (one row per key and
-bucket).  Results are exact; the summary is joined back with an ordinary join,
-which adaptive execution turns into a broadcast when its measured size is
-small and leaves as a shuffle join otherwise.
+bucket).  Results are exact.  The summary is joined back on the same struct
+key that partitions the windows, so when adaptive execution does not turn the
+join into a broadcast (the summary is too big), only the summary is shuffled;
+the large side keeps the partitioning its window already gave it.
 """
 
 from __future__ import annotations
@@ -30,14 +31,15 @@ def _asc(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on keys that may hold NULL, NULL matching NULL."""
-    renamed = right
-    for i, k in enumerate(keys):
-        renamed = renamed.withColumnRenamed(k, f"_rk{i}")
-    cond = [left[k].eqNullSafe(renamed[f"_rk{i}"]) for i, k in enumerate(keys)]
-    out = left.join(renamed, on=cond, how=how)
-    return out.drop(*[f"_rk{i}" for i in range(len(keys))])
+def _group_key(keys: Sequence[str]) -> Column:
+    """One struct column standing for the grouping keys.
+
+    Structs compare NULL fields as equal, so the key groups NULL with NULL in
+    windows, aggregations and plain equi-joins alike.  Windows and the join
+    back of a summary then share one hash partitioning, and the large side is
+    not shuffled again for the join.
+    """
+    return F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_"))
 
 
 def sequence_number(
@@ -66,16 +68,16 @@ def sequence_number(
         sub = sub.otherwise(F.lit(""))
     else:
         sub = F.lit("")
-    tagged = df.withColumn("_bk", bucket).withColumn("_sb", sub)
+    tagged = df.withColumn("_gk", _group_key(keys)).withColumn("_bk", bucket).withColumn("_sb", sub)
 
-    counts = tagged.groupBy(*keys, "_bk", "_sb").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bk", "_sb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bk", "_sb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    counts = tagged.groupBy("_gk", "_bk", "_sb").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_gk").orderBy("_bk", "_sb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_gk", "_bk", "_sb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
 
-    local = Window.partitionBy(*keys, "_bk", "_sb").orderBy(*order)
+    local = Window.partitionBy("_gk", "_bk", "_sb").orderBy(*order)
     numbered = tagged.withColumn("_rn", F.row_number().over(local))
-    joined = _join_on_keys(numbered, offsets, [*keys, "_bk", "_sb"])
-    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop("_bk", "_sb", "_rn", "_off")
+    joined = numbered.join(offsets, on=["_gk", "_bk", "_sb"], how="left")
+    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop("_gk", "_bk", "_sb", "_rn", "_off")
 
 
 def with_previous(
@@ -94,23 +96,23 @@ def with_previous(
     """
     keys, order, carry = list(keys), list(order), list(carry)
     time_col = order[0]
-    tagged = df.withColumn("_bk", _bucket(time_col, bucket_seconds))
-    last_of_bucket = tagged.groupBy(*keys, "_bk").agg(
+    tagged = df.withColumn("_gk", _group_key(keys)).withColumn("_bk", _bucket(time_col, bucket_seconds))
+    last_of_bucket = tagged.groupBy("_gk", "_bk").agg(
         F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.struct(*order)).alias("_last")
     )
-    prev_bucket = Window.partitionBy(*keys).orderBy("_bk")
-    edges = last_of_bucket.select(*keys, "_bk", F.lag("_last").over(prev_bucket).alias("_edge"))
+    prev_bucket = Window.partitionBy("_gk").orderBy("_bk")
+    edges = last_of_bucket.select("_gk", "_bk", F.lag("_last").over(prev_bucket).alias("_edge"))
 
-    local = Window.partitionBy(*keys, "_bk").orderBy(*_asc(order))
+    local = Window.partitionBy("_gk", "_bk").orderBy(*_asc(order))
     lagged = tagged.withColumn("_first", F.lag(F.lit(1)).over(local).isNull())
     for c in carry:
         lagged = lagged.withColumn(f"_lag_{c}", F.lag(c).over(local))
-    joined = _join_on_keys(lagged, edges, [*keys, "_bk"])
+    joined = lagged.join(edges, on=["_gk", "_bk"], how="left")
     for c in carry:
         joined = joined.withColumn(
             f"{prefix}{c}", F.when(F.col("_first"), F.col("_edge")[c]).otherwise(F.col(f"_lag_{c}"))
         )
-    return joined.drop("_bk", "_edge", "_first", *[f"_lag_{c}" for c in carry])
+    return joined.drop("_gk", "_bk", "_edge", "_first", *[f"_lag_{c}" for c in carry])
 
 
 def gap_sessions(
@@ -136,16 +138,17 @@ def gap_sessions(
     flagged = prev.withColumn(
         "_start", F.when(F.col(f"_prev_{time_col}").isNull() | (gap > F.lit(int(max_gap_seconds * 1_000_000))), F.col(time_col))
     ).drop(f"_prev_{time_col}")
-    flagged = flagged.withColumn("_bk", _bucket(time_col, bucket_seconds))
+    flagged = flagged.withColumn("_gk", _group_key(keys)).withColumn("_bk", _bucket(time_col, bucket_seconds))
 
-    per_bucket = flagged.groupBy(*keys, "_bk").agg(F.max("_start").alias("_bstart"))
-    earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, "_bk", F.max("_bstart").over(earlier).alias("_carry"))
+    per_bucket = flagged.groupBy("_gk", "_bk").agg(F.max("_start").alias("_bstart"))
+    earlier = Window.partitionBy("_gk").orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("_gk", "_bk", F.max("_bstart").over(earlier).alias("_carry"))
 
-    running = Window.partitionBy(*keys, "_bk").orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("_gk", "_bk").orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, 0)
     local = flagged.withColumn("_local", F.max("_start").over(running))
-    joined = _join_on_keys(local, carried, [*keys, "_bk"])
-    return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_bk", "_start", "_local", "_carry")
+    joined = local.join(carried, on=["_gk", "_bk"], how="left")
+    return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
+        "_gk", "_bk", "_start", "_local", "_carry")
 
 
 def trailing_blocks(
@@ -194,5 +197,5 @@ def max_before(
     carried = per_bucket.select(bucket_col, F.max("_bmax").over(earlier).alias("_carry"))
     inside = Window.partitionBy(bucket_col).orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_local", F.max(value).over(inside))
-    joined = _join_on_keys(local, carried, [bucket_col])
+    joined = local.join(carried, on=[bucket_col], how="left")
     return joined.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop("_local", "_carry")
