@@ -141,3 +141,19 @@ def test_keyed_sample_is_partition_independent(spark):
     kept = {r["k"] for r in a.collect()}
     assert abs(len(kept) - 500) <= 4 * (0.09 * 5000) ** 0.5
     assert a.groupBy("k").count().where("count != 4").count() == 0
+
+
+def test_merging_into_a_table_by_batches_or_twice_gives_the_same_state(spark, tmp_path):
+    from torbido.operators.current import merge_into_table, read_current_table
+    rows = [(f"r{i % 7}", "m", float(i), i, "a") for i in range(20)]
+    df = readings(spark, rows)
+    first, second = df.where(F.col("valore") < 10), df.where(F.col("valore") >= 10)
+    split_root, once_root = str(tmp_path / "split"), str(tmp_path / "once")
+    merge_into_table(first, split_root)
+    merge_into_table(second, split_root)
+    merge_into_table(second, split_root)
+    merge_into_table(df, once_root)
+    key = lambda r: repr(tuple(r))
+    a = sorted(read_current_table(spark, split_root).collect(), key=key)
+    b = sorted(read_current_table(spark, once_root).collect(), key=key)
+    assert a == b and len(a) == 7

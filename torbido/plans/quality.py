@@ -39,7 +39,11 @@ def _catalogued(df: DataFrame, catalog: SensorCatalog) -> DataFrame:
 
 
 def upsert_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of every reading id (see :mod:`torbido.operators.current`)."""
+    """The current version of every reading id (see :mod:`torbido.operators.current`).
+
+    To keep a current-state table up to date as exports arrive, merge each
+    batch with :func:`torbido.operators.current.merge_into_table`.
+    """
     return current_readings(spark, tables_dir)
 
 
