@@ -34,6 +34,7 @@ def test_cycle_training_laws_and_saved_model(spark, sf001):
     assert row["n_train"] + row["n_test"] == counted.count()
     assert row["rmse"] >= 0 and row["r2"] <= 1
     assert result.cv_scores.count() == 36 and result.cv_scores.where("is_best").count() == 1
+    assert spark.read.parquet(result.model_path + "_cv_scores").count() == 36
     # The saved model's own test error is the reported one.
     model = load_model(result.model_path)
     ex, _, _ = modelling._examples(counted, catalog, catalog.filtered, 42, ["id_macchina", "cycle_start"])

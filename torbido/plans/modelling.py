@@ -254,7 +254,11 @@ def train_linear(spark: SparkSession, obs: DataFrame, catalog: SensorCatalog, fe
             [(m["rmse"], m["r2"], int(n_train), int(m["n"]), best.max_iter, float(best.reg_param), float(best.elastic_net_param))],
             "rmse double, r2 double, n_train bigint, n_test bigint, max_iter int, reg_param double, elastic_net_param double",
         )
-        return TrainResult(metrics, _grid_table(spark, grid, scores), path)
+        cv = _grid_table(spark, grid, scores)
+        if path:
+            # The tuning record travels with the model version it chose.
+            cv.write.parquet(path + "_cv_scores")
+        return TrainResult(metrics, cv, path)
     finally:
         pass
 
