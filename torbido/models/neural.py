@@ -102,6 +102,98 @@ _EPOCH_SCHEMA = T.StructType([
 ])
 
 
+def _measure(layers, x, y, val):
+    errs = forward(layers, x) - y if len(y) else np.zeros(0)
+    tr, va = errs[~val], errs[val]
+    return dict(n_train=int((~val).sum()), n_val=int(val.sum()), sse_train=float(tr @ tr),
+                sae_train=float(np.abs(tr).sum()), sse_val=float(va @ va), sae_val=float(np.abs(va).sum()))
+
+
+def _adam_steps(layers, vec, m, v, t, xt, yt, order, shapes, cfg):
+    b1, b2, eps = 0.9, 0.999, 1e-7
+    steps = 0
+    for start in range(0, len(yt), cfg.batch_size):
+        idx = order[start:start + cfg.batch_size]
+        g = _flat(_gradients(layers, xt[idx], yt[idx]))
+        t += 1
+        steps += 1
+        m = b1 * m + (1 - b1) * g
+        v = b2 * v + (1 - b2) * g * g
+        mhat, vhat = m / (1 - b1 ** t), v / (1 - b2 ** t)
+        vec = vec - cfg.learning_rate * mhat / (np.sqrt(vhat) + eps)
+        layers = _unflat(vec, shapes)
+    return layers, vec, m, v, t, steps
+
+
+def _arrays(pdf, d):
+    x = np.array(pdf["features"].tolist(), dtype=float).reshape(-1, d)
+    return x, pdf["label"].to_numpy(dtype=float), pdf["_val"].to_numpy(dtype=bool)
+
+
+def _epochs_fn(state_bc, shapes, d, cfg: NetworkConfig, epochs: list[int]):
+    """Measure the incoming weights, then run the given epochs of mini-batch Adam
+    on this partition's fitting rows, measuring after each; one output row per
+    measurement (``epoch`` 0 is the incoming state).
+
+    With one epoch per call the partition is streamed batch by batch (rows are
+    shuffled within each Arrow batch), so its size is not bounded by memory;
+    several epochs in one call hold the partition's rows, which the caller only
+    does for small training sets.
+    """
+    def summed(parts):
+        out = dict(n_train=0, n_val=0, sse_train=0.0, sae_train=0.0, sse_val=0.0, sae_val=0.0)
+        for p in parts:
+            for k in out:
+                out[k] += p[k]
+        return out
+
+    def run(batches):
+        vec, m, v, t = state_bc.value
+        m, v = m.copy(), v.copy()
+        layers = _unflat(vec, shapes)
+        if len(epochs) <= 1:
+            before, steps, part = [], 0, None
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                part = int(pdf["_part"].iloc[0]) if part is None else part
+                x, y, val = _arrays(pdf, d)
+                before.append(_measure(_unflat(state_bc.value[0], shapes), x, y, val))
+                if epochs and (~val).any():
+                    order = np.random.default_rng([cfg.seed, epochs[0], part or 0, len(before)]).permutation(int((~val).sum()))
+                    layers, vec, m, v, t, k = _adam_steps(layers, vec, m, v, t, x[~val], y[~val], order, shapes, cfg)
+                    steps += k
+            rows = [dict(epoch=0, steps=0, **summed(before))]
+            if epochs:
+                rows.append(dict(epoch=epochs[0], steps=steps, **summed(before)))
+        else:
+            frames = list(batches)
+            pdf = pd.concat(frames) if frames else pd.DataFrame({"features": [], "label": [], "_val": [], "_part": []})
+            x, y, val = _arrays(pdf, d)
+            part = int(pdf["_part"].iloc[0]) if len(pdf) else 0
+            xt, yt = x[~val], y[~val]
+            rows = [dict(epoch=0, steps=0, **_measure(layers, x, y, val))]
+            for epoch in epochs:
+                steps = 0
+                if len(yt):
+                    order = np.random.default_rng([cfg.seed, epoch, part]).permutation(len(yt))
+                    layers, vec, m, v, t, steps = _adam_steps(layers, vec, m, v, t, xt, yt, order, shapes, cfg)
+                rows.append(dict(epoch=epoch, steps=steps, **_measure(layers, x, y, val)))
+        out = pd.DataFrame(rows)
+        out["state"] = [None] * (len(rows) - 1) + [_pack([vec, m, v])]
+        yield out
+    return run
+
+
+_EPOCH_SCHEMA = T.StructType([
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("n_train", T.LongType()), T.StructField("n_val", T.LongType()),
+    T.StructField("sse_train", T.DoubleType()), T.StructField("sae_train", T.DoubleType()),
+    T.StructField("sse_val", T.DoubleType()), T.StructField("sae_val", T.DoubleType()),
+    T.StructField("steps", T.LongType()), T.StructField("state", T.BinaryType()),
+])
+
+
 def _measure(layers, x, y, val):
     errs = forward(layers, x) - y if len(y) else np.zeros(0)
     tr, va = errs[~val], errs[val]
