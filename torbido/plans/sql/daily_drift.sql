@@ -85,7 +85,7 @@ WITH cur AS (
   SELECT * FROM scored WHERE complete AND label IS NOT NULL AND NOT isnan(label)
     AND prediction IS NOT NULL AND NOT isnan(prediction)
 )
-SELECT CAST(cycle_start AS DATE) AS day, trained_at AT TIME ZONE 'UTC' AS trained_at, CAST(count(*) AS BIGINT) AS n,
+SELECT CAST(cycle_start AT TIME ZONE 'UTC' AS DATE) AS day, trained_at AT TIME ZONE 'UTC' AS trained_at, CAST(count(*) AS BIGINT) AS n,
   sqrt(avg((prediction - label) ^ 2)) AS rmse,
   CASE WHEN var_pop(label) * count(*) > 0 THEN 1 - sum((prediction - label) ^ 2) / (var_pop(label) * count(*)) END AS r2
 FROM ok GROUP BY ALL
