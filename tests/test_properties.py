@@ -49,3 +49,20 @@ def test_previous_row_equals_lag(spark, data, width, parts):
     key = lambda r: repr(tuple(r))
     assert sorted(got.select("k", "t", "v", "prev_v").collect(), key=key) == sorted(
         want.select("k", "t", "v", "prev_v").collect(), key=key)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=rows, width=st.sampled_from([5, 60, 100000]), gap=st.sampled_from([3, 30, 200]),
+       parts=st.integers(min_value=1, max_value=6))
+def test_gap_sessions_equal_plain_sessions(spark, data, width, gap, parts):
+    from torbido.operators.ordering import gap_sessions
+    df = frame(spark, [r for r in data if r[1] is not None], parts)
+    got = gap_sessions(df, ["k"], "t", gap, bucket_seconds=width)
+    w = Window.partitionBy("k").orderBy("t")
+    step = F.when(F.lag("t").over(w).isNull()
+                  | ((F.unix_seconds("t") - F.unix_seconds(F.lag("t").over(w))) > gap), 1).otherwise(0)
+    plain = df.withColumn("g", F.sum(step).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    plain = plain.withColumn("session_start", F.min("t").over(Window.partitionBy("k", "g")))
+    key = lambda r: repr(tuple(r))
+    assert sorted(got.select("k", "t", "session_start").collect(), key=key) == sorted(
+        plain.select("k", "t", "session_start").collect(), key=key)
