@@ -94,10 +94,10 @@ def _examples(obs: DataFrame, catalog: SensorCatalog, features: list[str], seed:
     aliases = [catalog.alias(f) for f in features]
     label = catalog.alias(catalog.label)
     # Observations feed the scaler fit, the fold statistics and the test
-    # scoring, so they are kept.  The kept relation is also a leaf for later
-    # plans: filters on arrays of grouped pivot columns otherwise send the
+    # scoring, so they are written once.  The written table is also a leaf for
+    # later plans: filters on arrays of grouped pivot columns otherwise send the
     # optimizer's constraint inference into a combinatorial search.
-    obs = obs.persist()
+    obs = materialize(obs, "observations")
     assembled = assemble(obs, aliases, out="raw_features", invalid="skip").select(
         *[F.col(f"`{a}`") for a in aliases], "raw_features", F.col(label).alias("label"),
         *[F.col(k) for k in (key_cols or []) if k not in aliases])
