@@ -13,6 +13,9 @@ from torbido.workspace import materialize
 #: Documents in a block, about.
 BLOCK_DOCS = 256
 
+#: Tasks that shuffle one output shard.
+SHUFFLED_PARTS = 64
+
 #: How often the last block of a source is searched for documents that still fit.
 FILL_PASSES = 3
 
@@ -137,7 +140,7 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
         seed: int = 42) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mix_plan`` takes it, columns as they are.
 
-    Rows are dealt to the output shards and shuffled inside them.  Rows that share an
+    Rows are dealt to the output shards and shuffled inside them, in SHUFFLED_PARTS parts each.  Rows that share an
     id and differ otherwise are each taken as often as the first of them.
     """
     key, copies, into, order = (free_name(docs, n) for n in ("key", "copies", "into", "order"))
@@ -147,4 +150,5 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
     return (docs.withColumn(key, F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).join(plan, key)
             .select("*", F.posexplode(copies).alias(order, into))
             .withColumn(order, F.xxhash64(F.lit(seed), key, order))
-            .repartition(shards, into).sortWithinPartitions(into, order).select(*docs.columns))
+            .repartition(into, F.pmod(order, F.lit(SHUFFLED_PARTS))).sortWithinPartitions(into, order)
+            .select(*docs.columns))

@@ -127,19 +127,19 @@ def weigh_votes(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> tuple
     return prior, weights
 
 
-def judge(docs: DataFrame, text_col: str = "text", into: str = "quality") -> DataFrame:
-    """``docs`` with a struct column: the measures, base_failed, probability and kept.
+def judge(measured: DataFrame, into: str = "quality") -> DataFrame:
+    """``measured`` with base_failed, probability and kept added to its struct column of ``measures``.
 
     Rules vote on every document; the counts of vote patterns, at most 3 to the power of the
     number of rules, tell how far each vote can be trusted, and so weighed the votes give the
     probability that the document is good.  It is kept at 0.5 or more unless ``base_failed``.
     Null, empty and blank texts fail.  An empty table gives an empty result.
+
+    ``measured`` is read twice.  Write it first if that costs less than measuring twice.
     """
-    text = F.col(text_col)
-    pattern = let(measures(text), lambda m: F.when(~base_failed(m), F.array(*votes(m))))
-    counts = docs.select(pattern.alias("pattern")).groupBy("pattern").count().collect()
-    patterns = {tuple(r["pattern"]): r["count"] for r in counts if r["pattern"]}
-    prior, weights = weigh_votes(patterns)
+    pattern = let(F.col(into), lambda m: F.when(~base_failed(m), F.array(*votes(m))))
+    counts = measured.select(pattern.alias("pattern")).groupBy("pattern").count().collect()
+    prior, weights = weigh_votes({tuple(r["pattern"]): r["count"] for r in counts if r["pattern"]})
 
     def verdict(m: Column) -> Column:
         odds = F.lit(prior)
@@ -148,10 +148,10 @@ def judge(docs: DataFrame, text_col: str = "text", into: str = "quality") -> Dat
         return F.struct(*[m[c].alias(c) for c in MEASURES], base_failed(m).alias("base_failed"),
                         (1 / (1 + F.exp(-odds))).alias("probability"), (~base_failed(m) & (odds >= 0)).alias("kept"))
 
-    return docs.withColumn(into, let(measures(text), verdict))
+    return measured.withColumn(into, let(F.col(into), verdict))
 
 
-def drop_low_quality(docs: DataFrame) -> DataFrame:
+def drop_low_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with their columns as they are."""
     into = free_name(docs, "quality")
-    return judge(docs, into=into).where(F.col(into)["kept"]).drop(into)
+    return judge(docs.withColumn(into, measures(F.col(text_col))), into).where(F.col(into)["kept"]).drop(into)

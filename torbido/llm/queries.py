@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from torbido.llm import (decontamination, mixing, quality_model, quality_rules, repeated_passages, secret_scan, sharding,
                          simhash, token_counts)
-from torbido.workspace import new_run_dir
+from torbido.workspace import materialize, new_run_dir
 
 SHARDS = 24
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -59,8 +59,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of each document and the joint verdict of the rules."""
+    measured = _table(spark, tables_dir, "documents").select("doc_id", quality_rules.measures(F.col("text")).alias("quality"))
     q = F.col("quality")
-    return quality_rules.judge(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+    return quality_rules.judge(materialize(measured, "quality-measures")).select(
         "doc_id", *[q[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                             "base_failed", "kept", "probability")])
 
