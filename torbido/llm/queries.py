@@ -50,11 +50,11 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document, and whether they exceed a context of 1024."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counted = token_counts.count_tokens(docs, tokenizer, f"{new_run_dir(spark, 'token-counts')}/counts")
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                          "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
