@@ -155,12 +155,24 @@ def test_spike_readings_match_pandas(spark, sf001):
                     & F.col("valore").isNotNull() & ~F.isnan("valore")).toPandas()
     pdf = pdf.sort_values(["id_macchina", "nome_parametro", "data_registrazione", "id"])
     pdf["prev"] = pdf.groupby(["id_macchina", "nome_parametro"])["valore"].shift(1)
+    pdf["before"] = pdf.groupby(["id_macchina", "nome_parametro"])["valore"].shift(2)
     want = set()
     for r in pdf.itertuples():
-        if r.prev != r.prev or r.prev == 0 or r.valore == 0:
+        if r.prev != r.prev or r.prev == 0 or r.valore == 0 or abs(r.valore - r.before) <= 0.02 * abs(r.before):
             continue
         ratio = r.valore / r.prev
         if any(abs(ratio - f) <= abs(f) * 0.02 for f in quality.SPIKE_FACTORS):
             want.add(r.id)
     got = {r["id"] for r in quality.spike_readings(spark, sf001).collect()}
     assert got == want and len(got) > 0
+
+
+def test_sensor_constant_on_shared_cycles_has_no_correlation(spark):
+    import numpy as np
+    import pandas as pd
+    from torbido.plans.cycles import _pair_sums
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(size=50), np.full(50, 0.1)
+    b[:10], a[:10] = rng.normal(size=10), np.nan
+    found = next(_pair_sums(["a", "b"])(iter([pd.DataFrame({"a": a, "b": b})])))
+    assert found["low_b"][0] == found["high_b"][0] == 0.1 and found["low_a"][0] < found["high_a"][0]

@@ -133,10 +133,9 @@ def test_network_learns_non_linear_label_better_than_linear(spark):
     x = rng.uniform(-2, 2, size=(1500, 2))
     y = np.abs(x[:, 0] - x[:, 1])
     df = spark.createDataFrame([(list(map(float, a)), float(b)) for a, b in zip(x, y)], "features array<double>, label double").repartition(4)
-    trained = train_network(df, 2, NetworkConfig(hidden=(32, 16), epochs=30, learning_rate=0.01, max_replicas=2))
+    trained = train_network(df, 2, NetworkConfig(hidden=(32, 16), epochs=30, learning_rate=0.01, replicas=1))
     assert [h["epoch"] for h in trained.history] == list(range(1, 31))
-    averaged = train_network(df, 2, NetworkConfig(hidden=(32, 16), epochs=30, learning_rate=0.01, max_replicas=3),
-                             rows_per_replica=500)
+    averaged = train_network(df, 2, NetworkConfig(hidden=(32, 16), epochs=30, learning_rate=0.01, replicas=3))
     assert [h["epoch"] for h in averaged.history] == list(range(1, 31))
     assert averaged.history[-1]["train_mse"] < averaged.history[0]["train_mse"]
     assert all(h["train_mse"] >= 0 and math.isfinite(h["train_mse"]) for h in trained.history)
@@ -178,3 +177,29 @@ def test_publishing_a_model_again_replaces_it_by_name(spark, tmp_path):
     assert first != second
     assert load_named(spark, root, "m").transform(df).first()["prediction"] == 2.0
     assert load_model(first).transform(df).first()["prediction"] == 1.0
+
+
+def test_columns_constant_in_a_fold_get_no_weight(spark):
+    rng = np.random.default_rng(11)
+    rows = [([float(a), c, 1e6 + 0.1 if g else float(b)], float(a), g)
+            for g, c in ((0, 0.1), (1, 0.1), (2, 0.1)) for a, b in rng.normal(size=(37, 2))]
+    df = spark.createDataFrame(rows, "features array<double>, label double, g int").repartition(5)
+    folds = MOM.gather(df, "features", "label", 3, "g")
+    for m, constant in ((folds[0], [1]), (folds[1], [1, 2]), (folds[1] + folds[2], [1, 2])):
+        for reg, alpha in ((0.0, 0.5), (0.01, 0.0), (0.01, 1.0)):
+            w = EN.fit(m, reg, alpha).coefficients
+            assert all(w[j] == 0 for j in constant) and w[0] > 0.9
+
+
+def test_network_training_streams_batches_and_is_one_method(spark):
+    rows = [([float(i % 7), float(i % 5)], float(i % 7)) for i in range(400)]
+    df = spark.createDataFrame(rows, "features array<double>, label double")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        small = train_network(df, 2, NetworkConfig(hidden=(8, 4), epochs=4, learning_rate=0.01))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert small.history[-1]["train_mse"] < small.history[0]["train_mse"]
+    alone = train_network(df.limit(1), 2, NetworkConfig(hidden=(8, 4), epochs=2))
+    assert [h["val_mse"] for h in alone.history] == [None, None]

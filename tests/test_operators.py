@@ -157,3 +157,18 @@ def test_merging_into_a_table_by_batches_or_twice_gives_the_same_state(spark, tm
     a = sorted(read_current_table(spark, split_root).collect(), key=key)
     b = sorted(read_current_table(spark, once_root).collect(), key=key)
     assert a == b and len(a) == 7
+
+
+def test_interrupted_versions_are_never_read(spark, tmp_path):
+    from torbido.sources.versions import newest_version, publish, read_version
+    root = str(tmp_path / "table")
+    assert newest_version(spark, root) is None
+    publish(spark.range(10), root, 0)
+    # What a writer leaves behind that died before, and one that died while, its files were committed.
+    (tmp_path / "table" / "attempts" / "1-died" / "_temporary").mkdir(parents=True)
+    spark.range(8).write.parquet(f"{root}/attempts/1-half")
+    assert read_version(spark, root).count() == 10
+    publish(spark.range(20), root, 1)
+    publish(spark.range(30), root, 1)
+    assert newest_version(spark, root) == 1 and read_version(spark, root).count() == 20
+    assert read_version(spark, root, 0).count() == 10

@@ -260,3 +260,44 @@ def test_stream_scoring_rejects_a_different_sensor_list(spark, sf001):
     catalog = catalog_of(spark, sf001)
     with pytest.raises(ValueError):
         streams.score_stream(spark, sf001, "filtered_ridge", catalog.standard)
+
+
+def test_only_whole_objects_with_numbers_and_times_are_decoded(spark):
+    # Made-up payloads.
+    payloads = ['{"id":"a","valore":"NaN"}', '{"id":"b","valore":"Infinity","createdAt":"2026"}', '{"id":"c"} trailing',
+                '{"id":"d"}{"id":"e"}', '{"id":"f","valore":1.5,"createdAt":60}', '{"id":"g","createdAt":"2026-03-02 00:00:01"}']
+    messages = spark.createDataFrame([(0, i, p.encode()) for i, p in enumerate(payloads)], "partition int, offset long, value binary")
+    seconds = F.unix_timestamp("createdAt")
+    for decoded in (MSG.decode(messages), MSG.decode(messages, lenient=True)):
+        got = [tuple(r) for r in decoded.orderBy("offset").select("id", "valore", seconds).collect()]
+        assert got == [("a", None, None), ("b", None, None), (None, None, None), (None, None, None), ("f", 1.5, 60),
+                       ("g", None, 1772409601)]
+    strict = MSG.classify(MSG.decode_strict(messages)).orderBy("offset").collect()
+    assert [r["valore"] for r in strict] == [None, None, None, None, 1.5, None]
+    assert [r["reason"] == "not_object" for r in strict] == [False, False, True, True, False, False]
+
+
+def test_scoring_takes_any_stream(spark, sf001, tmp_path):
+    from torbido.plans import streams
+    from torbido.plans.preparation import catalog_of
+    from torbido.plans.scoring import FILTERED_LINEAR
+    messages = spark.read.parquet(os.path.join(sf001, "messages.parquet"))
+    messages.write.parquet(str(tmp_path / "own"))
+    own = spark.readStream.schema(messages.schema).parquet(str(tmp_path / "own"))
+    sensors = catalog_of(spark, sf001).filtered
+    query, out = streams.score_stream(spark, sf001, FILTERED_LINEAR, sensors, keys=("id_macchina",), pick="latest",
+                                      strict=True, missing="null", stream=own)
+    run_to_end(query)
+    got = sorted(map(repr, read_latest(spark, out).collect()))
+    query, out = streams.score_stream(spark, sf001, FILTERED_LINEAR, sensors, keys=("id_macchina",), pick="latest",
+                                      strict=True, missing="null")
+    run_to_end(query)
+    assert got == sorted(map(repr, read_latest(spark, out).collect())) and got
+    query, _ = streams.score_stream(spark, sf001, FILTERED_LINEAR, sensors, stream=own, console=True)
+    run_to_end(query)
+
+
+def test_restarted_scoring_equals_one_run(spark, sf001):
+    from torbido.plans import streams
+    restarted = sorted(map(repr, streams.score_stream_restart(spark, sf001).collect()))
+    assert restarted == sorted(map(repr, streams.score_stream_latest_by_machine(spark, sf001).collect())) and restarted

@@ -54,7 +54,7 @@ def gather(df: DataFrame, features_col: str, label_col: str, d: int, group_col:
                           *[x.cast("double").alias(f"x{j}") for j, x in enumerate(xs)])
     cols = [F.col(f"x{j}") for j in range(d + 1)]
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(c).alias(f"s{j}") for j, c in enumerate(cols)]
+    aggs += [f(c).alias(f"{k}{j}") for j, c in enumerate(cols) for k, f in (("s", F.sum), ("lo", F.min), ("hi", F.max))]
     for j in range(d + 1):
         for k in range(j, d + 1):
             aggs.append(F.sum(cols[j] * cols[k]).alias(f"p{j}_{k}"))
@@ -70,5 +70,11 @@ def gather(df: DataFrame, features_col: str, label_col: str, d: int, group_col:
             for k in range(j, d + 1):
                 prods[j, k] = prods[k, j] = row[f"p{j}_{k}"] or 0.0
         mean = sums / n
-        out[row[group_col] if group_col else None] = Moments(n, mean, prods - n * np.outer(mean, mean))
+        comoment = prods - n * np.outer(mean, mean)
+        for j in range(d + 1):
+            if row[f"lo{j}"] == row[f"hi{j}"]:
+                # Rounding must not make a constant column look variable.
+                mean[j] = row[f"lo{j}"] or 0.0
+                comoment[j, :] = comoment[:, j] = 0.0
+        out[row[group_col] if group_col else None] = Moments(n, mean, comoment)
     return out

@@ -32,7 +32,7 @@ class NetworkConfig:
     learning_rate: float = 0.001
     validation: float = 0.2
     seed: int = 42
-    max_replicas: int = 32
+    replicas: int = 4
 
     def __post_init__(self):
         if self.epochs < 1 or self.batch_size < 1 or self.learning_rate <= 0:
@@ -94,7 +94,6 @@ def _unpack(blob: bytes) -> np.ndarray:
 
 
 _EPOCH_SCHEMA = T.StructType([
-    T.StructField("epoch", T.IntegerType()),
     T.StructField("n_train", T.LongType()), T.StructField("n_val", T.LongType()),
     T.StructField("sse_train", T.DoubleType()), T.StructField("sae_train", T.DoubleType()),
     T.StructField("sse_val", T.DoubleType()), T.StructField("sae_val", T.DoubleType()),
@@ -130,112 +129,26 @@ def _arrays(pdf, d):
     return x, pdf["label"].to_numpy(dtype=float), pdf["_val"].to_numpy(dtype=bool)
 
 
-def _epochs_fn(state_bc, shapes, d, cfg: NetworkConfig, epochs: list[int]):
-    """Measure the incoming weights, then run the given epochs of mini-batch Adam
-    on this partition's fitting rows, measuring after each; one output row per
-    measurement (``epoch`` 0 is the incoming state).
+def _epoch_fn(state_bc, shapes, d, cfg: NetworkConfig, epoch: int | None):
+    """Measure the incoming weights on a partition and, if an epoch is given, fit a replica to its rows.
 
-    With one epoch per call the partition is streamed batch by batch (rows are
-    shuffled within each Arrow batch), so its size is not bounded by memory;
-    several epochs in one call hold the partition's rows, which the caller only
-    does for small training sets.
+    The partition is streamed: rows are shuffled within each Arrow batch and cut into
+    mini-batches, so a task never holds more than one batch.
     """
-    def summed(parts):
-        out = dict(n_train=0, n_val=0, sse_train=0.0, sae_train=0.0, sse_val=0.0, sae_val=0.0)
-        for p in parts:
-            for k in out:
-                out[k] += p[k]
-        return out
-
     def run(batches):
         vec, m, v, t = state_bc.value
-        m, v = m.copy(), v.copy()
-        layers = _unflat(vec, shapes)
-        if len(epochs) <= 1:
-            before, steps, part = [], 0, None
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                part = int(pdf["_part"].iloc[0]) if part is None else part
-                x, y, val = _arrays(pdf, d)
-                before.append(_measure(_unflat(state_bc.value[0], shapes), x, y, val))
-                if epochs and (~val).any():
-                    order = np.random.default_rng([cfg.seed, epochs[0], part or 0, len(before)]).permutation(int((~val).sum()))
-                    layers, vec, m, v, t, k = _adam_steps(layers, vec, m, v, t, x[~val], y[~val], order, shapes, cfg)
-                    steps += k
-            rows = [dict(epoch=0, steps=0, **summed(before))]
-            if epochs:
-                rows.append(dict(epoch=epochs[0], steps=steps, **summed(before)))
-        else:
-            frames = list(batches)
-            pdf = pd.concat(frames) if frames else pd.DataFrame({"features": [], "label": [], "_val": [], "_part": []})
+        before = layers = _unflat(vec, shapes)
+        found = dict(n_train=0, n_val=0, sse_train=0.0, sae_train=0.0, sse_val=0.0, sae_val=0.0)
+        steps = 0
+        for place, pdf in enumerate(p for p in batches if len(p)):
             x, y, val = _arrays(pdf, d)
-            part = int(pdf["_part"].iloc[0]) if len(pdf) else 0
-            xt, yt = x[~val], y[~val]
-            rows = [dict(epoch=0, steps=0, **_measure(layers, x, y, val))]
-            for epoch in epochs:
-                steps = 0
-                if len(yt):
-                    order = np.random.default_rng([cfg.seed, epoch, part]).permutation(len(yt))
-                    layers, vec, m, v, t, steps = _adam_steps(layers, vec, m, v, t, xt, yt, order, shapes, cfg)
-                rows.append(dict(epoch=epoch, steps=steps, **_measure(layers, x, y, val)))
-        out = pd.DataFrame(rows)
-        out["state"] = [None] * (len(rows) - 1) + [_pack([vec, m, v])]
-        yield out
-    return run
-
-
-_EPOCH_SCHEMA = T.StructType([
-    T.StructField("epoch", T.IntegerType()),
-    T.StructField("n_train", T.LongType()), T.StructField("n_val", T.LongType()),
-    T.StructField("sse_train", T.DoubleType()), T.StructField("sae_train", T.DoubleType()),
-    T.StructField("sse_val", T.DoubleType()), T.StructField("sae_val", T.DoubleType()),
-    T.StructField("steps", T.LongType()), T.StructField("state", T.BinaryType()),
-])
-
-
-def _measure(layers, x, y, val):
-    errs = forward(layers, x) - y if len(y) else np.zeros(0)
-    tr, va = errs[~val], errs[val]
-    return dict(n_train=int((~val).sum()), n_val=int(val.sum()), sse_train=float(tr @ tr),
-                sae_train=float(np.abs(tr).sum()), sse_val=float(va @ va), sae_val=float(np.abs(va).sum()))
-
-
-def _epochs_fn(state_bc, shapes, d, cfg: NetworkConfig, epochs: list[int]):
-    """Measure the incoming weights, then run the given epochs of mini-batch Adam
-    on this partition's fitting rows, measuring after each; one output row per
-    measurement (``epoch`` 0 is the incoming state)."""
-    def run(batches):
-        frames = list(batches)
-        pdf = pd.concat(frames) if frames else pd.DataFrame({"features": [], "label": [], "_val": [], "_part": []})
-        vec, m, v, t = state_bc.value
-        m, v = m.copy(), v.copy()
-        layers = _unflat(vec, shapes)
-        x = np.array(pdf["features"].tolist(), dtype=float).reshape(-1, d)
-        y = pdf["label"].to_numpy(dtype=float)
-        val = pdf["_val"].to_numpy(dtype=bool)
-        part = int(pdf["_part"].iloc[0]) if len(pdf) else 0
-        xt, yt = x[~val], y[~val]
-        b1, b2, eps = 0.9, 0.999, 1e-7
-        rows = [dict(epoch=0, steps=0, **_measure(layers, x, y, val))]
-        for epoch in epochs:
-            steps = 0
-            if len(yt):
-                order = np.random.default_rng([cfg.seed, epoch, part]).permutation(len(yt))
-                for start in range(0, len(yt), cfg.batch_size):
-                    idx = order[start:start + cfg.batch_size]
-                    g = _flat(_gradients(layers, xt[idx], yt[idx]))
-                    t += 1
-                    steps += 1
-                    m = b1 * m + (1 - b1) * g
-                    v = b2 * v + (1 - b2) * g * g
-                    mhat, vhat = m / (1 - b1 ** t), v / (1 - b2 ** t)
-                    vec = vec - cfg.learning_rate * mhat / (np.sqrt(vhat) + eps)
-                    layers = _unflat(vec, shapes)
-            rows.append(dict(epoch=epoch, steps=steps, **_measure(layers, x, y, val)))
-        out = pd.DataFrame(rows)
-        out["state"] = [None] * (len(rows) - 1) + [_pack([vec, m, v])]
-        yield out
+            for k, amount in _measure(before, x, y, val).items():
+                found[k] += amount
+            if epoch is not None:
+                order = np.random.default_rng([cfg.seed, epoch, int(pdf["_part"].iloc[0]), place]).permutation(int((~val).sum()))
+                layers, vec, m, v, t, taken = _adam_steps(layers, vec, m, v, t, x[~val], y[~val], order, shapes, cfg)
+                steps += taken
+        yield pd.DataFrame([dict(found, steps=steps, state=_pack([vec, m, v]))])
     return run
 
 
@@ -257,63 +170,46 @@ def _history_row(epoch: int, res) -> dict:
     }
 
 
-def train_network(examples: DataFrame, d: int, cfg: NetworkConfig = NetworkConfig(),
-                  rows_per_replica: int = 50_000) -> TrainedNetwork:
+def train_network(examples: DataFrame, d: int, cfg: NetworkConfig = NetworkConfig()) -> TrainedNetwork:
     """Train on rows with ``features`` (array of d doubles) and ``label``.
 
-    A fixed, seeded ``validation`` share of the rows is held out (by a hash of
-    the row) and only measured.  One replica is trained per ``rows_per_replica``
-    rows (at most ``max_replicas``); each epoch is one Spark job whose replicas
-    are averaged.  With a single replica averaging changes nothing, so all
-    epochs run in one task.
+    A seeded hash of the row holds out a ``validation`` share of the rows, which are only
+    measured; the row with the greatest hash is always fitted.  The rest is dealt to
+    ``replicas`` tasks, whatever their number.  Each epoch is one Spark job: every task runs
+    mini-batch Adam over its rows, and the replicas are averaged by their rows.
     """
     spark = examples.sparkSession
-    u = F.xxhash64(F.lit("validation"), F.lit(cfg.seed), F.col("features"), F.col("label"))
-    rows = examples.select("features", "label").withColumn(
-        "_val", (F.shiftrightunsigned(u, 11).cast("double") / F.lit(float(2**53))) < F.lit(cfg.validation))
-    counts = rows.groupBy("_val").count().collect()
-    total = sum(r["count"] for r in counts)
-    if total == 0:
+    u = F.shiftrightunsigned(F.xxhash64(F.lit("validation"), F.lit(cfg.seed), F.col("features"), F.col("label")), 11)
+    rows = examples.select("features", "label").withColumn("_u", u)
+    top = rows.agg(F.max("_u")).first()[0]
+    if top is None:
         raise ValueError("the training set is empty")
-    if sum(r["count"] for r in counts if not r["_val"]) == 0:
-        # Too few rows for a hold-out: every row is used for fitting.
-        rows = rows.withColumn("_val", F.lit(False))
-    parts = max(1, min(cfg.max_replicas, -(-total // rows_per_replica)))
-    rows = rows.repartition(parts, F.xxhash64(F.col("features"), F.col("label"))).sortWithinPartitions(
-        "features", "label").withColumn("_part", F.spark_partition_id()).persist()
+    held_out = (F.col("_u") < F.lit(cfg.validation * 2.0**53)) & (F.col("_u") < F.lit(top))
+    rows = (rows.select("features", "label", held_out.alias("_val"))
+            .repartition(cfg.replicas, F.xxhash64("features", "label")).sortWithinPartitions("features", "label")
+            .withColumn("_part", F.spark_partition_id()).persist())
+
+    def pass_over(epoch: int | None):
+        shared = spark.sparkContext.broadcast((vec, m, v, t))
+        found = rows.mapInPandas(_epoch_fn(shared, shapes, d, cfg, epoch), _EPOCH_SCHEMA).collect()
+        shared.unpersist()
+        return found
+
     try:
         layers = init_layers(d, cfg.hidden, cfg.seed)
         shapes = [(l["weights"].shape, l["activation"]) for l in layers]
         vec = _flat(layers)
         m, v, t = np.zeros_like(vec), np.zeros_like(vec), 0
-        k = len(vec)
         history = []
-        schedule = [list(range(1, cfg.epochs + 1))] if parts == 1 else [[e] for e in range(1, cfg.epochs + 1)]
-        for epochs in schedule:
-            bc = spark.sparkContext.broadcast((vec, m, v, t))
-            res = rows.mapInPandas(_epochs_fn(bc, shapes, d, cfg, epochs), _EPOCH_SCHEMA).collect()
-            bc.unpersist()
-            by_epoch = {}
-            for r in res:
-                by_epoch.setdefault(r["epoch"], []).append(r)
-            if parts == 1:
-                history += [_history_row(e, by_epoch[e]) for e in epochs]
-            elif epochs[0] > 1:
-                # The incoming state is the averaged model after the previous epoch.
-                history.append(_history_row(epochs[0] - 1, by_epoch[0]))
-            last = by_epoch[epochs[-1]]
-            weights = [r["n_train"] for r in last]
-            if sum(weights) == 0:
-                raise ValueError("the training set is empty")
-            states = [_unpack(r["state"]) for r in last]
-            avg = sum(w * s for w, s in zip(weights, states)) / float(sum(weights))
-            vec, m, v = avg[:k], avg[k:2 * k], avg[2 * k:]
-            t += sum(max(r["steps"] for r in by_epoch[e]) for e in epochs)
-        if parts > 1:
-            bc = spark.sparkContext.broadcast((vec, m, v, t))
-            res = rows.mapInPandas(_epochs_fn(bc, shapes, d, cfg, []), _EPOCH_SCHEMA).collect()
-            bc.unpersist()
-            history.append(_history_row(cfg.epochs, res))
+        for epoch in range(1, cfg.epochs + 1):
+            found = pass_over(epoch)
+            if epoch > 1:
+                # The incoming state is the model after the previous epoch.
+                history.append(_history_row(epoch - 1, found))
+            states = sum(r["n_train"] * _unpack(r["state"]) for r in found) / sum(r["n_train"] for r in found)
+            vec, m, v = np.split(states, 3)
+            t += max(r["steps"] for r in found)
+        history.append(_history_row(cfg.epochs, pass_over(None)))
         final = [{"weights": l["weights"].tolist(), "bias": l["bias"].tolist(), "activation": l["activation"]}
                  for l in _unflat(vec, shapes)]
         return TrainedNetwork(final, history)

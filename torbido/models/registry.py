@@ -64,8 +64,10 @@ def latest(registry: DataFrame, model_name: str) -> StoredModel:
     return _to_model(rows[0])
 
 
-def versions(registry: DataFrame) -> list[StoredModel]:
-    """Every stored version, deduplicated by (name, time), size-checked."""
+def versions(registry: DataFrame, model_name: str | None = None) -> list[StoredModel]:
+    """Every stored version, or those of one model, deduplicated by (name, time), size-checked."""
+    if model_name is not None:
+        registry = registry.where(F.col("model_name") == model_name)
     rows = registry.dropDuplicates(["model_name", "trained_at"]).limit(MAX_VERSIONS + 1).collect()
     if len(rows) > MAX_VERSIONS:
         raise ValueError(f"model registry holds more than {MAX_VERSIONS} versions")

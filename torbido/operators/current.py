@@ -10,11 +10,11 @@ the same batch twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from torbido.schema import READING_FIELDS, ROLES, Roles
+from torbido.sources.versions import newest_version, publish, read_version
 
 _VERSION_ORDER = ("updatedAt", "createdAt", "valore")
 
@@ -47,29 +47,21 @@ def machine_readings(df: DataFrame, roles: Roles = ROLES) -> DataFrame:
     return df.where(F.col(roles.machine).isNotNull()).withColumn(roles.machine, F.lower(F.col(roles.machine)))
 
 
-def merge_into_table(updates: DataFrame, table_root: str, roles: Roles = ROLES) -> str:
+def merge_into_table(updates: DataFrame, table_root: str, roles: Roles = ROLES) -> None:
     """Merge ``updates`` into the current-state table kept under ``table_root``.
 
-    The table is a series of versions (``version=N``); a merge reads the newest,
-    merges by id (see :func:`merge_current`) and writes version N + 1.  Nothing
-    is rewritten in place, so readers of the previous version are unaffected.
-    Returns the new version's path; read it with :func:`read_current_table`.
+    A merge reads the newest version, merges by id (see :func:`merge_current`) and
+    publishes the next one.  Nothing is rewritten in place, so readers of the previous
+    version are unaffected, and an interrupted merge leaves the table as it was.
     """
     spark = updates.sparkSession
-    try:
-        versions = spark.read.parquet(table_root)
-        newest = versions.agg(F.max("version")).first()[0]
-        current = versions.where(F.col("version") == F.lit(newest)).drop("version")
-    except AnalysisException:
-        newest, current = None, None
-    merged = latest_versions(updates.select(*READING_FIELDS), roles) if current is None else merge_current(current, updates, roles)
-    path = f"{table_root.rstrip('/')}/version={0 if newest is None else newest + 1}"
-    merged.write.parquet(path)
-    return path
+    newest = newest_version(spark, table_root)
+    if newest is None:
+        publish(latest_versions(updates.select(*READING_FIELDS), roles), table_root, 0)
+    else:
+        publish(merge_current(read_version(spark, table_root, newest), updates, roles), table_root, newest + 1)
 
 
 def read_current_table(spark, table_root: str) -> DataFrame:
     """The newest version of a table written by :func:`merge_into_table`."""
-    versions = spark.read.parquet(table_root)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+    return read_version(spark, table_root)

@@ -63,7 +63,8 @@ def _complete(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 _PAIR_SCHEMA = T.StructType([T.StructField(c, T.IntegerType() if c in ("a", "b") else T.DoubleType())
-                             for c in ("a", "b", "n", "sa", "sb", "saa", "sbb", "sab", "ha", "hb")])
+                             for c in ("a", "b", "n", "sa", "sb", "saa", "sbb", "sab", "ha", "hb",
+                                       "low_a", "high_a", "low_b", "high_b")])
 
 
 def _pair_sums(columns: list[str]):
@@ -78,6 +79,7 @@ def _pair_sums(columns: list[str]):
     def run(batches):
         shift = np.full(d, np.nan)
         n, sa, saa, sab = (np.zeros((d, d)) for _ in range(4))
+        low, high = np.full((d, d), np.inf), np.full((d, d), -np.inf)
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype=float, na_value=np.nan)
             valid = ~np.isnan(x)
@@ -89,10 +91,14 @@ def _pair_sums(columns: list[str]):
             sa += z.T @ m
             saa += (z * z).T @ m
             sab += z.T @ z
+            for j in range(d):
+                low[:, j] = np.minimum(low[:, j], np.where(valid & valid[:, [j]], x, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(valid & valid[:, [j]], x, -np.inf).max(axis=0, initial=-np.inf))
         shift = np.nan_to_num(shift)
-        rows = [(i, j, n[i, j], sa[i, j], sa[j, i], saa[i, j], saa[j, i], sab[i, j], shift[i], shift[j])
+        rows = [(i, j, n[i, j], sa[i, j], sa[j, i], saa[i, j], saa[j, i], sab[i, j], shift[i], shift[j],
+                 low[i, j], high[i, j], low[j, i], high[j, i])
                 for i in range(d) for j in range(i + 1, d) if n[i, j] > 0]
-        yield pd.DataFrame(rows, columns=["a", "b", "n", "sa", "sb", "saa", "sbb", "sab", "ha", "hb"])
+        yield pd.DataFrame(rows, columns=[f.name for f in _PAIR_SCHEMA])
     return run
 
 
@@ -102,8 +108,8 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pairwise-complete: a pair uses the cycles where both values are numbers.
     Each task reduces its cycles to pair sums with a few 21 x 21 matrix
     products (one pass over the cycles); the per-task sums are re-centred on a
-    common shift and added by Spark.  r is NULL below two cycles or for a
-    constant sensor.
+    common shift and added by Spark.  r is NULL below two cycles or if
+    either sensor is constant on the cycles that the pair shares.
     """
     catalog = catalog_of(spark, tables_dir)
     names = sorted(catalog.names)
@@ -119,13 +125,16 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
         (sa + n * da).alias("sa"), (sb + n * db).alias("sb"),
         (F.col("saa") + 2 * da * sa + n * da * da).alias("saa"),
         (F.col("sbb") + 2 * db * sb + n * db * db).alias("sbb"),
-        (F.col("sab") + da * sb + db * sa + n * da * db).alias("sab"),
+        (F.col("sab") + da * sb + db * sa + n * da * db).alias("sab"), "low_a", "high_a", "low_b", "high_b",
     )
-    sums = common.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    sums = common.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+                                       *[f(c).alias(c) for f, c in ((F.min, "low_a"), (F.max, "high_a"),
+                                                                    (F.min, "low_b"), (F.max, "high_b"))])
+    varied = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
     var_a = F.col("saa") - F.try_divide(F.col("sa") * F.col("sa"), n)
     var_b = F.col("sbb") - F.try_divide(F.col("sb") * F.col("sb"), n)
     cov = F.col("sab") - F.try_divide(F.col("sa") * F.col("sb"), n)
-    r = F.when((n >= 2) & (var_a > 0) & (var_b > 0), F.try_divide(cov, F.sqrt(var_a * var_b)))
+    r = F.when(varied & (var_a > 0) & (var_b > 0), F.try_divide(cov, F.sqrt(var_a * var_b)))
     found = sums.select("a", "b", n.cast("long").alias("n"), r.alias("r"))
     every = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"))
                       for i in range(len(names)) for j in range(i + 1, len(names))])
@@ -170,8 +179,7 @@ def daily_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     version in force at its start (the latest trained at or before it)."""
     catalog = catalog_of(spark, tables_dir)
     reg = tables.model_registry(spark, tables_dir)
-    versions = [m for m in R.versions(reg) if m.model_name == STANDARD_LINEAR]
-    versions.sort(key=lambda m: m.trained_at, reverse=True)
+    versions = sorted(R.versions(reg, STANDARD_LINEAR), key=lambda m: m.trained_at, reverse=True)
     cyc = cycle_observations(spark, tables_dir)
     label = catalog.alias(catalog.label)
     features = sorted({column_alias(f) for m in versions for f in m.features})

@@ -6,6 +6,8 @@ machine ids lower-cased, and count only exact catalogue sensor names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ from torbido.catalog import SensorCatalog
 from torbido.functions.names import name_key, name_key_text
 from torbido.functions.timeparts import plus_seconds, seconds_between, utc_day, utc_hour
 from torbido.functions.values import is_number
-from torbido.operators.current import latest_versions, machine_readings
+from torbido.operators.current import latest_versions, machine_readings, merge_into_table, read_current_table
 from torbido.operators.ordering import gap_sessions, sequence_number, trailing_blocks, with_previous
 from torbido.plans.preparation import catalog_of
 from torbido.schema import ROLES
 from torbido.sources import tables
+from torbido.workspace import new_run_dir
 
 M, S, T, V, I = ROLES.machine, ROLES.sensor, ROLES.time, ROLES.value, ROLES.id
 
@@ -39,12 +42,18 @@ def _catalogued(df: DataFrame, catalog: SensorCatalog) -> DataFrame:
 
 
 def upsert_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of every reading id (see :mod:`torbido.operators.current`).
+    """Merge the reading export into a current-state table and return that table.
 
-    To keep a current-state table up to date as exports arrive, merge each
-    batch with :func:`torbido.operators.current.merge_into_table`.
+    The table starts with the rows stored first (by creation time, undated ones
+    included); the later half is merged into it by id, as a second export would be.
     """
-    return current_readings(spark, tables_dir)
+    readings = tables.readings(spark, tables_dir)
+    middle = readings.agg(F.percentile_approx("createdAt", 0.5)).first()[0]
+    later = F.coalesce(F.col("createdAt") > F.lit(middle), F.lit(False))
+    table = os.path.join(new_run_dir(spark, "current-readings"), "table")
+    for export in readings.where(~later), readings.where(later):
+        merge_into_table(export, table)
+    return read_current_table(spark, table)
 
 
 def normalise_sensor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +261,8 @@ def spike_readings(spark: SparkSession, tables_dir: str, tolerance: float = 0.02
 
     Per machine and catalogue sensor, in time order (then id), a reading is a
     spike when its value is about -1, 10 or 100 times the previous valid
-    reading's value (within ``tolerance`` relative error); the previous value
+    reading's value (within ``tolerance`` relative error), unless it only returns to
+    the value before that, as after a spike; the previous value
     is taken from the bucketed previous-row operator, so a machine's series is
     never gathered into one task.
     """
@@ -266,5 +276,8 @@ def spike_readings(spark: SparkSession, tables_dir: str, tolerance: float = 0.02
     for f in SPIKE_FACTORS:
         hit = F.abs(ratio - F.lit(f)) <= F.lit(abs(f) * tolerance)
         factor = F.when(hit, F.lit(f)) if factor is None else factor.when(hit, F.lit(f))
-    out = prev.where(p.isNotNull() & (p != 0) & (F.col(V) != 0)).withColumn("factor", factor)
+    before = F.col(f"prev_prev_{V}")
+    recovered = F.coalesce(F.abs(F.try_divide(F.col(V), before) - 1) <= tolerance, F.lit(False))
+    prev = with_previous(prev, [M, S], [T, I], [f"prev_{V}"], prefix="prev_")
+    out = prev.where(p.isNotNull() & (p != 0) & (F.col(V) != 0) & ~recovered).withColumn("factor", factor)
     return out.where(F.col("factor").isNotNull()).select(I, M, S, T, V, p.alias("previous"), "factor")

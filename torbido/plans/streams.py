@@ -24,7 +24,7 @@ from torbido.schema import READING_FIELDS, ROLES
 from torbido.sources import exports as X
 from torbido.sources import messages as MSG
 from torbido.sources import tables
-from torbido.streaming.runner import check_sensor_list, read_latest, run_to_end, start_append, start_table, write_once
+from torbido.streaming.runner import check_sensor_list, read_latest, run_to_end, start_append, start_console, start_table
 from torbido.streaming.snapshot import sensor_snapshot
 from torbido.streaming.sources import arrival, replay_messages
 from torbido.workspace import new_run_dir
@@ -87,8 +87,9 @@ def _stream(spark: SparkSession, tables_dir: str, messages_path: str | None = No
     return replay_messages(spark, messages_path or tables.table_path(tables_dir, "messages"))
 
 
-def _decoded_stream(spark: SparkSession, tables_dir: str, strict: bool, messages_path: str | None = None) -> DataFrame:
-    raw = _stream(spark, tables_dir, messages_path)
+def _decoded_stream(spark: SparkSession, tables_dir: str, strict: bool, messages_path: str | None = None,
+                    stream: DataFrame | None = None) -> DataFrame:
+    raw = _stream(spark, tables_dir, messages_path) if stream is None else stream
     if strict:
         return MSG.decode_strict(raw, keep=ARRIVAL_COLS).drop("_valore_text", "_time_text", "_is_object")
     return MSG.decode(raw, keep=ARRIVAL_COLS)
@@ -151,7 +152,8 @@ def _scored(model, columns):
 def score_stream(spark: SparkSession, tables_dir: str, model_name: str | None, sensors: list[str], keys=(),
                  pick: str = "first", strict: bool = False, missing: str = "nan",
                  trigger: str | None = None, checkpoint: str | None = None, out_path: str | None = None,
-                 messages_path: str | None = None, model=None):
+                 messages_path: str | None = None, model=None, stream: DataFrame | None = None,
+                 console: bool = False):
     """Score a running sensor snapshot with a stored model.
 
     The model is read once when the query starts.  With ``trigger`` set to an
@@ -159,7 +161,9 @@ def score_stream(spark: SparkSession, tables_dir: str, model_name: str | None, s
     micro-batch (see :func:`torbido.streaming.runner.read_latest`); by default
     it processes what is available and stops.
     ``messages_path`` streams archived messages from another folder than the
-    store's ``messages`` table.  ``model`` scores with a saved pipeline (for
+    store's ``messages`` table; ``stream`` takes any message stream instead, such as
+    :func:`torbido.streaming.sources.kafka_messages`.  With ``console`` each result is
+    printed instead of written.  ``model`` scores with a saved pipeline (for
     example one loaded with :func:`torbido.models.model.load_named`) instead of
     the registry's current ``model_name``.  Returns the started query and the
     output path.
@@ -171,15 +175,17 @@ def score_stream(spark: SparkSession, tables_dir: str, model_name: str | None, s
     offered = sorted(catalog.alias(s) for s in sensors)
     if wanted != offered:
         raise ValueError(f"the model reads sensors {wanted}; the stream is configured with {offered}")
-    decoded = _decoded_stream(spark, tables_dir, strict=strict, messages_path=messages_path)
+    decoded = _decoded_stream(spark, tables_dir, strict=strict, messages_path=messages_path, stream=stream)
     snap = sensor_snapshot(decoded, sensors, catalog.aliases, arrival(), keys=keys, pick=pick)
     columns = [*keys, *[catalog.alias(s) for s in sensors]]
     run = new_run_dir(spark, f"score-{model_name or 'saved'}")
     out_path = out_path or os.path.join(run, "result")
     checkpoint = checkpoint or os.path.join(run, "checkpoint")
     check_sensor_list(spark, checkpoint, list(sensors))
-    query = start_table(snap, out_path, checkpoint, transform=_scored(model, columns), trigger=trigger)
-    return query, out_path
+    scored = _scored(model, columns)
+    if console:
+        return start_console(snap, trigger, checkpoint=checkpoint, transform=scored), None
+    return start_table(snap, out_path, checkpoint, transform=scored, trigger=trigger), out_path
 
 
 def _score_to_end(spark, tables_dir, *args, **kwargs) -> DataFrame:
@@ -326,9 +332,8 @@ _LANDED_FIELDS = (*READING_FIELDS, "partition", "offset", "arrival")
 def landed_readings(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The landed reading table: one row per id, its earliest arrival.
 
-    Each micro-batch appends the earliest record of every id it touched; an id
-    seen again later is appended again with the same record, so readers keep
-    one row per id (a pre-aggregated ``min_by``).
+    Every accepted message is appended as it comes, re-deliveries included; readers
+    keep one row per id (a pre-aggregated ``min_by``).
     """
     rows = spark.read.parquet(landed_dir)
     order = F.struct(F.col("arrival"), F.col("partition"), F.col("offset"))
@@ -341,30 +346,16 @@ def land_stream(spark: SparkSession, stream: DataFrame, landed_dir: str, quarant
     """Land a message stream: readings deduplicated by id (earliest arrival kept)
     and rejected messages with their reason, both exactly once.
 
-    The earliest record per id is a streaming ``min_by`` aggregation whose
-    state (one row per id) lives in Spark's state store, partitioned by id and
-    saved with the checkpoint; each micro-batch appends the ids it touched to
-    ``landed_dir/batch_id=N`` once.  Rejected messages go to an exactly-once
-    file sink.  A restart neither loses nor repeats a reading.  Returns both
-    queries.
+    Both are appended with the exactly-once file sink, so a restart neither loses nor
+    repeats a message and no state is kept; :func:`landed_readings` keeps the earliest
+    record of each id when reading.  Returns both queries.
     """
     classified = MSG.classify(MSG.decode_strict(stream, keep=ARRIVAL_COLS))
     good = classified.where(F.col("reason").isNull()).select(
         *[F.col(f"`{c}`") for c in READING_FIELDS], "partition", "offset", F.col("timestamp").alias("arrival"))
-    # The smallest struct led by the arrival position is the earliest record.
-    rest = [c for c in READING_FIELDS if c != I]
-    earliest = good.groupBy(I).agg(
-        F.min(F.struct(F.col("arrival"), F.col("partition"), F.col("offset"), *[F.col(f"`{c}`") for c in rest])).alias("r"))
-    flat = earliest.select(I, *[F.col(f"r.`{c}`").alias(c) for c in _LANDED_FIELDS if c != I])
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, os.path.join(landed_dir, f"batch_id={batch_id}"))
-
-    writer = flat.writeStream.outputMode("update").foreachBatch(append).option(
-        "checkpointLocation", os.path.join(checkpoint, "readings"))
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     bad = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-    return (writer.start(), start_append(bad, quarantine_dir, os.path.join(checkpoint, "quarantine"), trigger=trigger))
+    return (start_append(good, landed_dir, os.path.join(checkpoint, "readings"), trigger=trigger),
+            start_append(bad, quarantine_dir, os.path.join(checkpoint, "quarantine"), trigger=trigger))
 
 
 def land_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,3 +365,19 @@ def land_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     for query in land_stream(spark, _stream(spark, tables_dir), landed, quarantine, os.path.join(run, "checkpoint")):
         run_to_end(query)
     return landed_readings(spark, landed)
+
+
+def score_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-machine latest-value scoring stopped after half the messages and resumed from its checkpoint.
+
+    The stored messages arrive in two parts, split at the median arrival time.  The
+    result equals that of one uninterrupted run.
+    """
+    messages = tables.messages(spark, tables_dir)
+    cut = messages.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    run = new_run_dir(spark, "restart")
+    live, checkpoint, out = (os.path.join(run, name) for name in ("live", "checkpoint", "result"))
+    for part in messages.where(F.col("timestamp") <= F.lit(cut)), messages.where(F.col("timestamp") > F.lit(cut)):
+        part.write.mode("append").parquet(live)
+        run_to_end(latest_by_machine_query(spark, tables_dir, checkpoint, out, messages_path=live))
+    return read_latest(spark, out)

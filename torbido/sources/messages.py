@@ -23,7 +23,8 @@ from torbido.functions.values import decimal_text_to_double, utc_time_text
 from torbido.schema import READING_DDL, READING_FIELDS
 
 _TEXT_DDL = ", ".join(f"{f} string" for f in READING_FIELDS)
-_UTC = {"timeZone": "UTC"}
+_UTC = {"timeZone": "UTC", "allowNonNumericNumbers": "false"}
+_TIMES = ("data_registrazione", "createdAt", "updatedAt")
 POSITION = ("partition", "offset")
 REASONS = ("not_object", "missing_field", "bad_time", "bad_value")
 REQUIRED = ("id", "id_macchina", "nome_parametro", "data_registrazione")
@@ -35,14 +36,21 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def is_object(text: Column) -> Column:
-    """True when the text is one JSON object (not an array, scalar or broken JSON)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one JSON object (not an array, scalar, broken JSON or more than one value)."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
 def _typed(text: Column) -> Column:
     return F.from_json(text, READING_DDL, _UTC)
 
 
+def _time(typed: Column, text: Column) -> Column:
+    """A time as the JSON reader took it, if its text has a date and a time or is epoch seconds."""
+    seconds = F.when(text.rlike(r"^\d{1,11}$"), text).try_cast("long")
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d") | (typed == F.timestamp_seconds(seconds)), typed)
+
+
 def _texts(text: Column) -> Column:
     return F.from_json(text, _TEXT_DDL, _UTC)
 
@@ -55,8 +63,10 @@ def decode(messages: DataFrame, lenient: bool = False, keep: tuple[str, ...] = P
     string holding a decimal number (trimmed) is read as that number.
     """
     text = payload_text("value")
-    base = messages.select(*keep, _typed(text).alias("_r"), *([_texts(text).alias("_t")] if lenient else []))
-    fields = [F.col(f"_r.{f}").alias(f) for f in READING_FIELDS]
+    whole = is_object(text)
+    base = messages.select(*keep, F.when(whole, _typed(text)).alias("_r"), F.when(whole, _texts(text)).alias("_t"))
+    fields = [(_time(F.col(f"_r.{f}"), F.col(f"_t.{f}")) if f in _TIMES else F.col(f"_r.{f}")).alias(f)
+              for f in READING_FIELDS]
     if lenient:
         fields[READING_FIELDS.index("valore")] = F.coalesce(
             F.col("_r.valore"), decimal_text_to_double(F.col("_t.valore"))).alias("valore")
@@ -76,7 +86,7 @@ def decode_strict(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> Data
     for f in READING_FIELDS:
         if f == "valore":
             c = F.coalesce(F.col("_r.valore"), decimal_text_to_double(F.col("_t.valore")))
-        elif f in ("data_registrazione", "createdAt", "updatedAt"):
+        elif f in _TIMES:
             c = utc_time_text(F.col(f"_t.{f}"))
         else:
             c = F.col(f"_r.{f}")

@@ -2,21 +2,20 @@
 
 Aggregating queries keep their state in Spark's state store and write the
 whole current result to a table after each micro-batch (complete mode through
-``foreachBatch``); re-running a batch after a failure rewrites the same
-result, and a restart resumes from the checkpoint's offsets and state.
+``foreachBatch``); re-running a batch after a failure publishes the same
+result once, and a restart resumes from the checkpoint's offsets and state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from torbido.sources.versions import publish, read_version
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -26,36 +25,18 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it.
-
-    A micro-batch re-run after a failure produces the same rows, so a
-    committed folder is kept as it is; nothing is overwritten or removed.
-    """
-    if not _exists(df.sparkSession, path):
-        df.write.parquet(path)
-
-
 def start_table(stream: DataFrame, out_path: str, checkpoint: str, transform: Transform | None = None,
                 trigger: str | None = None, output_mode: str = "complete", name: str | None = None) -> StreamingQuery:
     """Start a query that writes its current result after each micro-batch.
 
-    Batch N's result goes to ``out_path/epoch=N``; :func:`read_latest` reads
-    the newest.  ``trigger`` is ``None`` / ``"availableNow"`` to process what is
+    Batch N's result is published as version N of the table under ``out_path``
+    (see :mod:`torbido.sources.versions`); :func:`read_latest` reads the newest.  ``trigger`` is ``None`` / ``"availableNow"`` to process what is
     available and stop, or an interval such as ``"3 seconds"`` to run until
     stopped.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         result = transform(batch) if transform else batch
-        write_once(result, os.path.join(out_path, f"epoch={batch_id}"))
+        publish(result, out_path, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     if name:
@@ -65,9 +46,7 @@ def start_table(stream: DataFrame, out_path: str, checkpoint: str, transform: Tr
 
 def read_latest(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest result written by :func:`start_table`."""
-    df = spark.read.parquet(out_path)
-    newest = df.agg(F.max("epoch")).first()[0]
-    return df.where(F.col("epoch") == F.lit(newest)).drop("epoch")
+    return read_version(spark, out_path)
 
 
 def start_append(stream: DataFrame, out_path: str, checkpoint: str, trigger: str | None = None,
@@ -104,10 +83,13 @@ def check_sensor_list(spark: SparkSession, checkpoint: str, sensors: list[str])
         raise ValueError(f"checkpoint {checkpoint} was written for sensors {stored}, not {list(sensors)}")
 
 
-def start_console(stream: DataFrame, trigger: str = "3 seconds", output_mode: str = "update",
-                  checkpoint: str | None = None, truncate: bool = False) -> StreamingQuery:
-    """Print each micro-batch's updated rows, e.g. a live snapshot and its prediction."""
-    writer = stream.writeStream.format("console").outputMode(output_mode).option("truncate", truncate)
+def start_console(stream: DataFrame, trigger: str | None = "3 seconds", output_mode: str = "complete",
+                  checkpoint: str | None = None, transform: Transform | None = None) -> StreamingQuery:
+    """Print each micro-batch's result, e.g. a live snapshot and its prediction."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        (transform(batch) if transform else batch).show(truncate=False)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(show)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
