@@ -295,21 +295,16 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both
 
 
-def train_neural_filtered(spark: SparkSession, tables_dir: str, config=None, model_name: str | None = "filtered_network_trained",
-                          model_dir: str | None = None) -> DataFrame:
-    """Train the turbidity network on the filtered examples; per-epoch errors and
-    the saved network's test errors, one row per epoch."""
+def train_network_model(spark: SparkSession, obs: DataFrame, catalog: SensorCatalog, features: list[str], config,
+                        model_name: str | None, model_dir: str | None = None, key_cols: list[str] | None = None) -> DataFrame:
+    """Train, save and test a network on observations ``obs``: one row of errors per epoch."""
     from torbido.models.model import network_model
-    from torbido.models.neural import NetworkConfig, train_network
+    from torbido.models.neural import train_network
 
-    config = config or NetworkConfig()
-    catalog = catalog_of(spark, tables_dir)
-    obs = _filtered_observations(spark, tables_dir, catalog)
-    ex, means, stds = _examples(obs, catalog, catalog.filtered, SEED, None)
+    ex, means, stds = _examples(obs, catalog, features, SEED, key_cols)
     ex = _labelled(ex)
-    d = len(catalog.filtered)
-    trained = train_network(ex.where(F.col("split") == "train"), d, config)
-    model = network_model([catalog.alias(f) for f in catalog.filtered], means, stds, trained.layers)
+    trained = train_network(ex.where(F.col("split") == "train"), len(features), config)
+    model = network_model([catalog.alias(f) for f in features], means, stds, trained.layers)
     if model_name:
         model = load_model(publish_model(spark, model_dir or models_dir(spark), model_name, model))
     test = ex.where(F.col("split") == "test").drop("features")
@@ -320,6 +315,18 @@ def train_neural_filtered(spark: SparkSession, tables_dir: str, config=None, mod
                                        "test_mse double, test_mae double, test_r2 double")
 
 
+def train_neural_filtered(spark: SparkSession, tables_dir: str, config=None, model_name: str | None = "filtered_network_trained",
+                          model_dir: str | None = None) -> DataFrame:
+    """Train the turbidity network on the filtered examples; per-epoch errors and
+    the saved network's test errors, one row per epoch."""
+    from torbido.models.neural import NetworkConfig
+
+    config = config or NetworkConfig()
+    catalog = catalog_of(spark, tables_dir)
+    obs = _filtered_observations(spark, tables_dir, catalog)
+    return train_network_model(spark, obs, catalog, catalog.filtered, config, model_name, model_dir)
+
+
 def train_linear_distinct(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> DataFrame:
     """The filtered training job on every distinct observation instead of only
     the repeated ones, so unique rows are not thrown away."""
