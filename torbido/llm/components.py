@@ -30,9 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rewired in turn (Kiveris et al., 2014) until every node hangs on the smallest
     one it can reach.  Each round is written to the shared folder, so neither the
     driver nor one task ever holds a component.  Loops and repeated edges don't matter.
+    The edges are written first, since every round reads its input several times.
     """
     a, b = edges.columns
-    edges = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct()
+    edges = materialize(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct(), "edges")
     seen = None
     while True:
         edges = materialize(_to_smallest_below(_to_smallest_neighbour(edges)).distinct(), "components")
