@@ -94,6 +94,12 @@ def with_previous(
     a time bucket this is ``lag``; the first row of a bucket takes the last row
     of the nearest earlier non-empty bucket from a per-bucket summary.
     """
+    return _bucketed_previous(df, keys, order, carry, prefix, bucket_seconds).drop("_gk", "_bk")
+
+
+def _bucketed_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], prefix: str,
+                       bucket_seconds: int) -> DataFrame:
+    """:func:`with_previous` that keeps key and bucket, by which its result is partitioned."""
     keys, order, carry = list(keys), list(order), list(carry)
     time_col = order[0]
     tagged = df.withColumn("_gk", _group_key(keys)).withColumn("_bk", _bucket(time_col, bucket_seconds))
@@ -112,7 +118,7 @@ def with_previous(
         joined = joined.withColumn(
             f"{prefix}{c}", F.when(F.col("_first"), F.col("_edge")[c]).otherwise(F.col(f"_lag_{c}"))
         )
-    return joined.drop("_gk", "_bk", "_edge", "_first", *[f"_lag_{c}" for c in carry])
+    return joined.drop("_edge", "_first", *[f"_lag_{c}" for c in carry])
 
 
 def gap_sessions(
@@ -133,18 +139,18 @@ def gap_sessions(
     """
     keys = list(keys)
     order = [time_col, *tiebreak]
-    prev = with_previous(df, keys, order, [time_col], prefix="_prev_", bucket_seconds=bucket_seconds)
+    prev = _bucketed_previous(df, keys, order, [time_col], "_prev_", bucket_seconds)
     gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col(f"_prev_{time_col}"))
     flagged = prev.withColumn(
         "_start", F.when(F.col(f"_prev_{time_col}").isNull() | (gap > F.lit(int(max_gap_seconds * 1_000_000))), F.col(time_col))
     ).drop(f"_prev_{time_col}")
-    flagged = flagged.withColumn("_gk", _group_key(keys)).withColumn("_bk", _bucket(time_col, bucket_seconds))
 
     per_bucket = flagged.groupBy("_gk", "_bk").agg(F.max("_start").alias("_bstart"))
     earlier = Window.partitionBy("_gk").orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("_gk", "_bk", F.max("_bstart").over(earlier).alias("_carry"))
 
-    running = Window.partitionBy("_gk", "_bk").orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame, so that rows tied in the order share the start that one of them carries.
+    running = Window.partitionBy("_gk", "_bk").orderBy(*_asc(order)).rangeBetween(Window.unboundedPreceding, 0)
     local = flagged.withColumn("_local", F.max("_start").over(running))
     joined = local.join(carried, on=["_gk", "_bk"], how="left")
     return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(

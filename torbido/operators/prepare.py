@@ -88,17 +88,13 @@ def to_wide(
     """Pivot numbered readings to one row per (keys, ordinal), one column per sensor.
 
     A cell holds the value of that sensor's reading at that position (NaN kept),
-    NULL past the end of a shorter series.
+    NULL past the end of a shorter series.  One conditional maximum per sensor
+    groups, and shuffles, the readings once; ``pivot`` would do so twice.
     """
     sensors = list(sensors)
-    wide = (
-        numbered.where(F.col(roles.sensor).isin(sensors))
-        .groupBy(*keys, ordinal)
-        .pivot(roles.sensor, sensors)
-        .agg(F.max(roles.value))
-    )
-    return wide.select(*keys, F.col(ordinal).cast("long").alias(ordinal),
-                       *[F.col(f"`{s}`").cast("double").alias(aliases[s]) for s in sensors])
+    cells = [F.max(F.when(F.col(roles.sensor) == s, F.col(roles.value).cast("double"))).alias(aliases[s]) for s in sensors]
+    return (numbered.where(F.col(roles.sensor).isin(sensors))
+            .groupBy(*keys, F.col(ordinal).cast("long").alias(ordinal)).agg(*cells))
 
 
 def repeated_rows(df: DataFrame, columns: Sequence[str], count_col: str = "n", min_count: int = 2) -> DataFrame:

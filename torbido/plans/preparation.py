@@ -19,6 +19,7 @@ from torbido.catalog import SensorCatalog, load_catalog
 from torbido.operators import prepare as P
 from torbido.schema import ROLES
 from torbido.sources import tables
+from torbido.workspace import new_run_dir
 
 
 @dataclass(frozen=True)
@@ -143,20 +144,28 @@ def distinct_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.distinct_rows(wide, [catalog.alias(s) for s in catalog.names])
 
 
+def prepare_profiled(spark: SparkSession, tables_dir: str, sensors: list[str],
+                     out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Repeated wide rows of ``sensors`` and the profile of their columns, as written under ``out_dir``."""
+    out_dir = out_dir or new_run_dir(spark, "observations")
+    observations, profile = f"{out_dir}/observations", f"{out_dir}/profile"
+    prepare(tables.readings(spark, tables_dir), catalog_of(spark, tables_dir),
+            PrepareConfig(sensors=tuple(sensors))).write.parquet(observations)
+    written = spark.read.parquet(observations)
+    P.profile(written, written.columns).coalesce(1).write.parquet(profile)
+    return written, spark.read.parquet(profile)
+
+
 def prepare_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The standard preparation: all catalogue sensors, repeated wide rows only."""
-    catalog = catalog_of(spark, tables_dir)
-    return prepare(tables.readings(spark, tables_dir), catalog, PrepareConfig(sensors=tuple(catalog.names)))
+    """The standard preparation: all catalogue sensors, repeated wide rows only, profiled as they are written."""
+    return prepare_profiled(spark, tables_dir, catalog_of(spark, tables_dir).names)[0]
 
 
 def prepare_observations_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The filtered preparation: five feature sensors and the label, repeated rows only."""
-    catalog = catalog_of(spark, tables_dir)
-    sensors = tuple(filtered_with_label(catalog))
-    return prepare(tables.readings(spark, tables_dir), catalog, PrepareConfig(sensors=sensors))
+    """The filtered preparation: five feature sensors and the label, repeated rows only, profiled as they are written."""
+    return prepare_profiled(spark, tables_dir, filtered_with_label(catalog_of(spark, tables_dir)))[0]
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every column of the filtered repeated observations, count included."""
-    obs = prepare_observations_filtered(spark, tables_dir)
-    return P.profile(obs, obs.columns)
+    return prepare_profiled(spark, tables_dir, filtered_with_label(catalog_of(spark, tables_dir)))[1]

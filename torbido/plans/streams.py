@@ -24,10 +24,12 @@ from torbido.schema import READING_FIELDS, ROLES
 from torbido.sources import exports as X
 from torbido.sources import messages as MSG
 from torbido.sources import tables
-from torbido.streaming.runner import check_sensor_list, read_latest, run_to_end, start_append, start_console, start_table
+from torbido.sources.versions import newest_version, publish, read_all_versions, read_version
+from torbido.streaming.runner import (check_sensor_list, read_latest, run_to_end, start_append, start_batches,
+                                      start_console, start_table)
 from torbido.streaming.snapshot import sensor_snapshot
 from torbido.streaming.sources import arrival, replay_messages
-from torbido.workspace import new_run_dir
+from torbido.workspace import materialize, new_run_dir
 
 M, S, TM, V, I = ROLES.machine, ROLES.sensor, ROLES.time, ROLES.value, ROLES.id
 ARRIVAL_COLS = ("timestamp", "partition", "offset")
@@ -133,7 +135,8 @@ def snapshot_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
                          select=[M, *[catalog.alias(s) for s in catalog.names]])
 
 
-def _scoring_model(stored: R.StoredModel, missing: str):
+def stored_model(stored: R.StoredModel, missing: str):
+    """A stored model as a transformer over sensor columns; ``missing`` says what a linear one gives for absent inputs."""
     features = [column_alias(f) for f in stored.features]
     means = stored.means if stored.scaled else None
     stds = stored.stds if stored.scaled else None
@@ -170,7 +173,7 @@ def score_stream(spark: SparkSession, tables_dir: str, model_name: str | None, s
     """
     catalog = catalog_of(spark, tables_dir)
     if model is None:
-        model = _scoring_model(R.latest(tables.model_registry(spark, tables_dir), model_name), missing)
+        model = stored_model(R.latest(tables.model_registry(spark, tables_dir), model_name), missing)
     wanted = sorted(feature_columns(model))
     offered = sorted(catalog.alias(s) for s in sensors)
     if wanted != offered:
@@ -278,27 +281,74 @@ def stream_run_sessions(spark: SparkSession, tables_dir: str, gap_s: float = 600
     )
 
 
-def window_stats(records: DataFrame, catalog_names: list[str], window_minutes: int = 10,
-                 late_after_s: float = 7200.0, arrival_bucket_s: int = 60) -> DataFrame:
-    """Per 10-minute event-time window, machine and sensor: n, mean, min, max.
+WINDOW_MINUTES = 10
+LATE_AFTER_S = 7200
 
-    A record is late, and left out, when its time is more than ``late_after_s``
-    before the greatest time among records that arrived before it.  That
+
+def _window_sums(records: DataFrame, catalog_names: list[str], seen_before=None, arrival_bucket_s: int = 60) -> DataFrame:
+    """Per event-time window, machine and sensor: count, sum, min, max and latest time of the records in time.
+
+    A record is late, and left out, when its time is more than LATE_AFTER_S before the
+    greatest time among records that arrived before it, ``seen_before`` (in microseconds)
+    included.  That
     running maximum over arrival order is computed per arrival bucket with a
     carried-in maximum, so no single task sees the whole stream.
     """
     r = records.where(F.col(M).isNotNull() & F.col(V).isNotNull() & F.col(TM).isNotNull()
                       & F.col(S).isin(catalog_names))
     r = r.withColumn("_abk", F.floor(F.unix_micros("timestamp") / F.lit(arrival_bucket_s * 1_000_000)).cast("long"))
-    seen = max_before(r, list(ARRIVAL_COLS), TM, "_seen_max", "_abk")
+    seen = max_before(r, list(ARRIVAL_COLS), TM, "_seen_max", "_abk").withColumn(
+        "_seen_max", F.greatest("_seen_max", F.timestamp_micros(F.lit(seen_before).cast("long"))))
     on_time = seen.where(F.col("_seen_max").isNull()
-                         | (seconds_between("_seen_max", TM) <= F.lit(late_after_s)))
-    width = window_minutes * 60 * 1_000_000
+                         | (seconds_between("_seen_max", TM) <= F.lit(LATE_AFTER_S)))
+    width = WINDOW_MINUTES * 60 * 1_000_000
     start = F.timestamp_micros(F.floor(F.unix_micros(TM) / F.lit(width)) * F.lit(width))
-    stats = on_time.groupBy(start.alias("window_start"), M, S).agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.avg(V).alias("mean"), F.min(V).alias("min"), F.max(V).alias("max"))
-    return stats.select("window_start", plus_seconds("window_start", window_minutes * 60).alias("window_end"),
-                        M, S, "n", "mean", "min", "max")
+    return on_time.groupBy(start.alias("window_start"), M, S).agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.sum(V).alias("total"), F.min(V).alias("min"),
+        F.max(V).alias("max"), F.max(TM).alias("latest"))
+
+
+def _window_rows(sums: DataFrame) -> DataFrame:
+    return sums.select("window_start", plus_seconds("window_start", WINDOW_MINUTES * 60).alias("window_end"),
+                       M, S, "n", (F.col("total") / F.col("n")).alias("mean"), "min", "max")
+
+
+def window_stats(records: DataFrame, catalog_names: list[str]) -> DataFrame:
+    """Per 10-minute event-time window, machine and sensor: n, mean, min and max of the stored records in time."""
+    return _window_rows(_window_sums(records, catalog_names))
+
+
+def keep_window_stats(decoded: DataFrame, catalog_names: list[str], table_root: str, checkpoint: str,
+                      trigger: str | None = None):
+    """Start a query that keeps :func:`window_stats` of a stream, with its exact rule for late records.
+
+    A batch adds to the windows that are still open.  A window that no record in time can
+    reach any more is written a last time as closed and leaves the state.  Read the
+    result with :func:`read_window_stats`.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = newest_version(spark, table_root, before=batch_id)
+        before = None if last is None else read_version(spark, table_root, last).where("not closed").drop("closed")
+        seen = None if before is None else before.agg(F.max(F.unix_micros("latest"))).first()[0]
+        sums = _window_sums(batch, catalog_names, seen)
+        if before is not None:
+            sums = before.unionByName(sums).groupBy("window_start", M, S).agg(
+                F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("min").alias("min"),
+                F.max("max").alias("max"), F.max("latest").alias("latest"))
+        sums = materialize(sums, "window-sums")
+        seen = sums.agg(F.max(F.unix_micros("latest"))).first()[0]
+        end = plus_seconds("window_start", WINDOW_MINUTES * 60)
+        closed = seconds_between(F.timestamp_micros(F.lit(seen).cast("long")), end) >= F.lit(LATE_AFTER_S)
+        publish(sums.withColumn("closed", F.coalesce(closed, F.lit(False))), table_root, batch_id)
+
+    return start_batches(decoded, checkpoint, add, trigger)
+
+
+def read_window_stats(spark: SparkSession, table_root: str) -> DataFrame:
+    """All closed windows, and the open ones as they stood after the newest batch."""
+    newest = newest_version(spark, table_root)
+    return _window_rows(read_all_versions(spark, table_root).where(F.col("closed") | (F.col("version") == newest)))
 
 
 def live_window_stats(decoded_stream: DataFrame, catalog_names: list[str], window_minutes: int = 10,
@@ -321,9 +371,11 @@ def stream_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-minute window statistics per machine and sensor, excluding records
     more than two hours late relative to what arrived before them."""
     catalog = catalog_of(spark, tables_dir)
-    decoded = _decoded_stream(spark, tables_dir, strict=True)
-    landed = _land_records(spark, decoded.select(*ARRIVAL_COLS, M, S, TM, V), "window-stats")
-    return window_stats(landed, catalog.names)
+    decoded = _decoded_stream(spark, tables_dir, strict=True).select(*ARRIVAL_COLS, M, S, TM, V)
+    run = new_run_dir(spark, "window-stats")
+    table = os.path.join(run, "windows")
+    run_to_end(keep_window_stats(decoded, catalog.names, table, os.path.join(run, "checkpoint")))
+    return read_window_stats(spark, table)
 
 
 _LANDED_FIELDS = (*READING_FIELDS, "partition", "offset", "arrival")

@@ -23,9 +23,11 @@ def _listed(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def newest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest complete version, or None if there is none."""
+def newest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Number of the newest complete version (lower than ``before``, if given), or None if there is none."""
     listed = _listed(spark, root)
+    if listed is not None and before is not None:
+        listed = listed.where(F.col("version") < before)
     return None if listed is None else listed.agg(F.max("version")).first()[0]
 
 
@@ -48,3 +50,13 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
         raise LookupError(f"no complete version under {root}")
     attempt = _listed(spark, root).where(F.col("version") == version).agg(F.min("attempt")).first()[0]
     return spark.read.parquet(f"{root}/attempts/{attempt}")
+
+
+def read_all_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all complete versions, with the number of their ``version``."""
+    root = root.rstrip("/")
+    schema = read_version(spark, root).schema
+    complete = _listed(spark, root).groupBy("version").agg(F.min("attempt").alias("_attempt"))
+    attempt = F.regexp_extract(F.col("_metadata.file_path"), "/attempts/([^/]+)/", 1)
+    rows = spark.read.schema(schema).parquet(f"{root}/attempts/*").withColumn("_attempt", attempt)
+    return rows.join(complete, "_attempt").drop("_attempt")

@@ -58,6 +58,13 @@ def start_append(stream: DataFrame, out_path: str, checkpoint: str, trigger: str
     return _trigger(writer, trigger).start(out_path)
 
 
+def start_batches(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None],
+                  trigger: str | None = None) -> StreamingQuery:
+    """Call ``step`` with each micro-batch and its number; after a failure it gets the same batch again."""
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
