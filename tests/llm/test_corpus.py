@@ -230,6 +230,19 @@ def test_mix_reaches_targets(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: r.copies for r in found if r.copies})
 
 
+def test_mix_fills_the_gap_that_a_long_document_leaves(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_DOCS", 8)
+    # Made up: each source has one text that is longer than all its others together.
+    rows = [(i, "w " * (3000 if i < 12 else 5 + i % 40), f"s{i % 12}") for i in range(1200)]
+    plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), [1.0], share=0.5, shards=4)
+    left, undrawn = {}, defaultdict(list)
+    for r in plan.collect():
+        left[r.source] = left.get(r.source, r.target) - r.taken
+        undrawn[r.source] += [r.size] * (not r.copies)
+        assert len(r.shards) == r.copies and all(0 <= s < 4 for s in r.shards)
+    assert len(left) == 12 and all(-0.5 <= left[s] < min(undrawn[s]) for s in left)
+
+
 def test_split_quotas_deal_everything():
     dealt = mixing.split_quotas(np.array([100, 7, 0, 53]), 6, 1)
     assert dealt.sum(axis=0).tolist() == [100, 7, 0, 53] and np.ptp(dealt.sum(axis=1)) <= 2

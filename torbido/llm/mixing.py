@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +20,8 @@ BLOCK_DOCS = 256
 #: Tasks that shuffle one output shard.
 SHUFFLED_PARTS = 64
 
-#: How often the last block of a source is searched for documents that still fit.
-FILL_PASSES = 3
+#: Stands for the edge of a source whose fitting documents are all drawn.
+_NO_EDGE = 2**31 - 1
 
 
 def word_count(text: Column) -> Column:
@@ -69,6 +73,61 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
                       split_quotas(quotas - drawn, shards - left, 2 * seed + 2)])
 
 
+def _fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Draw each document that still fits the gap of its source; a source's rows stand together."""
+    nr, gap = None, 0.0
+    for batch in batches:
+        drawn = batch["drawn"].to_numpy(bool, copy=True)
+        for i, (of, size, left) in enumerate(zip(batch["nr"], batch["size"], batch["gap"])):
+            if of != nr:
+                nr, gap = of, left
+            if not drawn[i] and 0 < size <= gap:
+                drawn[i] = True
+                gap -= size
+        yield batch.assign(drawn=drawn)
+
+
+def _draw(sized: DataFrame, rests: list[float]) -> tuple[list[list[tuple[int, int, float]]], list[DataFrame]]:
+    """Draw documents of each source ``nr`` until no other one fits what is left of ``rests[nr]`` words.
+
+    Each round goes on in the source's later blocks, with the documents that fit the gap.  Whole
+    blocks are drawn until one would pass the gap; ``_fill`` searches that one, the edge.  What
+    it leaves is longer than the new gap, like all that was passed over before.
+
+    Returns the rounds of each source, as (block before the first, edge, gap), and the
+    rows of the edges with ``drawn``.
+    """
+    spark = sized.sparkSession
+    rounds: list[list[tuple[int, int, float]]] = [[] for _ in rests]
+    edges = []
+    # Targets are rounded to whole words.
+    gaps = [(nr, -1, rest + 0.5) for nr, rest in enumerate(rests)]
+    while gaps := [g for g in gaps if g[2] >= 1]:
+        fitting = sized.join(F.broadcast(spark.createDataFrame(gaps, "nr int, after int, gap double")), "nr").where(
+            "block > after and size > 0 and size <= gap")
+        so_far = F.sum("words").over(Window.partitionBy("nr").orderBy("block"))
+        passed = (fitting.groupBy("nr", "block", "gap").agg(F.sum("size").alias("words"))
+                  .withColumn("left", F.col("gap") - so_far + F.col("words")).where("left < words")
+                  .groupBy("nr").agg(F.min(F.struct("block", "left")).alias("edge")).select("nr", "edge.*").collect())
+        edge_of = {r["nr"]: r["block"] for r in passed}
+        for nr, after, gap in gaps:
+            rounds[nr].append((after, edge_of.get(nr, _NO_EDGE), gap))
+        if not passed:
+            break
+        edge = sized.join(F.broadcast(spark.createDataFrame(
+            [tuple(r) for r in passed], "nr int, block int, gap double")), ["nr", "block"])
+        of_source = Window.partitionBy("nr")
+        at_random = of_source.orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+        fits = F.when(F.col("size") <= F.col("gap"), F.col("size"))
+        edge = edge.withColumn("drawn", F.coalesce((fits > 0) & (F.sum(fits).over(at_random) <= F.col("gap")), F.lit(False)))
+        edge = edge.withColumn("gap", F.col("gap") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).over(of_source))
+        edge = edge.repartition("nr").sortWithinPartitions("nr", F.desc("size"), "order", "doc_id")
+        edges.append(materialize(edge.mapInPandas(_fill, edge.schema), "mix-edges"))
+        taken = dict(edges[-1].where("drawn").groupBy("nr").agg(F.sum("size")).collect())
+        gaps = [(r["nr"], r["block"], r["left"] - taken.get(r["nr"], 0)) for r in passed]
+    return rounds, edges
+
+
 def mix_plan(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, shards: int = 16,
              seed: int = 42, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often the mix takes each document, and which output shard each copy goes to.
@@ -79,8 +138,9 @@ def mix_plan(docs: DataFrame, weights: list[float], share: float = 1.5, most: fl
     A target of t times its source takes every document floor(t) times; the rest is drawn.
     Hashes of the ids deal a source's documents to blocks in random order.  Whole blocks are
     drawn until one would pass the target.  In that one, documents are drawn in random order
-    as long as they fit; then the longest that still fit fill the gap, in a few passes.
-    ``split_quotas`` then deals the drawn blocks of every source to the shards.
+    until one doesn't fit; then the longest that still fit fill the gap.  Later blocks fill what
+    is left, until no other document of the source fits.  ``split_quotas`` deals the blocks
+    drawn at first to the shards; documents of later blocks go to shards at random.
 
     Null, empty and blank texts have size 0 and are never taken.  Null sources form a source.
     Reruns agree, as all that is random comes from hashes of the id.  The driver holds one
@@ -92,48 +152,38 @@ def mix_plan(docs: DataFrame, weights: list[float], share: float = 1.5, most: fl
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    sources = materialize(
-        source_targets(sources, weights, share, most).withColumn("whole", whole.cast("int"))
-        .select(F.col("source").alias("of"), "source_size", "blocks", "target", "whole",
-                (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest")), "mix-sources")
-    same_source = F.col("source").eqNullSafe(F.col("of"))
-    sized = sized.join(sources, same_source).drop("of").withColumn(
-        "block", F.floor(F.col("order") * F.col("blocks")).cast("int"))
-
-    in_source = Window.partitionBy("of").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = materialize(
-        sized.groupBy(F.col("source").alias("of"), F.col("block").alias("number"), "blocks", "whole", "rest")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("left", F.col("rest") - F.coalesce(F.sum("words").over(in_source), F.lit(0))), "mix-blocks")
-
-    drawn = F.count(F.when(F.col("left") > 0, 1))
-    quotas = (blocks.groupBy("of").agg((F.max("whole") * F.max("blocks") + drawn).alias("n"))
-              .orderBy(F.col("of").isNull(), "of").collect())
-    dealt = np.cumsum(split_quotas(np.array([q["n"] for q in quotas], np.int64), shards, seed), axis=0)
-    ends = docs.sparkSession.createDataFrame(
-        [(q["of"], dealt[:, i].tolist()) for i, q in enumerate(quotas)], "source string, ends array<long>")
-    shard_of_copy = F.transform(F.sequence(F.lit(0), F.col("whole")), lambda copy: F.least(F.lit(shards - 1), F.size(
-        F.filter("ends", lambda end: end <= copy * F.col("blocks") + F.col("number")))))
-    placed = blocks.join(ends, same_source).select("of", "number", "words", "left", shard_of_copy.alias("shards"))
-
-    rows = sized.join(placed, same_source & (F.col("block") == F.col("number"))).drop("of", "number")
-    last = (F.col("left") > 0) & (F.col("left") < F.col("words"))
-    even = rows.where(~last).withColumn("drawn", F.col("left") > 0)
-    in_block = Window.partitionBy("source", "block")
-    at_random, longest_first = (in_block.orderBy(*by, "order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-                                for by in ([], [F.desc("size")]))
-    edge = rows.where(last).withColumns({"drawn": F.lit(False), "gap": F.col("left") + 0.5})
-    for running in [at_random] + [longest_first] * FILL_PASSES:
-        fits = ~F.col("drawn") & (F.col("size") <= F.col("gap"))
-        edge = edge.withColumn("sum", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(running))
-        edge = edge.withColumn("now", fits & (F.col("sum") <= F.col("gap")))
-        edge = edge.withColumn("gap", F.col("gap") - F.sum(F.when(F.col("now"), F.col("size")).otherwise(0)).over(in_block))
-        edge = edge.withColumn("drawn", F.col("drawn") | F.col("now"))
-    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("drawn").cast("int")).otherwise(0)
-    return (even.unionByName(edge.select(*even.columns)).withColumn("copies", copies)
-            .select("doc_id", "size", "source", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken"),
-                    F.slice("shards", 1, F.col("copies")).alias("shards")))
+    sources = (source_targets(sources, weights, share, most).withColumn("whole", whole.cast("int"))
+               .orderBy(F.col("source").isNull(), "source").collect())
+    rests = [s["target"] - s["whole"] * s["source_size"] for s in sources]
+    named = docs.sparkSession.createDataFrame(
+        [(nr, s["source"], s["blocks"]) for nr, s in enumerate(sources)], "nr int, of string, blocks long")
+    sized = materialize(sized.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("of"))).select(
+        "nr", "doc_id", "source", "size", "order", F.floor(F.col("order") * F.col("blocks")).cast("int").alias("block")),
+        "mix-blocks")
+    rounds, edges = _draw(sized, rests)
+
+    first = [min(r[0][1] + 1, s["blocks"]) if r else 0 for r, s in zip(rounds, sources)]
+    quotas = np.array([s["whole"] * s["blocks"] + n for s, n in zip(sources, first)], np.int64)
+    dealt = np.cumsum(split_quotas(quotas, shards, seed), axis=0)
+    plans = docs.sparkSession.createDataFrame(
+        [(nr, s["source_size"], s["target"], s["blocks"], s["whole"], first[nr], rounds[nr], dealt[:, nr].tolist())
+         for nr, s in enumerate(sources)],
+        "nr int, source_size long, target double, blocks long, whole int, first long, "
+        "rounds array<struct<after:int,edge:int,gap:double>>, ends array<long>")
+
+    block, size = F.col("block"), F.col("size")
+    even = sized.join(F.broadcast(plans), "nr").where(~F.exists("rounds", lambda r: r["edge"] == block)).withColumn(
+        "drawn", F.exists("rounds", lambda r: (r["after"] < block) & (block < r["edge"]) & (size <= r["gap"])))
+    rows = reduce(DataFrame.unionByName, [
+        even, *[e.drop("gap").join(F.broadcast(plans), "nr") for e in edges]])
+    at_random = F.floor(uniform(seed, "shard", F.col("doc_id").cast("string")) * shards).cast("int")
+    shard_of_copy = F.transform(F.sequence(F.lit(0), F.col("whole")), lambda copy: F.when(
+        (copy == F.col("whole")) & (block >= F.col("first")), at_random).otherwise(F.least(F.lit(shards - 1), F.size(
+            F.filter("ends", lambda end: end <= copy * F.col("blocks") + block)))))
+    copies = F.when(size > 0, F.col("whole") + F.col("drawn").cast("int")).otherwise(0)
+    return rows.withColumn("copies", copies).select(
+        "doc_id", "size", "source", "source_size", "target", "copies", (size * F.col("copies")).alias("taken"),
+        F.slice(shard_of_copy, 1, F.col("copies")).alias("shards"))
 
 
 def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, shards: int = 16,
