@@ -205,6 +205,20 @@ def test_repeated_passages(docs, most):
     assert {r.doc_id: (covered(r.spans), covered(r.later_spans)) for r in found} == {i: (spans[i], later[i]) for i in spans}
 
 
+@pytest.mark.parametrize("copies", [1, 7])
+def test_one_minimiser_fills_whole_batches(spark, copies):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    docs = spark.createDataFrame([(i, " ".join(VOCABULARY[:50])) for i in range(copies)], "doc_id long, text string")
+    spark.conf.set(key, "2")
+    try:
+        found = repeated_passages.repeated_passages(docs).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert {r.doc_id: (covered(r.spans), len(r.later_spans)) for r in found} == {
+        i: (set(range(50)), int(i > 0)) for i in range(copies if copies > 1 else 0)}
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, prose(int(rng.integers(0, 60))), [None, "a", "b", "b", "b", "c"][i % 6]) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

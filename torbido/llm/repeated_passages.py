@@ -189,7 +189,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, most_suffixes: int = MOS
                 kept.append(batch)
                 continue
             cut = int(np.searchsorted(m, m[-1]))
-            yield _compare_neighbours(pd.concat([*kept, batch.iloc[:cut]]), least)
+            if kept or cut:
+                yield _compare_neighbours(pd.concat([*kept, batch.iloc[:cut]]), least)
             kept = [batch.iloc[cut:]]
         if kept:
             yield _compare_neighbours(pd.concat(kept), least)
