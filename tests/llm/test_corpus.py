@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -219,6 +220,23 @@ def test_one_minimiser_fills_whole_batches(spark, copies):
         i: (set(range(50)), int(i > 0)) for i in range(copies if copies > 1 else 0)}
 
 
+def test_passages_of_a_text_with_more_words_than_places(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_PLACE", np.uint64(1023))
+    monkeypatch.setattr(repeated_passages, "PIECE_WORDS", 300)
+    text = LONG.encode()
+    found = {}
+    for _, texts, before in repeated_passages._pieces([pa.record_batch({"id": [1, 2], "text": [text, b"w1 w2"]})], 50):
+        if (retained := repeated_passages._retained(texts, 50)) is not None:
+            for of, first, end, begin, minimiser in zip(*retained[:5]):
+                for start in range(first - begin + before[of], end - begin + before[of]):
+                    assert start not in found
+                    found[start] = minimiser
+    w = text.split()
+    assert sorted(found) == list(range(len(w) - 49))
+    for start in range(0, len(w) - 49, 97):
+        assert found[start] == repeated_passages._retained([b" ".join(w[start:start + 50])], 50)[4][0]
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, prose(int(rng.integers(0, 60))), [None, "a", "b", "b", "b", "c"][i % 6]) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

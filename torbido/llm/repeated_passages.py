@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE = np.uint64((1 << 24) - 1)
+_SPACE = re.compile(rb"\s")
 
 
 def _range_hashes(h: np.ndarray, length: int) -> np.ndarray:
@@ -67,15 +69,39 @@ def _retained(texts: list[bytes | None], least: int) -> tuple[np.ndarray, ...] |
     return text[first], first, last + 1, begins[text[first]], phrases[at[first]], _range_hashes(h, least)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes | None]]]:
+def _parts(text: bytes | None, least: int) -> Iterator[tuple[bytes | None, int]]:
+    """A text, cut if it is long, with the number of words before each part.
+
+    Parts overlap by ``least`` - 1 words, so each passage lies in exactly one of them.
+    """
+    begin, before, size = 0, 0, 6 * PIECE_WORDS
+    while text and (end := _SPACE.search(text, begin + size)):
+        part = text[begin:end.start()]
+        ending = part.rsplit(None, least - 1)
+        if len(ending) < least:
+            size *= 2
+            continue
+        yield part, before
+        before += len(part.split()) - least + 1
+        begin += len(ending[0])
+    yield text[begin:] if begin else text, before
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[np.ndarray, list[bytes | None], np.ndarray]]:
+    """Ids, texts or parts of them, and the words before each part, for about PIECE_WORDS words at a time."""
     for batch in batches:
-        ids, texts, size, a = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1), 0, 0
-        lengths = np.diff(np.array([0, *np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in texts])]))
-        for b, n in enumerate(lengths.tolist(), 1):
-            size += n
-            if size > 6 * PIECE_WORDS or b == len(lengths):
-                yield ids[a:b], texts[a:b].to_pylist()
-                size, a = 0, b
+        ids, rows, texts, before, size = batch.column(0).to_numpy(zero_copy_only=False), [], [], [], 0
+        for row, text in enumerate(batch.column(1)):
+            for part, n in _parts(text.as_py(), least):
+                rows.append(row)
+                texts.append(part)
+                before.append(n)
+                size += len(part or b"")
+                if size > 6 * PIECE_WORDS:
+                    yield ids[rows], texts, np.array(before)
+                    rows, texts, before, size = [], [], [], 0
+        if texts:
+            yield ids[rows], texts, np.array(before)
 
 
 SUFFIXES = "minimiser long, doc_id long, start int, passages binary"
@@ -83,7 +109,7 @@ SUFFIXES = "minimiser long, doc_id long, start int, passages binary"
 
 def _suffixes(docs: DataFrame, least: int, skipped: np.ndarray | None = None, only: np.ndarray | None = None) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _pieces(batches):
+        for ids, texts, before in _pieces(batches, least):
             found = _retained(texts, least)
             if found is None:
                 continue
@@ -100,7 +126,7 @@ def _suffixes(docs: DataFrame, least: int, skipped: np.ndarray | None = None, on
             data = hashes[rows].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
             yield pa.RecordBatch.from_arrays([
                 pa.array(minimiser.view(np.int64)), pa.array(ids[text].astype(np.int64)),
-                pa.array((first - begin).astype(np.int32)),
+                pa.array((first - begin + before[text]).astype(np.int32)),
                 pa.Array.from_buffers(pa.binary(), len(n), [
                     None, pa.py_buffer((6 * offsets).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]),
             ], names=["minimiser", "doc_id", "start", "passages"])
@@ -174,7 +200,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, most_suffixes: int = MOS
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
 
     def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, piece in _pieces(batches):
+        for _, piece, _ in _pieces(batches, least):
             if (found := _retained(piece, least)) is not None:
                 yield pa.RecordBatch.from_arrays([pa.array(found[4].view(np.int64))], names=["minimiser"])
 
