@@ -305,6 +305,20 @@ def test_quotations(spark):
         (2, 0): ("", 0, 0, None, 0, 0), (2, 1): ("", 1, 0, None, 1, 0), (None, 0): ("x", 0, 0, None, 0, 0)}
 
 
+def test_a_quote_belongs_to_the_latest_message_before_it(spark):
+    # Made up: a long exchange in which few short answers recur, and some messages quote one.
+    said = [str(rng.choice(["Yes", "Thanks", "No"], p=[0.7, 0.29, 0.01])) for _ in range(900)]
+    quoted = {t: str(rng.choice(["Yes", "Thanks", "No"])) for t in range(0, 900, 7)}
+    rows = [(1, t, "user", f"> {quoted[t]}" if t in quoted else said[t]) for t in range(900)]
+    found = quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    for r in found.collect():
+        before = [t for t in range(r.turn) if t not in quoted and said[t] == quoted.get(r.turn)]
+        assert r.parent_turn == max(before, default=None)
+    chain = [(1, t, "user", f"m{t}\n> m{t - 1}") for t in range(40)]
+    found = quotations.link_quotations(spark.createDataFrame(chain, "conv_id long, turn int, role string, text string"))
+    assert {(r.turn, r.thread_turn, r.depth) for r in found.collect()} == {(t, 0, t) for t in range(40)}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id string, text string")

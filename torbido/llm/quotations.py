@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from torbido.workspace import materialize
 
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
 
+#: Turns of a conversation in which one task looks for the author of a passage.
+BUCKET_TURNS = 256
+
 
 def _lines(text: Column) -> Column:
     """Lines with their quote level and, for linking, their words alone."""
@@ -47,6 +52,25 @@ def parse_quotes(messages: DataFrame, text_col: str = "text") -> DataFrame:
     return parsed.withColumns({"own": F.btrim(own, F.lit(" \t\r\n")), "passages": passages}).drop("lines")
 
 
+def _latest_authors(passages: DataFrame) -> DataFrame:
+    """Each quote with ``author``, the latest turn before it that has the passage as own text, or null.
+
+    Turns are bucketed.  A bucket holds the authors and quotes of one passage, and gets the latest
+    author of the buckets before it, so a passage that is said all the time is spread over tasks.
+    """
+    turn, level = F.col("turn"), F.col("level")
+    before = Window.partitionBy("conv_id", "digest").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (passages.where("conv_id is not null and turn is not null")
+               .groupBy("conv_id", "digest", F.floor(turn / BUCKET_TURNS).alias("bucket"))
+               .agg(F.collect_set(F.when(level == 0, turn)).alias("authors"),
+                    F.collect_set(F.when(level > 0, F.struct("turn", "level"))).alias("quotes"))
+               .withColumn("earlier", F.max(F.array_max("authors")).over(before)))
+    return buckets.where(F.size("quotes") > 0).select(
+        "conv_id", "digest", "authors", "earlier", F.explode("quotes").alias("quote")).select(
+        "conv_id", "digest", "quote.*", F.coalesce(
+            F.array_max(F.filter("authors", lambda t: t < F.col("quote.turn"))), "earlier").alias("author"))
+
+
 def link_quotations(messages: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
                     text_col: str = "text", role_col: str = "role") -> DataFrame:
     """Messages without quotes, each with the message that it answers.
@@ -55,39 +79,41 @@ def link_quotations(messages: DataFrame, conversation_col: str = "conv_id", turn
     and depth, one row per message.  Sorted by conv_id, thread_turn, depth and turn they
     read in order of replies, every message after the one it answers.
 
-    A quoted passage belongs to the first message of the conversation with that passage as
-    own text, if it came before.  A message answers the latest of the messages that it
+    A quoted passage belongs to the latest message before it in the conversation with that
+    passage as own text.  A message answers the latest of the messages that it
     quotes at level 1.  One that quotes nothing known starts a thread: thread_turn is its own
     turn and depth 0.  Rows with equal conversation and turn are versions of one message; they
     share the latest parent.  Rows without a conversation or turn are kept, unlinked.
 
-    Joins are by conversation and passage, or conversation and turn, with one row per key on
+    Authors are found without a join, and joins by conversation and turn have one row per key on
     one side, so frequent greetings and long conversations don't multiply rows.
     """
     parsed = materialize(parse_quotes(messages.select(
         F.col(conversation_col).alias("conv_id"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"),
         F.col(text_col).alias("text"))), "quotes")
     passages = parsed.select("conv_id", "turn", F.explode("passages").alias("p")).select("conv_id", "turn", "p.*")
-    authors = passages.where("level = 0").groupBy("conv_id", "digest").agg(F.min("turn").alias("author"))
-    quotes = passages.where("level > 0").distinct()
-    linked = (quotes.join(authors, ["conv_id", "digest"]).where("author < turn")
+    linked = (_latest_authors(passages).where("author is not null")
               .groupBy("conv_id", "turn").agg(F.count("*").alias("n_linked"),
                                               F.max(F.when(F.col("level") == 1, F.col("author"))).alias("parent_turn")))
     linked = materialize(linked, "quote-links")
 
-    up = linked.where("parent_turn is not null").select("conv_id", "turn", F.col("parent_turn").alias("top"),
-                                                        F.lit(1).alias("depth"))
+    # Only messages below their thread's first one climb on, so a long thread doesn't hold up the short ones.
+    climbing = linked.where("parent_turn is not null").select("conv_id", "turn", F.col("parent_turn").alias("top"),
+                                                              F.lit(1).alias("depth"))
+    arrived: list[DataFrame] = []
     while True:
-        above = up.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("higher"),
-                          F.col("depth").alias("more"))
-        up = materialize(up.join(above, ["conv_id", "top"], "left").select(
+        above = reduce(DataFrame.union, arrived, climbing).select(
+            "conv_id", F.col("turn").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
+        up = materialize(climbing.join(above, ["conv_id", "top"], "left").select(
             "conv_id", "turn", F.coalesce("higher", "top").alias("top"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("higher").isNotNull().alias("moved")), "quote-threads")
-        if up.where("moved").isEmpty():
+        arrived.append(up.where("not moved").drop("moved"))
+        climbing = up.where("moved").drop("moved")
+        if climbing.isEmpty():
             break
 
-    threads = linked.join(up.drop("moved"), ["conv_id", "turn"], "left")
+    threads = linked.join(reduce(DataFrame.union, arrived), ["conv_id", "turn"], "left")
     n_quotes = F.size(F.array_distinct(F.filter("passages", lambda p: p["level"] > 0)))
     return parsed.join(threads, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "role", F.col("own").alias("text"), n_quotes.alias("n_quotes"),
