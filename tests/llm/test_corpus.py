@@ -67,6 +67,13 @@ def test_simhash_groups_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_groups_that_share_their_smallest_id_stay_apart(spark):
+    texts = [prose(200), prose(200), prose(200)]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[2])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, texts[0]), (1, texts[1]), (None, texts[2])])
+
+
 @pytest.mark.parametrize("block", [5, 50_000])
 def test_fingerprint_links_connect_near_fingerprints(spark, block):
     base = rng.integers(-2**63, 2**63, 40)

@@ -144,13 +144,10 @@ def fingerprint_links(fingerprints: DataFrame, list_block: int = LIST_BLOCK) ->
             .mapInPandas(_links_in_partition, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row ``(doc_id, fingerprint, component_id)`` per row of ``docs``.
+def _in_components(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
+    """``near_duplicates`` with ``component``, a fingerprint that names the component.
 
-    Documents are linked at MAX_BITS or fewer differing bits; ``component_id`` is the
-    smallest id reachable over links.  Null, empty and blank texts have fingerprint 0
-    and are linked like others.  Rows without an id are kept; a component of such rows
-    alone has a null ``component_id``.  Other columns of ``docs`` are ignored.
+    Components can share their smallest id, if different texts have it, but never a fingerprint.
     """
     marked = materialize(docs.select(F.col(id_col).alias("doc_id"),
                                      fingerprint(F.col(text_col), shingle).alias("f")), "simhash")
@@ -159,9 +156,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", t
     named = (classes.join(component, classes["f"] == component["node"], "left")
              .select("f", "first_id", F.coalesce("component", "f").alias("component")))
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_class = named.join(ids, "component").select("f", "component_id")
+    of_class = named.join(ids, "component").select("f", "component_id", "component")
     return marked.join(of_class, "f").select(
-        "doc_id", hex_digits(F.col("f")).alias("fingerprint"), "component_id")
+        "doc_id", hex_digits(F.col("f")).alias("fingerprint"), "component_id", "component")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row ``(doc_id, fingerprint, component_id)`` per row of ``docs``.
+
+    Documents are linked at MAX_BITS or fewer differing bits; ``component_id`` is the
+    smallest id reachable over links.  Null, empty and blank texts have fingerprint 0
+    and are linked like others.  Rows without an id are kept; a component of such rows
+    alone has a null ``component_id``.  Other columns of ``docs`` are ignored.
+    """
+    return _in_components(docs, shingle, id_col, text_col).drop("component")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,10 +178,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, id_col: str = "doc_i
     Columns stay as they are.  If several rows have that id, the one with the smallest
     fingerprint stays; in a component without ids one row stays.
     """
-    found = near_duplicates(docs, shingle, id_col, text_col)
-    alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    found = _in_components(docs, shingle, id_col, text_col)
     own = F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("fingerprint"))
-    kept = found.groupBy("component_id", alone.alias("alone")).agg(F.min(own).alias("own"))
+    kept = found.groupBy("component").agg(F.first("component_id").alias("component_id"), F.min(own).alias("own"))
     key, f = free_name(docs, "key"), free_name(docs, "fingerprint")
     kept = kept.select(F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias(key), F.col("own").alias(f))
     marked = docs.withColumns({key: F.coalesce(F.col(id_col).cast("string"), F.lit("")),
