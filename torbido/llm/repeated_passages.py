@@ -1,4 +1,4 @@
-"""Passages that occur more than once in a corpus, found with a sparse suffix array."""
+"""Passages that occur more than once in a corpus, found by hashes of their words."""
 
 from __future__ import annotations
 
@@ -189,7 +189,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, most_suffixes: int = MOS
 
     Only suffixes at minimisers are retained: the smallest phrase of each ``least`` words, the
     same one wherever the words recur.  Suffixes with equal minimisers meet in one task, which
-    extends them left and right to all their passages, sorts these and compares neighbours.
+    sorts the hashes of all passages around them and compares neighbours.
     Minimisers with over ``most_suffixes`` suffixes are counted first; Spark aggregates
     their passages instead, so that no task gets them all.
 
