@@ -155,12 +155,26 @@ def test_quality_model_on_held_out_texts(spark):
     rows = [(i, prose(60) if i % 3 else prose(60).replace(" ", "### "), int(i % 3 > 0)) for i in range(300)]
     rows.append((300, None, None))
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    weights = quality_model.train_quality_model(frame.where("doc_id < 150"))
-    assert (weights == quality_model.train_quality_model(frame.where("doc_id < 150").repartition(4))).all()
+    texts, labels = frame.select("doc_id", "text"), frame.where("doc_id < 150").select("doc_id", "quality")
+    weights = quality_model.train_quality_model(texts, labels)
+    assert (weights == quality_model.train_quality_model(texts.repartition(4), labels.repartition(3))).all()
     held_out = quality_model.score_quality(frame.where("doc_id >= 150"), weights).collect()
     assert np.mean([(r.score >= 0.5) == bool(r.quality) for r in held_out if r.text]) > 0.97
     assert all(0 <= r.score <= 1 for r in held_out)
-    assert not quality_model.train_quality_model(frame.limit(0)).any()
+    assert not quality_model.train_quality_model(texts, labels.limit(0)).any()
+
+
+def test_labelled_rows_are_drawn_by_their_ids_alone(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(500)] + [(7, None), (None, "no id")],
+                                  "doc_id long, text string")
+    labels = spark.createDataFrame([(i, None if i % 5 == 0 else i % 2) for i in range(0, 1000, 3)] + [(7, 1), (7, 1)],
+                                   "doc_id long, quality int")
+    order = F.xxhash64(F.lit(42), F.col("doc_id"))
+    every = texts.join(labels.where("quality is not null"), "doc_id").select(
+        F.col("text").cast("binary").alias("text"), F.col("quality").alias("label"), order.alias("order"))
+    for most in (1, 60, 10_000):
+        expected = every.orderBy("order", "text", "label").limit(most).collect()
+        assert quality_model.draw_labelled(texts, labels, most).collect() == expected
 
 
 def test_token_counts_are_kept(docs, spark, tmp_path):

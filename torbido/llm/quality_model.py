@@ -54,18 +54,33 @@ def follow_the_leader(examples: list[tuple[bytes | None, int]], bits: int, epoch
     return weights(np.arange(len(z)))
 
 
-def train_quality_model(labelled: DataFrame, most_rows: int = 20_000, bits: int = 18, seed: int = 42,
+def draw_labelled(docs: DataFrame, labels: DataFrame, most_rows: int, seed: int = 42, id_col: str = "doc_id",
+                  text_col: str = "text", label_col: str = "quality") -> DataFrame:
+    """At most ``most_rows`` labelled texts ``(text, label, order)``, drawn at random by a hash of their ids.
+
+    The ids are drawn first, from ids alone.  Only the texts of drawn ids move, so the
+    shuffle doesn't grow with the texts of ``docs``.  If ids repeat, each pair of a text and
+    a label counts as a row.
+    """
+    labelled = labels.where(F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    order = F.xxhash64(F.lit(seed), F.col("id")).alias("order")
+    drawn = (labelled.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
+             .select("id", "label", order).orderBy("order", "label").limit(most_rows))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return (texts.join(F.broadcast(drawn), "id").select("text", "label", "order")
+            .orderBy("order", "text", "label").limit(most_rows))
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, bits: int = 18, seed: int = 42,
                         id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> np.ndarray:
-    """Fit the model on at most ``most_rows`` labelled documents, drawn at random by a hash of their ids.
+    """Fit the model on at most ``most_rows`` documents with a label (see :func:`draw_labelled`).
 
     Rows without a label are left out; null texts count as empty.  One task fits the
     model, since each update builds on the one before; the bound keeps its input small.
     Without any rows all weights are 0 and every score is 0.5.
     """
-    sample = (labelled.where(F.col(label_col).isNotNull())
-              .select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"),
-                      F.xxhash64(F.lit(seed), F.col(id_col)).alias("order"))
-              .orderBy("order", "text", "label").limit(most_rows))
+    sample = draw_labelled(docs, labels, most_rows, seed, id_col, text_col, label_col)
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         examples = [e for b in batches for e in zip(b["order"], b["text"], b["label"])]

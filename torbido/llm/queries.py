@@ -43,7 +43,7 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
-    weights = quality_model.train_quality_model(docs.join(labels, "doc_id"))
+    weights = quality_model.train_quality_model(docs, labels)
     return quality_model.score_quality(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
