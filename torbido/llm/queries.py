@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torbido.llm import (decontamination, mixing, quality_model, quality_rules, repeated_passages, secret_scan, sharding,
-                         simhash, token_counts)
+from torbido.llm import (decontamination, language_id, mixing, quality_model, quality_rules, repeated_passages,
+                         secret_scan, sharding, simhash, token_counts)
 from torbido.workspace import materialize, new_run_dir
 
 SHARDS = 24
@@ -101,3 +101,15 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(sized, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
         sharding.jump_hash(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of each document and its share; a fifth of the ids is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language_id.train_languages(docs.where(~held_out))
+    found = language_id.identify_languages(docs.select("doc_id", "text"), model)
+    main = F.get("languages", F.lit(0))
+    return found.select("doc_id", held_out.alias("held_out"),
+                        F.coalesce(main["lang"], F.lit(language_id.NO_LANGUAGE)).alias("lang_pred"),
+                        F.coalesce(main["share"], F.lit(0.0)).alias("score"), "languages")
