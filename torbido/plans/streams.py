@@ -25,6 +25,7 @@ from torbido.sources import exports as X
 from torbido.sources import messages as MSG
 from torbido.sources import tables
 from torbido.sources.versions import newest_version, publish, read_all_versions, read_version
+from torbido.streaming.changes import start_changes
 from torbido.streaming.runner import (check_sensor_list, read_latest, run_to_end, start_append, start_batches,
                                       start_console, start_table)
 from torbido.streaming.snapshot import sensor_snapshot
@@ -160,13 +161,13 @@ def score_stream(spark: SparkSession, tables_dir: str, model_name: str | None, s
     """Score a running sensor snapshot with a stored model.
 
     The model is read once when the query starts.  With ``trigger`` set to an
-    interval the query keeps running and rewrites ``out_path`` after each
+    interval the query keeps running and updates ``out_path`` after each
     micro-batch (see :func:`torbido.streaming.runner.read_latest`); by default
-    it processes what is available and stops.
+    it processes what is available and stops.  With ``keys`` only the rows that changed are written.
     ``messages_path`` streams archived messages from another folder than the
     store's ``messages`` table; ``stream`` takes any message stream instead, such as
     :func:`torbido.streaming.sources.kafka_messages`.  With ``console`` each result is
-    printed instead of written.  ``model`` scores with a saved pipeline (for
+    printed, and written only if there are ``keys``.  ``model`` scores with a saved pipeline (for
     example one loaded with :func:`torbido.models.model.load_named`) instead of
     the registry's current ``model_name``.  Returns the started query and the
     output path.
@@ -186,6 +187,9 @@ def score_stream(spark: SparkSession, tables_dir: str, model_name: str | None, s
     checkpoint = checkpoint or os.path.join(run, "checkpoint")
     check_sensor_list(spark, checkpoint, list(sensors))
     scored = _scored(model, columns)
+    if keys:
+        query = start_changes(snap, out_path, checkpoint, keys, scored, trigger, console)
+        return query, out_path
     if console:
         return start_console(snap, trigger, checkpoint=checkpoint, transform=scored), None
     return start_table(snap, out_path, checkpoint, transform=scored, trigger=trigger), out_path

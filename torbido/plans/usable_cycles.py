@@ -67,20 +67,22 @@ def complete_turbidity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(measured, "measured").when(predictable, "predicted").otherwise("missing").alias("source"))
 
 
+def setting_level(catalog: SensorCatalog, name: str) -> Column:
+    """The level of a sensor's value in its catalogue range, from 0 to TOP_LEVEL; null if it isn't valid."""
+    low, high = next((s.low, s.high) for s in catalog.sensors if s.name == name)
+    level = F.floor((F.col(catalog.alias(name)) - low) / (high - low) * TOP_LEVEL + 0.5).cast("int")
+    return F.when(valid(catalog, [name]), level)
+
+
 def operating_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean water turbidity and cake moisture at each level of sludge feed, polymer dose and screw
     speed, and the place of each setting among those with the same feed (1: clearest water)."""
     catalog = catalog_of(spark, tables_dir)
-    limits = {s.name: (s.low, s.high) for s in catalog.sensors}
-
-    def level(name: str) -> Column:
-        low, high = limits[name]
-        return F.floor((F.col(catalog.alias(name)) - low) / (high - low) * TOP_LEVEL + 0.5).cast("int")
-
     used = cycle_observations(spark, tables_dir).where(
         valid(catalog, [catalog.label, MOISTURE, FEED, POLYMER, SCREW]))
-    settings = used.groupBy(level(FEED).alias("feed_level"), level(POLYMER).alias("polymer_level"),
-                            level(SCREW).alias("screw_level")).agg(
+    settings = used.groupBy(setting_level(catalog, FEED).alias("feed_level"),
+                            setting_level(catalog, POLYMER).alias("polymer_level"),
+                            setting_level(catalog, SCREW).alias("screw_level")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(catalog.alias(catalog.label)).alias("mean_turbidity"),
         F.avg(catalog.alias(MOISTURE)).alias("mean_moisture"))
     # At most (TOP_LEVEL + 1)^2 settings share a feed level.

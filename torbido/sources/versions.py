@@ -52,6 +52,22 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(f"{root}/attempts/{attempt}")
 
 
+def read_versions(spark: SparkSession, root: str, after: int = -1, before: int | None = None) -> DataFrame | None:
+    """Rows and ``version`` of the complete versions after ``after`` and before ``before``; None if there is none.
+
+    Only these versions are read.  Their folders are listed on the driver, so ask for a bounded number.
+    """
+    root, listed = root.rstrip("/"), _listed(spark, root)
+    if listed is None:
+        return None
+    wanted = listed.where((F.col("version") > after) & (F.lit(True) if before is None else F.col("version") < before))
+    attempts = wanted.groupBy("version").agg(F.min("attempt").alias("attempt")).collect()
+    if not attempts:
+        return None
+    version = F.regexp_extract(F.col("_metadata.file_path"), r"/attempts/(\d+)-[^/]*/", 1).cast("long")
+    return spark.read.parquet(*[f"{root}/attempts/{a}" for _, a in attempts]).withColumn("version", version)
+
+
 def read_all_versions(spark: SparkSession, root: str) -> DataFrame:
     """The rows of all complete versions, with the number of their ``version``."""
     root = root.rstrip("/")

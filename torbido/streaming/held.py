@@ -32,9 +32,12 @@ def held_values(records: DataFrame, aliases: dict[str, str], before: DataFrame |
     """
     held = (records.where(F.col(M).isNotNull()).groupBy(M)
             .agg(*[F.max(_reported(s)).alias(a) for s, a in aliases.items()]))
-    if before is None:
-        return held
-    return before.unionByName(held).groupBy(M).agg(*[F.max(a).alias(a) for a in aliases.values()])
+    return held if before is None else merge_held(before, held)
+
+
+def merge_held(before: DataFrame, held: DataFrame) -> DataFrame:
+    """Two results of :func:`held_values` as one."""
+    return before.unionByName(held).groupBy(M).agg(*[F.max(a).alias(a) for a in held.columns if a != M])
 
 
 def held_after_each(records: DataFrame, aliases: dict[str, str], before: DataFrame | None = None,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from torbido.sources.versions import publish, read_version
+from torbido.streaming.changes import read_current
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -45,8 +46,9 @@ def start_table(stream: DataFrame, out_path: str, checkpoint: str, transform: Tr
 
 
 def read_latest(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest result written by :func:`start_table`."""
-    return read_version(spark, out_path)
+    """The newest result written by :func:`start_table`, or by :func:`torbido.streaming.changes.start_changes`."""
+    current = read_current(spark, out_path)
+    return read_version(spark, out_path) if current is None else current
 
 
 def start_append(stream: DataFrame, out_path: str, checkpoint: str, trigger: str | None = None,
