@@ -14,6 +14,7 @@ MODULES = [
     "torbido.plans.cycles",
     "torbido.plans.scoring",
     "torbido.plans.streams",
+    "torbido.plans.archiving",
 ]
 
 

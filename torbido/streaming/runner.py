@@ -74,6 +74,14 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def run_through(query: StreamingQuery) -> None:
+    """Let a query with an interval trigger process all that is available in batches of its own size, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def check_sensor_list(spark: SparkSession, checkpoint: str, sensors: list[str]) -> None:
     """Record the sensor list beside a checkpoint; refuse to resume with another.
 
