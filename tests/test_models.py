@@ -203,3 +203,17 @@ def test_network_training_streams_batches_and_is_one_method(spark):
     assert small.history[-1]["train_mse"] < small.history[0]["train_mse"]
     alone = train_network(df.limit(1), 2, NetworkConfig(hidden=(8, 4), epochs=2))
     assert [h["val_mse"] for h in alone.history] == [None, None]
+
+
+def test_training_rows_are_dealt_evenly_and_alike_for_any_layout(spark):
+    from torbido.models.neural import deal_rows
+    rng = np.random.default_rng(3)
+    rows = [([1.0, 2.0], 3.0)] * 6000 + [(a.tolist(), float(a.sum())) for a in rng.normal(size=(6000, 2))]
+    df = spark.createDataFrame(rows, "features array<double>, label double")
+    dealt = deal_rows(df, 40, 300).withColumn("part", F.spark_partition_id())
+    sizes = [r[0] for r in dealt.groupBy("part").agg(F.sum("_copies")).select("sum(_copies)").collect()]
+    assert sum(sizes) == 12000 and len(sizes) == 40 and max(sizes) < 2 * 300, "a repeated row is spread over shards"
+    config = NetworkConfig(hidden=(8, 4), epochs=3, learning_rate=0.01, shard_rows=300)
+    one, other = (train_network(x, 2, config) for x in (df.coalesce(1), df.repartition(7)))
+    assert one == other and one.history[-1]["train_mse"] < one.history[0]["train_mse"]
+    assert one.history[-1]["val_mse"] > 0

@@ -4,8 +4,9 @@ Layers: d -> 128 ReLU -> 64 ReLU -> 1 linear, mean squared error, Adam
 (Kingma and Ba 2015).  Each epoch broadcasts the current weights and Adam
 moments; every partition runs mini-batch Adam over its own rows in NumPy and
 returns its updated state, which is averaged by row count (model averaging,
-McMahan et al. 2017).  Only the parameters (about 8,500 + 128 d numbers per
-partition) move; rows stay on the executors.  The same pass also measures the
+McMahan et al. 2017).  The number of partitions follows the number of rows, so each
+holds a bounded part, and their states are averaged in a tree.  Only the parameters (about
+8,500 + 128 d numbers per partition) move; rows stay on the executors.  The same pass also measures the
 incoming weights' errors on the partition's train and validation rows, so
 per-epoch errors cost no extra job.
 """
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,11 +34,13 @@ class NetworkConfig:
     learning_rate: float = 0.001
     validation: float = 0.2
     seed: int = 42
+    #: Rows are dealt to so many tasks at least, and to more if a task would get over ``shard_rows``.
     replicas: int = 4
+    shard_rows: int = 50_000
 
     def __post_init__(self):
-        if self.epochs < 1 or self.batch_size < 1 or self.learning_rate <= 0:
-            raise ValueError("epochs, batch size and learning rate must be positive")
+        if min(self.epochs, self.batch_size, self.replicas, self.shard_rows) < 1 or self.learning_rate <= 0:
+            raise ValueError("epochs, batch size, replicas, shard rows and learning rate must be positive")
         if not 0.0 <= self.validation < 1.0:
             raise ValueError("validation fraction must lie in [0, 1)")
 
@@ -93,7 +97,11 @@ def _unpack(blob: bytes) -> np.ndarray:
     return np.load(io.BytesIO(blob))
 
 
+#: States that one task averages at a time.
+_FAN = 32
+
 _EPOCH_SCHEMA = T.StructType([
+    T.StructField("shard", T.LongType()),
     T.StructField("n_train", T.LongType()), T.StructField("n_val", T.LongType()),
     T.StructField("sse_train", T.DoubleType()), T.StructField("sae_train", T.DoubleType()),
     T.StructField("sse_val", T.DoubleType()), T.StructField("sae_val", T.DoubleType()),
@@ -125,8 +133,10 @@ def _adam_steps(layers, vec, m, v, t, xt, yt, order, shapes, cfg):
 
 
 def _arrays(pdf, d):
+    copies = pdf["_copies"].to_numpy()
     x = np.array(pdf["features"].tolist(), dtype=float).reshape(-1, d)
-    return x, pdf["label"].to_numpy(dtype=float), pdf["_val"].to_numpy(dtype=bool)
+    return (np.repeat(x, copies, axis=0), np.repeat(pdf["label"].to_numpy(dtype=float), copies),
+            np.repeat(pdf["_val"].to_numpy(dtype=bool), copies))
 
 
 def _epoch_fn(state_bc, shapes, d, cfg: NetworkConfig, epoch: int | None):
@@ -148,50 +158,82 @@ def _epoch_fn(state_bc, shapes, d, cfg: NetworkConfig, epoch: int | None):
                 order = np.random.default_rng([cfg.seed, epoch, int(pdf["_part"].iloc[0]), place]).permutation(int((~val).sum()))
                 layers, vec, m, v, t, taken = _adam_steps(layers, vec, m, v, t, x[~val], y[~val], order, shapes, cfg)
                 steps += taken
-        yield pd.DataFrame([dict(found, steps=steps, state=_pack([vec, m, v]))])
+        yield pd.DataFrame([dict(found, shard=TaskContext.get().partitionId(), steps=steps, state=_pack([vec, m, v]))])
     return run
 
 
+def _combined(rows: list[dict]) -> dict:
+    """The results of several shards as one: sums of errors, and the mean state by fitted rows."""
+    rows = sorted(rows, key=lambda r: r["shard"])  # sums of doubles depend on their order
+    total = {k: sum(r[k] for r in rows) for k in ("n_train", "n_val", "sse_train", "sae_train", "sse_val", "sae_val")}
+    state = sum(r["n_train"] * _unpack(r["state"]) for r in rows) / max(total["n_train"], 1)
+    return dict(total, shard=rows[0]["shard"], steps=max(r["steps"] for r in rows), state=_pack([state]))
+
+
+def _averaged(found: DataFrame, shards: int) -> dict:
+    """Average the states of all shards, _FAN of them per task, until few are left for the driver."""
+    def combine(batches):
+        groups: dict[int, list[dict]] = {}
+        for pdf in batches:
+            for row in pdf.to_dict("records"):
+                groups.setdefault(row["shard"] // _FAN, []).append(row)
+        yield from (pd.DataFrame([dict(_combined(group), shard=n)]) for n, group in groups.items())
+
+    while shards > _FAN:
+        shards = -(-shards // _FAN)
+        found = found.repartition(shards, F.floor(F.col("shard") / _FAN)).mapInPandas(combine, _EPOCH_SCHEMA)
+    return _combined([r.asDict() for r in found.collect()])
+
+
 @dataclass(frozen=True)
 class TrainedNetwork:
     layers: list[dict]
     history: list[dict]
 
 
-def _history_row(epoch: int, res) -> dict:
-    n_tr = sum(r["n_train"] for r in res)
-    n_va = sum(r["n_val"] for r in res)
-    return {
-        "epoch": epoch,
-        "train_mse": sum(r["sse_train"] for r in res) / n_tr if n_tr else None,
-        "train_mae": sum(r["sae_train"] for r in res) / n_tr if n_tr else None,
-        "val_mse": sum(r["sse_val"] for r in res) / n_va if n_va else None,
-        "val_mae": sum(r["sae_val"] for r in res) / n_va if n_va else None,
-    }
+def _history_row(epoch: int, found: dict) -> dict:
+    def mean(total: str, n: str):
+        return found[total] / found[n] if found[n] else None
+    return {"epoch": epoch, "train_mse": mean("sse_train", "n_train"), "train_mae": mean("sae_train", "n_train"),
+            "val_mse": mean("sse_val", "n_val"), "val_mae": mean("sae_val", "n_val")}
+
+
+def deal_rows(rows: DataFrame, shards: int, shard_rows: int) -> DataFrame:
+    """Rows dealt to ``shards`` partitions by a hash, equal rows as one with their number in ``_copies``.
+
+    A row that is repeated very often is dealt to many shards.  What a shard holds depends on
+    the rows alone, not on how they were stored or on the number of executors.
+    """
+    most = max(shard_rows // 64, 32)
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / most))))
+    return (counted.withColumn("_copies", F.least(F.lit(most), F.col("_n") - F.col("_piece") * most).cast("int"))
+            .repartition(shards, F.xxhash64("features", "label") + F.col("_piece")).drop("_n")
+            .sortWithinPartitions("features", "label", "_piece").drop("_piece"))
 
 
 def train_network(examples: DataFrame, d: int, cfg: NetworkConfig = NetworkConfig()) -> TrainedNetwork:
     """Train on rows with ``features`` (array of d doubles) and ``label``.
 
     A seeded hash of the row holds out a ``validation`` share of the rows, which are only
-    measured; the row with the greatest hash is always fitted.  The rest is dealt to
-    ``replicas`` tasks, whatever their number.  Each epoch is one Spark job: every task runs
-    mini-batch Adam over its rows, and the replicas are averaged by their rows.
+    measured; the row with the greatest hash is always fitted.  All rows are dealt to tasks
+    of about ``shard_rows`` rows.  Each epoch is one Spark job: every task runs
+    mini-batch Adam over its rows, and the results are averaged by their rows.
     """
     spark = examples.sparkSession
     u = F.shiftrightunsigned(F.xxhash64(F.lit("validation"), F.lit(cfg.seed), F.col("features"), F.col("label")), 11)
     rows = examples.select("features", "label").withColumn("_u", u)
-    top = rows.agg(F.max("_u")).first()[0]
+    top, count = rows.agg(F.max("_u"), F.count(F.lit(1))).first()
     if top is None:
         raise ValueError("the training set is empty")
     held_out = (F.col("_u") < F.lit(cfg.validation * 2.0**53)) & (F.col("_u") < F.lit(top))
-    rows = (rows.select("features", "label", held_out.alias("_val"))
-            .repartition(cfg.replicas, F.xxhash64("features", "label")).sortWithinPartitions("features", "label")
-            .withColumn("_part", F.spark_partition_id()).persist())
+    shards = max(cfg.replicas, -(-count // cfg.shard_rows))
+    rows = deal_rows(rows.select("features", "label", held_out.alias("_val")), shards, cfg.shard_rows).withColumn(
+        "_part", F.spark_partition_id()).persist()
 
     def pass_over(epoch: int | None):
         shared = spark.sparkContext.broadcast((vec, m, v, t))
-        found = rows.mapInPandas(_epoch_fn(shared, shapes, d, cfg, epoch), _EPOCH_SCHEMA).collect()
+        found = _averaged(rows.mapInPandas(_epoch_fn(shared, shapes, d, cfg, epoch), _EPOCH_SCHEMA), shards)
         shared.unpersist()
         return found
 
@@ -206,9 +248,8 @@ def train_network(examples: DataFrame, d: int, cfg: NetworkConfig = NetworkConfi
             if epoch > 1:
                 # The incoming state is the model after the previous epoch.
                 history.append(_history_row(epoch - 1, found))
-            states = sum(r["n_train"] * _unpack(r["state"]) for r in found) / sum(r["n_train"] for r in found)
-            vec, m, v = np.split(states, 3)
-            t += max(r["steps"] for r in found)
+            vec, m, v = np.split(_unpack(found["state"]), 3)
+            t += found["steps"]
         history.append(_history_row(cfg.epochs, pass_over(None)))
         final = [{"weights": l["weights"].tolist(), "bias": l["bias"].tolist(), "activation": l["activation"]}
                  for l in _unflat(vec, shapes)]
