@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -217,6 +218,7 @@ class TrainResult:
     metrics: DataFrame
     cv_scores: DataFrame
     model_path: str | None
+    model: PipelineModel
 
 
 def train_linear(spark: SparkSession, obs: DataFrame, catalog: SensorCatalog, features: list[str],
@@ -257,7 +259,7 @@ def train_linear(spark: SparkSession, obs: DataFrame, catalog: SensorCatalog, fe
     if path:
         # The tuning record travels with the model version it chose.
         cv.write.parquet(path + "_cv_scores")
-    return TrainResult(metrics, cv, path)
+    return TrainResult(metrics, cv, path, model)
 
 
 def train_linear_filtered(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> DataFrame:
@@ -295,9 +297,9 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both
 
 
-def train_network_model(spark: SparkSession, obs: DataFrame, catalog: SensorCatalog, features: list[str], config,
-                        model_name: str | None, model_dir: str | None = None, key_cols: list[str] | None = None) -> DataFrame:
-    """Train, save and test a network on observations ``obs``: one row of errors per epoch."""
+def fit_network(obs: DataFrame, catalog: SensorCatalog, features: list[str], config,
+                key_cols: list[str] | None = None) -> tuple[PipelineModel, list[dict], DataFrame]:
+    """Train a network on the train rows of ``obs``: the model, its errors by epoch, and the test rows."""
     from torbido.models.model import network_model
     from torbido.models.neural import train_network
 
@@ -305,12 +307,18 @@ def train_network_model(spark: SparkSession, obs: DataFrame, catalog: SensorCata
     ex = _labelled(ex)
     trained = train_network(ex.where(F.col("split") == "train"), len(features), config)
     model = network_model([catalog.alias(f) for f in features], means, stds, trained.layers)
+    return model, trained.history, ex.where(F.col("split") == "test").drop("features")
+
+
+def train_network_model(spark: SparkSession, obs: DataFrame, catalog: SensorCatalog, features: list[str], config,
+                        model_name: str | None, model_dir: str | None = None, key_cols: list[str] | None = None) -> DataFrame:
+    """Train, save and test a network on observations ``obs``: one row of errors per epoch."""
+    model, history, test = fit_network(obs, catalog, features, config, key_cols)
     if model_name:
         model = load_model(publish_model(spark, model_dir or models_dir(spark), model_name, model))
-    test = ex.where(F.col("split") == "test").drop("features")
     m = regression_metrics(model.transform(test), "label", "prediction", ["mse", "mae", "r2"]).first()
     rows = [(h["epoch"], h["train_mse"], h["train_mae"], h["val_mse"], h["val_mae"], m["mse"], m["mae"], m["r2"])
-            for h in trained.history]
+            for h in history]
     return spark.createDataFrame(rows, "epoch int, train_mse double, train_mae double, val_mse double, val_mae double, "
                                        "test_mse double, test_mae double, test_r2 double")
 

@@ -24,6 +24,7 @@ from torbido.schema import READING_FIELDS, ROLES
 from torbido.sources import exports as X
 from torbido.sources import messages as MSG
 from torbido.sources import tables
+from torbido.sources.set_aside import set_aside
 from torbido.sources.versions import newest_version, publish, read_all_versions, read_version
 from torbido.streaming.changes import start_changes
 from torbido.streaming.runner import (check_sensor_list, read_latest, run_to_end, start_append, start_batches,
@@ -70,17 +71,11 @@ def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed readings from raw export lines; rejected lines go to a quarantine table.
 
-    Both tables are written under ``out_dir`` (a fresh run folder by default);
-    the accepted table is returned as written.
+    Both are written in one pass under ``out_dir`` (a fresh run folder by default, see
+    :func:`torbido.sources.set_aside.set_aside`); the accepted readings are returned as written.
     """
-    out_dir = out_dir or new_run_dir(spark, "exports")
-    parsed = X.parse_export_lines(tables.export_lines(spark, tables_dir)).persist()
-    try:
-        X.accepted(parsed).write.parquet(os.path.join(out_dir, "readings"))
-        X.rejected(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(os.path.join(out_dir, "readings"))
+    parsed = X.parse_export_lines(tables.export_lines(spark, tables_dir))
+    return set_aside(parsed, out_dir or new_run_dir(spark, "exports"))[0]
 
 
 # ---------------------------------------------------------------- streams

@@ -91,11 +91,3 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
     return parsed.select("file_name", F.col("line_no").cast("long").alias("line_no"),
                          *[fields[f].alias(f) for f in READING_FIELDS], reason.alias("reason"))
-
-
-def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("reason")
-
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
