@@ -64,18 +64,26 @@ def _odd_rows():
     return rows
 
 
-def test_bucketed_sequence_number_matches_plain_window(spark):
+def test_sequence_number_matches_plain_window(spark):
     df = readings(spark, _odd_rows()).repartition(5)
     keys = ["id_macchina", "nome_parametro"]
     order = ["data_registrazione", "id", "valore", "updatedAt"]
-    got = sequence_number(df, keys, "data_registrazione", tiebreak=order[1:], out="k", bucket_seconds=60,
-                          null_time_split="id")
+    got = sequence_number(df, keys, "data_registrazione", tiebreak=order[1:], out="k", partitions=9)
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     want = df.withColumn("k", F.row_number().over(w))
     cols = [*keys, *order, "k"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(map(tuple, want.select(*cols).collect()), key=repr)
 
 
+def test_numbering_a_huge_key_takes_even_tasks(spark):
+    df = spark.range(40_000).selectExpr("if(id % 10 = 0, id % 7, 99) as k", "timestamp_seconds(id % 50) as t", "id", "1 as x")
+    got = sequence_number(df.repartition(6), ["k"], "t", tiebreak=["id"], out="n", partitions=16)
+    per_key = got.groupBy("k").agg(F.count("*").alias("rows"), F.countDistinct("n").alias("numbers"), F.max("n").alias("last"))
+    assert per_key.where("rows <> numbers or rows <> last").count() == 0 and got.count() == 40_000
+    sizes = [r[0] for r in df.repartitionByRange(16, "k", "t", "id").groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert max(sizes) < 2 * 40_000 / 16, "one key holds nine tenths of all rows"
+
+
 def test_bucketed_previous_and_sessions_match_plain_windows(spark):
     df = readings(spark, [r for r in _odd_rows() if r[3] is not None]).select("id_macchina", "data_registrazione").distinct()
     got = with_previous(df, ["id_macchina"], ["data_registrazione"], ["data_registrazione"], bucket_seconds=60)

@@ -29,10 +29,10 @@ def frame(spark, data, parts):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=rows, width=st.sampled_from([7, 60, 100000]), parts=st.integers(min_value=1, max_value=6))
-def test_sequence_number_equals_row_number(spark, data, width, parts):
+@given(data=rows, ranges=st.sampled_from([None, 1, 5, 40]), parts=st.integers(min_value=1, max_value=6))
+def test_sequence_number_equals_row_number(spark, data, ranges, parts):
     df = frame(spark, data, parts)
-    got = sequence_number(df, ["k"], "t", tiebreak=["id", "v"], out="n", bucket_seconds=width, null_time_split="id")
+    got = sequence_number(df, ["k"], "t", tiebreak=["id", "v"], out="n", partitions=ranges)
     w = Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in ("t", "id", "v")])
     want = df.withColumn("n", F.row_number().over(w))
     key = lambda r: repr(tuple(r))

@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(key).orderBy(time)`` sends every row of a key to
 one task.  One machine may hold a third of all readings, and only 21 sensors
-exist, so such windows would not scale.  The operators here cut each key's
-series into time buckets, work inside ``(key, bucket)`` partitions, and repair
+exist, so such windows would not scale.  Ordinals are counted over range partitions.
+The other operators here cut each key's series into time buckets, work inside ``(key, bucket)`` partitions, and repair
 the bucket edges with a small per-bucket summary table (one row per key and
 bucket).  Results are exact.  The summary is joined back on the same struct
 key that partitions the windows, so when adaptive execution does not turn the
@@ -18,9 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from torbido.workspace import materialize
+
 # Default bucket width for time-ordered work.
 BUCKET_SECONDS = 3600
-_MIN_LONG = -(2**63)
 
 
 def _bucket(time_col: str, seconds: int) -> Column:
@@ -42,42 +43,27 @@ def _group_key(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_"))
 
 
-def sequence_number(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    tiebreak: Sequence[str] = (),
-    out: str = "ordinal",
-    bucket_seconds: int = BUCKET_SECONDS,
-    null_time_split: str | None = None,
-) -> DataFrame:
+def sequence_number(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str] = (), out: str = "ordinal",
+                    partitions: int | None = None) -> DataFrame:
     """Number each key's rows 1..n by ``time_col`` then ``tiebreak``, NULLs first.
 
-    Equal to ``row_number()`` over ``partitionBy(keys).orderBy(time, *tiebreak)``
-    but computed per time bucket: rows are numbered inside ``(keys, bucket)``
-    and shifted by the number of rows in earlier buckets of the same key.
-    Rows with a NULL time sort first; they form their own buckets, split by
-    the first two characters of ``null_time_split`` (a string column that
-    leads the tie-break), which preserves the order among them.
+    Equal to ``row_number()`` over ``partitionBy(keys).orderBy(time, *tiebreak)``, without a task
+    per key.  All rows are sorted over range partitions, which Spark cuts at sampled
+    values, so tasks get equal shares however many rows a key or an hour has.  A row's
+    number is its place in its partition, shifted by the key's rows in earlier ones.  The sorted rows are written
+    once, so that both steps see the same partitions.
     """
-    keys = list(keys)
-    order = _asc([time_col, *tiebreak])
-    bucket = F.coalesce(_bucket(time_col, bucket_seconds), F.lit(_MIN_LONG))
-    if null_time_split is not None:
-        sub = F.when(F.col(time_col).isNull(), F.coalesce(F.substring(F.col(null_time_split), 1, 2), F.lit("")))
-        sub = sub.otherwise(F.lit(""))
-    else:
-        sub = F.lit("")
-    tagged = df.withColumn("_gk", _group_key(keys)).withColumn("_bk", bucket).withColumn("_sb", sub)
-
-    counts = tagged.groupBy("_gk", "_bk", "_sb").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_gk").orderBy("_bk", "_sb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_gk", "_bk", "_sb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-
-    local = Window.partitionBy("_gk", "_bk", "_sb").orderBy(*order)
-    numbered = tagged.withColumn("_rn", F.row_number().over(local))
-    joined = numbered.join(offsets, on=["_gk", "_bk", "_sb"], how="left")
-    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop("_gk", "_bk", "_sb", "_rn", "_off")
+    order = _asc([*keys, time_col, *tiebreak])
+    ranges = df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
+    # Spark's increasing ids have the partition in their upper bits and the row's place in the lower 33.
+    placed = materialize(ranges.withColumn("_gk", _group_key(keys)).withColumn("_at", F.monotonically_increasing_id())
+                         .withColumn("_part", F.shiftright("_at", 33)), "ordered-rows")
+    parts = placed.groupBy("_gk", "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_gk").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select("_gk", "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    # A row per key and partition that has it: little more than there are keys.
+    numbered = placed.join(materialize(shifts, "ordinal-shifts"), ["_gk", "_part"])
+    return numbered.withColumn(out, F.col("_at") + F.col("_shift")).drop("_gk", "_part", "_at", "_shift")
 
 
 def with_previous(

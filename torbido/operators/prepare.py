@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from torbido.functions.hashing import uniform
-from torbido.operators.ordering import BUCKET_SECONDS, sequence_number
+from torbido.operators.ordering import sequence_number
 from torbido.schema import ROLES, Roles
 
 
@@ -58,7 +58,6 @@ def with_ordinal(
     keys: Sequence[str] = (),
     roles: Roles = ROLES,
     out: str = "ordinal",
-    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Number each sensor's readings 1..n in time order, per optional ``keys``.
 
@@ -72,8 +71,6 @@ def with_ordinal(
         time_col=roles.time,
         tiebreak=[roles.id, roles.value, roles.updated],
         out=out,
-        bucket_seconds=bucket_seconds,
-        null_time_split=roles.id,
     )
 
 
