@@ -167,6 +167,16 @@ def test_merging_into_a_table_by_batches_or_twice_gives_the_same_state(spark, tm
     assert a == b and len(a) == 7
 
 
+def test_many_small_merges_equal_one(spark, tmp_path, monkeypatch):
+    from torbido.operators import current
+    monkeypatch.setattr(current, "FULL_EVERY", 3)
+    df = readings(spark, [(f"r{i % 5}", "m", float(i * 7 % 11), i, "a") for i in range(16)])
+    for n in range(8):
+        current.merge_into_table(df.where(f"valore % 8 = {n}"), str(tmp_path / "t"))
+    got, want = current.read_current_table(spark, str(tmp_path / "t")), latest_versions(df)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) and got.columns == df.columns
+
+
 def test_interrupted_versions_are_never_read(spark, tmp_path):
     from torbido.sources.versions import newest_version, publish, read_version
     root = str(tmp_path / "table")

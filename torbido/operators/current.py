@@ -10,11 +10,13 @@ the same batch twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torbido.schema import READING_FIELDS, ROLES, Roles
-from torbido.sources.versions import newest_version, publish, read_version
+from torbido.sources.versions import newest_version, publish, read_version, read_versions
 
 _VERSION_ORDER = ("updatedAt", "createdAt", "valore")
 
@@ -35,8 +37,7 @@ def merge_current(current: DataFrame, updates: DataFrame, roles: Roles = ROLES)
     """Merge new readings into a current-state table by id.
 
     New ids are inserted and older versions replaced; re-applying the same
-    updates changes nothing.  Write the result to a new location (or bucket
-    the table by id so the merge does not re-shuffle the existing rows).
+    updates changes nothing.
     """
     cols = list(READING_FIELDS)
     return latest_versions(current.select(*cols).unionByName(updates.select(*cols)), roles)
@@ -47,21 +48,34 @@ def machine_readings(df: DataFrame, roles: Roles = ROLES) -> DataFrame:
     return df.where(F.col(roles.machine).isNotNull()).withColumn(roles.machine, F.lower(F.col(roles.machine)))
 
 
+#: Merges after which the whole table is written, so that readers need not go further back.
+FULL_EVERY = 20
+
+
 def merge_into_table(updates: DataFrame, table_root: str, roles: Roles = ROLES) -> None:
     """Merge ``updates`` into the current-state table kept under ``table_root``.
 
-    A merge reads the newest version, merges by id (see :func:`merge_current`) and
-    publishes the next one.  Nothing is rewritten in place, so readers of the previous
-    version are unaffected, and an interrupted merge leaves the table as it was.
+    A merge writes only the updates' own latest rows; the rest of the table is neither read nor
+    written.  Readers take the latest version of each id over all merges (see
+    :func:`read_current_table`).  Every FULL_EVERY merges the whole table is written as one.
+    Nothing is changed in place, and an interrupted merge leaves the table as it was.
     """
-    spark = updates.sparkSession
-    newest = newest_version(spark, table_root)
-    if newest is None:
-        publish(latest_versions(updates.select(*READING_FIELDS), roles), table_root, 0)
-    else:
-        publish(merge_current(read_version(spark, table_root, newest), updates, roles), table_root, newest + 1)
-
-
-def read_current_table(spark, table_root: str) -> DataFrame:
-    """The newest version of a table written by :func:`merge_into_table`."""
-    return read_version(spark, table_root)
+    spark, root = updates.sparkSession, table_root.rstrip("/")
+    newest = newest_version(spark, f"{root}/merges")
+    number = 0 if newest is None else newest + 1
+    publish(latest_versions(updates.select(*READING_FIELDS), roles), f"{root}/merges", number)
+    if number % FULL_EVERY == FULL_EVERY - 1:
+        publish(read_current_table(spark, root, roles), f"{root}/full", number)
+
+
+def read_current_table(spark: SparkSession, table_root: str, roles: Roles = ROLES) -> DataFrame:
+    """One row per reading id: its latest version among all merges."""
+    root = table_root.rstrip("/")
+    full = newest_version(spark, f"{root}/full")
+    parts = [read_versions(spark, f"{root}/merges", -1 if full is None else full)]
+    if full is not None:
+        parts.append(read_version(spark, f"{root}/full", full))
+    found = [p.select(*READING_FIELDS) for p in parts if p is not None]
+    if not found:
+        raise LookupError(f"nothing was merged into {table_root}")
+    return latest_versions(reduce(DataFrame.unionByName, found), roles)
