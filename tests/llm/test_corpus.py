@@ -347,3 +347,14 @@ def test_empty_tables(docs, spark):
                    quality_rules.drop_low_quality(none), secret_scan.find_secrets(none), mixing.mix(none, [1.0]),
                    sharding.assign_shards(none, 3), repeated_passages.repeated_passages(none)):
         assert result.count() == 0
+
+
+def test_secret_rules_read_long_runs_once():
+    # Made-up text: a run that begins like a token again and again, and no token in it.
+    import time
+    scanner = secret_scan._Scanner(secret_scan.RULES)
+    token = "eyJhbGciOi.eyJzdWIi.c2ln"
+    begun = time.monotonic()
+    found = scanner.scan(["eyJ" * 1_000_000 + ".eyJ", f"x={token} ({token})", f"-{token}"])
+    assert time.monotonic() - begun < 30
+    assert [[s["kind"] for s in spans] for spans in found] == [[], ["web_token"] * 2, []]

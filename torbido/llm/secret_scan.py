@@ -31,7 +31,8 @@ RULES = (
     SecretRule("hex", r"[0-9a-f]+", least=32),
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     SecretRule("repository_token", r"gh[opsur]_[A-Za-z0-9]+", least=40),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    # Only where a run of its characters starts, so that a long run is read once.
+    SecretRule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
