@@ -2,73 +2,97 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_hexdigest
 
+from torbido.llm.texts import free_name
 from torbido.workspace import materialize
 
-QUOTE_MARKS = r"^(?:[ \t]*>)+"
+QUOTE_MARKS = re.compile(r"(?:[ \t]*>)+")
+_LINE_END = re.compile(r"\r?\n")
+_SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 
 #: Turns of a conversation in which one task looks for the author of a passage.
 BUCKET_TURNS = 256
 
 
-def _lines(text: Column) -> Column:
-    """Lines with their quote level and, for linking, their words alone."""
-    def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-        rest = F.regexp_replace(line, QUOTE_MARKS + "[ ]?", "")
-        return F.struct((F.char_length(marks) - F.char_length(F.replace(marks, F.lit(">")))).alias("level"),
-                        rest.alias("text"), F.lower(F.btrim(F.regexp_replace(rest, r"\s+", " "))).alias("plain"))
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parse)
+def split_quotes(text: str | None) -> tuple[str, list[tuple[int, str, str]]]:
+    """A message without its quotes, and its passages as ``(level, passage, part)``.
+
+    A passage is a run of lines at one quote level, parted by blank lines or changes
+    of level.  Level 0 is the author's own text, level 1 a quote, level 2 a quote in it.  ``passage`` and ``part`` are
+    digests that ignore case, quote marks and how white space is set.  The first part of a passage is
+    the passage itself; its lines and sentences follow, since a quote may have been trimmed to them.
+    """
+    own, runs, open_ = [], [], False
+    for line in _LINE_END.split(text or ""):
+        marks = QUOTE_MARKS.match(line)
+        level = marks[0].count(">") if marks else 0
+        rest = line[marks.end():].removeprefix(" ") if marks else line
+        if not level:
+            own.append(rest)
+        plain = " ".join(rest.lower().split())
+        if plain and open_ and runs[-1][0] == level:
+            runs[-1][1].append(plain)
+        elif plain:
+            runs.append((level, [plain]))
+        open_ = bool(plain)
+    found = []
+    for level, lines in runs:
+        whole = " ".join(lines)
+        parts = dict.fromkeys([whole, *lines, *_SENTENCE_END.split(whole)])
+        digests = [xxh3_128_hexdigest(p.encode("utf-8", "replace")) for p in parts]
+        found += [(level, digests[0], d) for d in digests]
+    return "\n".join(own).strip(" \t\r\n"), found
 
 
 def parse_quotes(messages: DataFrame, text_col: str = "text") -> DataFrame:
-    """``messages`` with ``own`` (the text without quotes) and ``passages``.
+    """``messages`` with ``own``, the text without quotes, and ``passages`` (see :func:`split_quotes`).
 
-    A passage is a run of lines at one quote level, parted by blank lines or changes
-    of level: ``(level, digest)``, where the digest ignores case, quote marks and how white
-    space is set.  Level 0 is the author's own text, level 1 a quote, level 2 a quote in it.
-    Null and empty texts have no passages and an empty ``own``.
+    Columns of these names are replaced.  Null and empty texts have no passages and an empty ``own``.
     """
-    parsed = messages.withColumn("lines", _lines(F.col(text_col)))
-    start = F.expr("cast(array() as array<struct<level:int,text:string,open:boolean>>)")
+    @F.pandas_udf("own string, passages array<struct<level int, passage string, part string>>")
+    def parse(texts: pd.Series) -> pd.DataFrame:
+        found = [split_quotes(t) for t in texts]
+        return pd.DataFrame({"own": [own for own, _ in found], "passages": [
+            [dict(zip(("level", "passage", "part"), p)) for p in passages] for _, passages in found]})
 
-    def add(done: Column, line: Column) -> Column:
-        last = F.element_at(done, -1)
-        joins = (F.size(done) > 0) & last["open"] & (last["level"] == line["level"])
-        return F.when(line["plain"] == "", F.when(F.size(done) == 0, done).otherwise(F.concat(
-            F.slice(done, 1, F.size(done) - 1), F.array(last.withField("open", F.lit(False)))))).when(
-            joins, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(
-                last.withField("text", F.concat_ws(" ", last["text"], line["plain"]))))).otherwise(
-            F.concat(done, F.array(F.struct(line["level"].alias("level"), line["plain"].alias("text"),
-                                            F.lit(True).alias("open")))))
-
-    own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["text"]), "\n")
-    passages = F.transform(F.aggregate("lines", start, add), lambda p: F.struct(
-        p["level"].alias("level"), F.md5(p["text"]).alias("digest")))
-    return parsed.withColumns({"own": F.btrim(own, F.lit(" \t\r\n")), "passages": passages}).drop("lines")
+    parsed = free_name(messages, "parsed")
+    return messages.withColumn(parsed, parse(F.col(text_col))).withColumns(
+        {"own": F.col(parsed)["own"], "passages": F.col(parsed)["passages"]}).drop(parsed)
 
 
 def _latest_authors(passages: DataFrame) -> DataFrame:
-    """Each quote with ``author``, the latest turn before it that has the passage as own text, or null.
+    """Each quoted passage with ``author``, the latest turn before it that has it as own text, or null.
+
+    A turn whose whole passage was quoted comes before one of which only a line or sentence was.  If nobody
+    wrote the quote as a whole, the latest author of one of its lines or sentences counts.
 
-    Turns are bucketed.  A bucket holds the authors and quotes of one passage, and gets the latest
-    author of the buckets before it, so a passage that is said all the time is spread over tasks.
+    Turns are bucketed.  A bucket holds the authors and quotes of one digest, and gets the latest
+    authors of the buckets before it, so a passage that is said all the time is spread over tasks.
     """
-    turn, level = F.col("turn"), F.col("level")
-    before = Window.partitionBy("conv_id", "digest").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    turn, whole = F.col("turn"), F.col("passage") == F.col("part")
+    before = Window.partitionBy("conv_id", "part").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    own = F.col("level") == 0
     buckets = (passages.where("conv_id is not null and turn is not null")
-               .groupBy("conv_id", "digest", F.floor(turn / BUCKET_TURNS).alias("bucket"))
-               .agg(F.collect_set(F.when(level == 0, turn)).alias("authors"),
-                    F.collect_set(F.when(level > 0, F.struct("turn", "level"))).alias("quotes"))
-               .withColumn("earlier", F.max(F.array_max("authors")).over(before)))
-    return buckets.where(F.size("quotes") > 0).select(
-        "conv_id", "digest", "authors", "earlier", F.explode("quotes").alias("quote")).select(
-        "conv_id", "digest", "quote.*", F.coalesce(
-            F.array_max(F.filter("authors", lambda t: t < F.col("quote.turn"))), "earlier").alias("author"))
+               .groupBy("conv_id", "part", F.floor(turn / BUCKET_TURNS).alias("bucket"))
+               .agg(F.collect_set(F.when(own & whole, turn)).alias("authors"),
+                    F.collect_set(F.when(own & ~whole, turn)).alias("in_part"),
+                    F.collect_set(F.when(~own, F.struct("turn", "level", "passage"))).alias("quotes"))
+               .withColumns({f"earlier_{c}": F.max(F.array_max(c)).over(before) for c in ("authors", "in_part")}))
+    quote = buckets.where(F.size("quotes") > 0).withColumn("quote", F.explode("quotes"))
+
+    def latest(authors: str) -> Column:
+        return F.coalesce(F.array_max(F.filter(authors, lambda t: t < F.col("quote.turn"))), f"earlier_{authors}")
+
+    found = quote.select("conv_id", "part", "quote.*", F.coalesce(latest("authors"), latest("in_part")).alias("author"))
+    return found.groupBy("conv_id", "turn", "level", "passage").agg(F.coalesce(
+        F.max(F.when(whole, F.col("author"))), F.max("author")).alias("author"))
 
 
 def link_quotations(messages: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
@@ -80,7 +104,7 @@ def link_quotations(messages: DataFrame, conversation_col: str = "conv_id", turn
     read in order of replies, every message after the one it answers.
 
     A quoted passage belongs to the latest message before it in the conversation with that
-    passage as own text.  A message answers the latest of the messages that it
+    passage as own text, or else as a line or sentence of it.  A message answers the latest of the messages that it
     quotes at level 1.  One that quotes nothing known starts a thread: thread_turn is its own
     turn and depth 0.  Rows with equal conversation and turn are versions of one message; they
     share the latest parent.  Rows without a conversation or turn are kept, unlinked.
@@ -114,7 +138,8 @@ def link_quotations(messages: DataFrame, conversation_col: str = "conv_id", turn
             break
 
     threads = linked.join(reduce(DataFrame.union, arrived), ["conv_id", "turn"], "left")
-    n_quotes = F.size(F.array_distinct(F.filter("passages", lambda p: p["level"] > 0)))
+    quoted = F.filter("passages", lambda p: (p["level"] > 0) & (p["passage"] == p["part"]))
+    n_quotes = F.size(F.array_distinct(quoted))
     return parsed.join(threads, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "role", F.col("own").alias("text"), n_quotes.alias("n_quotes"),
         F.coalesce("n_linked", F.lit(0)).alias("n_linked"), "parent_turn",
