@@ -153,6 +153,26 @@ def load_model(path: str) -> PipelineModel:
 _INDEX = "_index"
 
 
+_INDEX_DDL = "name string, version string, path string"
+
+
+def _list_newest(spark, models_root: str, name: str, paths: Sequence[str]) -> None:
+    """Add saved models to the index in one file, the last one as the newest version of ``name``."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    rows = [(name, f"{stamp}-{i:06d}-{uuid.uuid4().hex[:8]}", path) for i, path in enumerate(paths)]
+    spark.createDataFrame(rows, _INDEX_DDL).coalesce(1).write.mode("append").json(os.path.join(models_root, _INDEX))
+
+
+def publish_models(spark, models_root: str, name: str, models: Sequence[PipelineModel]) -> list[str]:
+    """Save ``models`` as versions of ``name``, oldest first, and list them all at once.
+
+    A job that loads ``name`` meanwhile gets the former version or the last of these, never one in between.
+    """
+    paths = [save_model(m, os.path.join(models_root, name, f"version={uuid.uuid4().hex}")) for m in models]
+    _list_newest(spark, models_root, name, paths)
+    return paths
+
+
 def publish_model(spark, models_root: str, name: str, model: PipelineModel) -> str:
     """Save ``model`` as the newest version of ``name`` under ``models_root``.
 
@@ -160,17 +180,24 @@ def publish_model(spark, models_root: str, name: str, model: PipelineModel) -> s
     index; nothing earlier is removed.  Loading by name returns the newest
     version, so saving replaces an earlier model of the same name.
     """
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
-    path = os.path.join(models_root, name, f"version={version}")
-    save_model(model, path)
-    spark.createDataFrame([(name, version, path)], "name string, version string, path string") \
-        .coalesce(1).write.mode("append").json(os.path.join(models_root, _INDEX))
-    return path
+    return publish_models(spark, models_root, name, [model])[0]
+
+
+def put_back(spark, models_root: str, name: str, path: str) -> None:
+    """Make the earlier version of ``name`` saved at ``path`` the newest again."""
+    if path not in model_paths(spark, models_root, name):
+        raise LookupError(f"{path} is no version of {name!r} under {models_root}")
+    _list_newest(spark, models_root, name, [path])
+
+
+def model_paths(spark, models_root: str, name: str) -> list[str]:
+    """Where the versions of ``name`` are saved, in the order in which they became the newest."""
+    listed = spark.read.schema(_INDEX_DDL).json(os.path.join(models_root, _INDEX)).where(F.col("name") == name)
+    return [r["path"] for r in listed.orderBy("version").collect()]
 
 
 def latest_model_path(spark, models_root: str, name: str) -> str:
-    rows = (spark.read.schema("name string, version string, path string").json(os.path.join(models_root, _INDEX))
+    rows = (spark.read.schema(_INDEX_DDL).json(os.path.join(models_root, _INDEX))
             .where(F.col("name") == name).orderBy(F.col("version").desc()).limit(1).collect())
     if not rows:
         raise LookupError(f"no saved model named {name!r} under {models_root}")

@@ -90,15 +90,19 @@ def operating_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settings.withColumn("place", F.rank().over(same_feed))
 
 
-def _moments(rows: DataFrame, catalog: SensorCatalog, features: list[str], group: str | None = None) -> dict:
-    """Moments of standardised features and the centred label, by ``group``."""
+def scaled_moments(rows: DataFrame, catalog: SensorCatalog, features: list[str],
+                   group: str | None = None) -> tuple[dict, list[float], list[float]]:
+    """Moments of standardised features and the centred label, by ``group``; and the means and deviations used.
+
+    The label's mean comes last.
+    """
     d = len(features)
     values = F.array(*[F.col(catalog.alias(s)).cast("double") for s in [*features, catalog.label]])
     packed = rows.select(values.alias("values"), *([group] if group else []))
     means, stds = fit_standardizer(packed, "values", d + 1)
     centred = packed.withColumns({"features": standardized(F.col("values"), means, stds),
                                   "label": F.col("values")[d] - F.lit(means[d])})
-    return MOM.gather(centred, "features", "label", d, group_col=group)
+    return MOM.gather(centred, "features", "label", d, group_col=group), means, stds
 
 
 def forward_selection(m: MOM.Moments, steps: int) -> list[tuple[int, float]]:
@@ -134,7 +138,7 @@ def select_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     catalog = catalog_of(spark, tables_dir)
     names = catalog.non_label_by_name
-    found = _moments(_valid_cycles(spark, tables_dir, catalog, catalog.names), catalog, names) if names else {}
+    found = scaled_moments(_valid_cycles(spark, tables_dir, catalog, catalog.names), catalog, names)[0] if names else {}
     steps = forward_selection(found.get(None, MOM.empty(len(names))), len(catalog.filtered))
     return spark.createDataFrame(
         [(i, names[j], r2, names[j] in catalog.filtered) for i, (j, r2) in enumerate(steps, 1)],
@@ -158,14 +162,19 @@ def walk_forward(weeks: dict, reg_param: float = 0.1) -> list[tuple]:
     return rows
 
 
+def weekly_cycles(spark: SparkSession, tables_dir: str, catalog: SensorCatalog) -> DataFrame:
+    """Cycles with valid filtered sensors and label, and the Monday (UTC) of their ``week``."""
+    day = utc_day("cycle_start")
+    return _valid_cycles(spark, tables_dir, catalog, [*catalog.filtered, catalog.label]).withColumn(
+        "week", F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7)))
+
+
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly error of the filtered ridge model as in production: retrained every week on all weeks
     before, and for comparison never retrained after the first.  Weeks start on Monday (UTC)."""
     catalog = catalog_of(spark, tables_dir)
-    day = utc_day("cycle_start")
-    used = _valid_cycles(spark, tables_dir, catalog, [*catalog.filtered, catalog.label]).withColumn(
-        "week", F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7)))
-    return spark.createDataFrame(walk_forward(_moments(used, catalog, catalog.filtered, "week")),
+    weeks, _, _ = scaled_moments(weekly_cycles(spark, tables_dir, catalog), catalog, catalog.filtered, "week")
+    return spark.createDataFrame(walk_forward(weeks),
                                  "week date, n_train bigint, n_test bigint, rmse double, rmse_first double")
 
 
