@@ -18,6 +18,12 @@ def utc_day(col: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(col)) / F.lit(_DAY * 1_000_000)).cast("int"))
 
 
+def utc_week(col: Column | str) -> Column:
+    """The Monday of a timestamp's UTC week."""
+    day = utc_day(col)
+    return F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))
+
+
 def utc_hour(col: Column | str) -> Column:
     """A timestamp truncated to its UTC hour."""
     return F.timestamp_micros(F.floor(F.unix_micros(_c(col)) / F.lit(_HOUR * 1_000_000)) * F.lit(_HOUR * 1_000_000))

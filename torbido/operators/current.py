@@ -10,6 +10,7 @@ the same batch twice, gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +69,13 @@ def merge_into_table(updates: DataFrame, table_root: str, roles: Roles = ROLES)
         publish(read_current_table(spark, root, roles), f"{root}/full", number)
 
 
-def read_current_table(spark: SparkSession, table_root: str, roles: Roles = ROLES) -> DataFrame:
-    """One row per reading id: its latest version among all merges."""
+def read_current_table(spark: SparkSession, table_root: str, roles: Roles = ROLES,
+                       pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """One row per reading id: its latest version among all merges.
+
+    ``pick`` chooses among all stored versions; only ids of which it takes any are returned, so the
+    rest of the table is filtered out before it is compared.
+    """
     root = table_root.rstrip("/")
     full = newest_version(spark, f"{root}/full")
     parts = [read_versions(spark, f"{root}/merges", -1 if full is None else full)]
@@ -78,4 +84,7 @@ def read_current_table(spark: SparkSession, table_root: str, roles: Roles = ROLE
     found = [p.select(*READING_FIELDS) for p in parts if p is not None]
     if not found:
         raise LookupError(f"nothing was merged into {table_root}")
-    return latest_versions(reduce(DataFrame.unionByName, found), roles)
+    stored = reduce(DataFrame.unionByName, found)
+    if pick is not None:
+        stored = stored.join(pick(stored).select(roles.id).distinct(), roles.id, "left_semi")
+    return latest_versions(stored, roles)

@@ -36,12 +36,12 @@ M, S, TM, V, I = ROLES.machine, ROLES.sensor, ROLES.time, ROLES.value, ROLES.id
 CYCLE_GAP_S = 5.0
 
 
-def cycles(readings: DataFrame, catalog: SensorCatalog, gap_s: float = CYCLE_GAP_S) -> DataFrame:
+def cycles(readings: DataFrame, catalog: SensorCatalog, gap_s: float = CYCLE_GAP_S, with_end: bool = False) -> DataFrame:
     """One row per machine cycle: start, reading count and each sensor's value.
 
     A cycle is a maximal run of a machine's readings whose consecutive times
     differ by at most ``gap_s``.  A sensor's value is that of its latest-timed
-    reading in the cycle (ties: greatest id); NaN is kept.
+    reading in the cycle (ties: greatest id); NaN is kept.  ``with_end`` adds the last time as ``cycle_end``.
     """
     r = readings.where(F.col(S).isin(catalog.names) & F.col(TM).isNotNull()).select(M, S, TM, I, V)
     tagged = gap_sessions(r, [M], TM, gap_s, tiebreak=[I], out="cycle_start")
@@ -49,7 +49,8 @@ def cycles(readings: DataFrame, catalog: SensorCatalog, gap_s: float = CYCLE_GAP
         F.max_by(F.col(V), F.when(F.col(S) == F.lit(s), F.struct(TM, I))).alias(catalog.alias(s))
         for s in catalog.names
     ]
-    return tagged.groupBy(M, "cycle_start").agg(F.count(F.lit(1)).cast("long").alias("readings"), *picks)
+    end = [F.max(TM).alias("cycle_end")] if with_end else []
+    return tagged.groupBy(M, "cycle_start").agg(*end, F.count(F.lit(1)).cast("long").alias("readings"), *picks)
 
 
 def cycle_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from torbido.catalog import SensorCatalog
-from torbido.functions.timeparts import utc_day
+from torbido.functions.timeparts import utc_week
 from torbido.functions.values import is_number
 from torbido.models import elastic_net as EN
 from torbido.models import moments as MOM
@@ -164,9 +164,8 @@ def walk_forward(weeks: dict, reg_param: float = 0.1) -> list[tuple]:
 
 def weekly_cycles(spark: SparkSession, tables_dir: str, catalog: SensorCatalog) -> DataFrame:
     """Cycles with valid filtered sensors and label, and the Monday (UTC) of their ``week``."""
-    day = utc_day("cycle_start")
     return _valid_cycles(spark, tables_dir, catalog, [*catalog.filtered, catalog.label]).withColumn(
-        "week", F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7)))
+        "week", utc_week("cycle_start"))
 
 
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ all rows is added, so readers never have to go further back than that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +18,30 @@ from torbido.sources.versions import newest_version, publish, read_versions
 #: Batches after which a version with all rows is added.
 FULL_EVERY = 50
 
+Pick = Callable[[DataFrame], DataFrame]
 
-def _current(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+
+def _current(spark: SparkSession, root: str, before: int | None = None, pick: Pick | None = None) -> DataFrame | None:
     """``(key, row)`` as the table stood after its newest batch (lower than ``before``), or None."""
     full = newest_version(spark, f"{root}/full", before)
     changes = read_versions(spark, f"{root}/changes", -1 if full is None else full, before)
     if full is not None:
         every = read_versions(spark, f"{root}/full", full - 1, full + 1)
         changes = every if changes is None else every.unionByName(changes)
-    return None if changes is None else changes.groupBy("key").agg(F.max_by("row", "version").alias("row"))
+    if changes is None:
+        return None
+    if pick is not None:
+        keys = pick(changes.select("key", "key.*", "row.*")).select("key").distinct()
+        changes = changes.join(keys, "key", "left_semi")
+    return changes.groupBy("key").agg(F.max_by("row", "version").alias("row"))
+
 
+def read_current(spark: SparkSession, root: str, before: int | None = None, pick: Pick | None = None) -> DataFrame | None:
+    """The newest row of every key, or None if nothing was written yet.
 
-def read_current(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest row of every key, or None if nothing was written yet."""
-    found = _current(spark, root.rstrip("/"), before)
+    ``pick`` chooses among all stored rows, old ones included; only keys of which it takes any are returned.
+    """
+    found = _current(spark, root.rstrip("/"), before, pick)
     return None if found is None else found.select("key.*", "row.*")
 
 
@@ -49,14 +59,32 @@ def publish_changes(rows: DataFrame, root: str, keys: Sequence[str], version: in
     the rows become the next one.
     """
     spark, root = rows.sparkSession, root.rstrip("/")
-    if version is None:
-        newest = newest_version(spark, f"{root}/changes")
-        version = 0 if newest is None else newest + 1
-    new = rows.select(F.struct(*keys).alias("key"), F.struct(*[c for c in rows.columns if c not in keys]).alias("row"))
+    version = _next(spark, root) if version is None else version
+    new = _keyed(rows, keys)
     held = _current(spark, root, version)
     if held is not None:
         new = (new.join(held.select("key", F.col("row").alias("held"), F.lit(True).alias("known")), "key", "left")
                .where(F.col("known").isNull() | ~F.col("row").eqNullSafe(F.col("held"))).select("key", "row"))
+    _add(new, root, version, full_every)
+
+
+def add_changes(rows: DataFrame, root: str, keys: Sequence[str], full_every: int = FULL_EVERY) -> None:
+    """Add ``rows``, which are known to differ from what the table holds, as its next version."""
+    root = root.rstrip("/")
+    _add(_keyed(rows, keys), root, _next(rows.sparkSession, root), full_every)
+
+
+def _next(spark: SparkSession, root: str) -> int:
+    newest = newest_version(spark, f"{root}/changes")
+    return 0 if newest is None else newest + 1
+
+
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(F.struct(*keys).alias("key"), F.struct(*[c for c in rows.columns if c not in keys]).alias("row"))
+
+
+def _add(new: DataFrame, root: str, version: int, full_every: int) -> None:
+    spark = new.sparkSession
     publish(new, f"{root}/changes", version)
     if version % full_every == full_every - 1:
         publish(_current(spark, root, version + 1), f"{root}/full", version)
