@@ -283,6 +283,18 @@ def test_mix_reaches_targets(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: r.copies for r in found if r.copies})
 
 
+def test_mix_reaches_targets_without_unique_ids(spark):
+    rows = [(None if i % 2 else i // 8, f"text{i} " + "w " * (i % 30), "b" if i % 3 else "a") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, size = Counter(), Counter()
+    copies = Counter(mixing.mix(docs, [1.0], share=0.6, shards=4).collect())
+    for row in docs.collect():
+        size[row.source] += len(row.text.split())
+        taken[row.source] += copies[row] * len(row.text.split())
+        assert copies[row] <= 1
+    assert all(abs(taken[s] - 0.3 * sum(size.values())) <= 3 for s in ("a", "b"))
+
+
 def test_mix_fills_the_gap_that_a_long_document_leaves(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_DOCS", 8)
     # Made up: each source has one text that is longer than all its others together.

@@ -143,12 +143,24 @@ def mix_plan(docs: DataFrame, weights: list[float], share: float = 1.5, most: fl
     drawn at first to the shards; documents of later blocks go to shards at random.
 
     Null, empty and blank texts have size 0 and are never taken.  Null sources form a source.
-    Reruns agree, as all that is random comes from hashes of the id.  The driver holds one
-    row per source.
+    Reruns agree, as all that is random comes from hashes of the id, or of the content of rows without
+    one.  The driver holds one row per source.
     """
+    return _plan(docs, weights, share, most, shards, seed, id_col, text_col, source_col).drop("content")
+
+
+def _content(text_col: str, source_col: str) -> Column:
+    """Tells rows apart that share an id or have none."""
+    return F.xxhash64(F.col(text_col), F.lit(0), F.col(source_col))
+
+
+def _plan(docs: DataFrame, weights: list[float], share: float, most: float, shards: int, seed: int, id_col: str,
+          text_col: str, source_col: str) -> DataFrame:
+    """The result of :func:`mix_plan` with the hash of each row's ``content``."""
+    named_by = F.coalesce(F.col("doc_id").cast("string"), F.col("content").cast("string"))
     sized = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-        uniform(seed, "order", F.col(id_col).cast("string")).alias("order")), "mix-sizes")
+        _content(text_col, source_col).alias("content")).withColumn("order", uniform(seed, "order", named_by)), "mix-sizes")
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -158,7 +170,7 @@ def mix_plan(docs: DataFrame, weights: list[float], share: float = 1.5, most: fl
     named = docs.sparkSession.createDataFrame(
         [(nr, s["source"], s["blocks"]) for nr, s in enumerate(sources)], "nr int, of string, blocks long")
     sized = materialize(sized.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("of"))).select(
-        "nr", "doc_id", "source", "size", "order", F.floor(F.col("order") * F.col("blocks")).cast("int").alias("block")),
+        "nr", "doc_id", "content", "source", "size", "order", F.floor(F.col("order") * F.col("blocks")).cast("int").alias("block")),
         "mix-blocks")
     rounds, edges = _draw(sized, rests)
 
@@ -176,13 +188,13 @@ def mix_plan(docs: DataFrame, weights: list[float], share: float = 1.5, most: fl
         "drawn", F.exists("rounds", lambda r: (r["after"] < block) & (block < r["edge"]) & (size <= r["gap"])))
     rows = reduce(DataFrame.unionByName, [
         even, *[e.drop("gap").join(F.broadcast(plans), "nr") for e in edges]])
-    at_random = F.floor(uniform(seed, "shard", F.col("doc_id").cast("string")) * shards).cast("int")
+    at_random = F.floor(uniform(seed, "shard", named_by) * shards).cast("int")
     shard_of_copy = F.transform(F.sequence(F.lit(0), F.col("whole")), lambda copy: F.when(
         (copy == F.col("whole")) & (block >= F.col("first")), at_random).otherwise(F.least(F.lit(shards - 1), F.size(
             F.filter("ends", lambda end: end <= copy * F.col("blocks") + block)))))
     copies = F.when(size > 0, F.col("whole") + F.col("drawn").cast("int")).otherwise(0)
     return rows.withColumn("copies", copies).select(
-        "doc_id", "size", "source", "source_size", "target", "copies", (size * F.col("copies")).alias("taken"),
+        "doc_id", "content", "size", "source", "source_size", "target", "copies", (size * F.col("copies")).alias("taken"),
         F.slice(shard_of_copy, 1, F.col("copies")).alias("shards"))
 
 
@@ -191,14 +203,15 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
     """The mixed corpus: each row of ``docs`` as often as ``mix_plan`` takes it, columns as they are.
 
     Rows are dealt to the output shards and shuffled inside them, in SHUFFLED_PARTS parts each.  Rows that share an
-    id and differ otherwise are each taken as often as the first of them.
+    id, or have none, are planned one by one.  Only if id, text and source are all equal is each row taken as often
+    as the one of them that the plan takes most.
     """
-    key, copies, into, order = (free_name(docs, n) for n in ("key", "copies", "into", "order"))
-    plan = mix_plan(docs, weights, share, most, shards, seed).where("copies > 0")
-    plan = plan.groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(key)).agg(
-        F.max("shards").alias(copies))
-    return (docs.withColumn(key, F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).join(plan, key)
+    key, content, copies, into, order = (free_name(docs, n) for n in ("key", "content", "copies", "into", "order"))
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(key)
+    plan = _plan(docs, weights, share, most, shards, seed, "doc_id", "text", "source").where("copies > 0")
+    plan = plan.groupBy(name, F.col("content").alias(content)).agg(F.max_by("shards", "copies").alias(copies))
+    return (docs.withColumns({key: name, content: _content("text", "source")}).join(plan, [key, content])
             .select("*", F.posexplode(copies).alias(order, into))
-            .withColumn(order, F.xxhash64(F.lit(seed), key, order))
+            .withColumn(order, F.xxhash64(F.lit(seed), key, content, order))
             .repartition(into, F.pmod(order, F.lit(SHUFFLED_PARTS))).sortWithinPartitions(into, order)
             .select(*docs.columns))
