@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from torbido.catalog import SensorCatalog
 from torbido.functions.timeparts import plus_seconds, utc_week
-from torbido.operators.current import latest_versions, machine_readings, merge_into_table, read_current_table
+from torbido.operators.current import machine_readings, merge_into_table, read_current_table, updated_versions
+from torbido.operators.matching import possible_matches
 from torbido.plans.cycles import CYCLE_GAP_S, I, M, S, TM, V, cycles
 from torbido.plans.preparation import catalog_of
-from torbido.schema import READING_FIELDS
 from torbido.sources import tables
 from torbido.sources.versions import newest_version
 from torbido.streaming.changes import add_changes, read_changes, read_current
@@ -27,27 +27,28 @@ from torbido.workspace import materialize, new_run_dir
 KEY = [M, "cycle_start"]
 
 
-def _hour(time: Column) -> Column:
-    return F.floor(F.unix_micros(time) / F.lit(3_600_000_000))
+def _minute(time: Column) -> Column:
+    return F.floor(F.unix_micros(time) / F.lit(60_000_000))
+
+
+def _by_minute(ranges: DataFrame, first: Column, last: Column) -> DataFrame:
+    """``ranges`` once for each ``minute`` that they touch."""
+    return ranges.withColumn("minute", F.explode(F.sequence(_minute(first), _minute(last))))
 
 
 def _within(points: DataFrame, ranges: DataFrame) -> DataFrame:
     """The rows of ``points`` whose time lies in a range ``[first, last]`` of their machine."""
-    hourly = ranges.select(F.col(M).alias("of"), "first", "last", F.explode(
-        F.sequence(_hour(F.col("first")), _hour(F.col("last")))).alias("hour"))
-    return points.join(hourly, (F.col(M) == F.col("of")) & (_hour(F.col(TM)) == F.col("hour"))
-                       & F.col(TM).between(F.col("first"), F.col("last")), "left_semi")
+    ranges = _by_minute(ranges, F.col("first"), F.col("last"))
+    points = possible_matches(points.withColumn("minute", _minute(F.col(TM))), ranges, [M, "minute"])
+    spans = ranges.select(F.col(M).alias("of"), F.col("minute").alias("in"), "first", "last")
+    return points.join(spans, (F.col(M) == F.col("of")) & (F.col("minute") == F.col("in"))
+                       & F.col(TM).between(F.col("first"), F.col("last")), "left_semi").drop("minute")
 
 
-def _in_reach(stored: DataFrame, moments: DataFrame) -> DataFrame:
-    """The rows of ``stored`` cycles that a reading at one of ``moments`` belongs to or would join."""
-    first, last = plus_seconds("cycle_start", -CYCLE_GAP_S), plus_seconds("cycle_end", CYCLE_GAP_S)
-    at = moments.select(F.col(M).alias("of"), F.col(TM).alias("at"), _hour(F.col(TM)).alias("at_hour"))
-    return (stored.withColumns({"first": first, "last": last})
-            .withColumn("hour", F.explode(F.sequence(_hour(F.col("first")), _hour(F.col("last")))))
-            .join(at, (F.col(M) == F.col("of")) & (F.col("hour") == F.col("at_hour"))
-                  & F.col("at").between(F.col("first"), F.col("last")), "left_semi")
-            .drop("first", "last", "hour").dropDuplicates(KEY))
+def _near(stored: DataFrame, moments: DataFrame) -> DataFrame:
+    """Every row of ``stored`` cycles that a reading at one of ``moments`` belongs to or would join, and a few others."""
+    reach = plus_seconds("cycle_start", -CYCLE_GAP_S), plus_seconds("cycle_end", CYCLE_GAP_S)
+    return possible_matches(_by_minute(stored, *reach), moments.select(M, _minute(F.col(TM)).alias("minute")), [M, "minute"])
 
 
 def deliver(readings: DataFrame, catalog: SensorCatalog, table_root: str) -> None:
@@ -55,35 +56,39 @@ def deliver(readings: DataFrame, catalog: SensorCatalog, table_root: str) -> Non
 
     One version is added, with only the cycles that changed; readers (:func:`read_cycles`) see it whole or not
     at all.  A delivery that comes again changes nothing, also if it was interrupted the first time: cycles are
-    written before the readings they were made from count as received.
+    written before the readings they were made from count as received.  Stored readings and cycles are
+    scanned for what the delivery touches, and only that is shuffled.
     """
     spark = readings.sparkSession
     received, kept = os.path.join(table_root, "readings"), os.path.join(table_root, "cycles")
-    new = materialize(latest_versions(readings.select(*READING_FIELDS)), "delivered-readings")
-    any_before = newest_version(spark, f"{received}/merges") is not None
+    updated = materialize(updated_versions(readings, received), "updated-readings")
 
     def placed(rows: DataFrame) -> DataFrame:
         return machine_readings(rows).where(F.col(S).isin(catalog.names) & F.col(TM).isNotNull()).select(I, M, S, TM, V)
 
-    # A reading that is the same before and after the delivery counts twice here.
-    now, both = new, placed(new)
-    if any_before:
-        old = materialize(read_current_table(spark, received, pick=lambda r: r.join(new, I, "left_semi")), "replaced-readings")
-        now = latest_versions(old.unionByName(new))
-        both = placed(now).unionByName(placed(old))
-    moments = materialize(both.groupBy(I, M, S, TM, V).count().where("count = 1").select(M, TM).distinct(), "changed-moments")
+    def place(version: str) -> Column:
+        """What counts of a version in a cycle; null if it has no place in one."""
+        machine, sensor, time, value = (F.col(f"{version}.{c}") for c in (M, S, TM, V))
+        return F.when(machine.isNotNull() & sensor.isin(catalog.names) & time.isNotNull(), F.struct(
+            F.lower(machine).alias(M), sensor.alias(S), time.alias(TM), value.alias(V)))
+
+    changed = updated.select(I, place("now").alias("to"), place("before").alias("from"), F.col("before").isNotNull().alias("known")
+                             ).where(~F.col("to").eqNullSafe(F.col("from")))
+    members = changed.where("to is not null").select(I, "to.*")
+    moments = members.select(M, TM).unionByName(changed.where("from is not null").select(f"from.{M}", f"from.{TM}"))
 
-    before = read_current(spark, kept, pick=lambda stored: _in_reach(stored.where("cycle_end is not null"), moments))
-    ranges, members = moments.select(M, F.col(TM).alias("first"), F.col(TM).alias("last")), placed(now)
+    # Stored cycles that aren't touched may be among these: grouped anew, they come out as they were.
+    before = read_current(spark, kept, pick=lambda stored: _near(stored.where("cycle_end is not null"), moments))
     if before is not None:
-        before = materialize(_in_reach(before.where("change <> 'removed'"), moments).drop("change"), "cycles-in-reach")
-        ranges = ranges.unionByName(before.select(M, F.col("cycle_start").alias("first"), F.col("cycle_end").alias("last")))
-    if any_before:
-        others = read_current_table(spark, received, pick=lambda r: _within(machine_readings(r), ranges))
-        members = members.unionByName(placed(others.join(new, I, "left_anti")))
-    after = cycles(_within(members, ranges), catalog, with_end=True)
+        before = materialize(before.where("change <> 'removed'").drop("change"), "cycles-in-reach")
+        if newest_version(spark, f"{received}/merges") is not None:
+            ranges = before.select(M, F.col("cycle_start").alias("first"), F.col("cycle_end").alias("last"))
+            others = read_current_table(spark, received, pick=lambda r: _within(machine_readings(r), ranges))
+            others = others.join(changed.where("known").select(I), I, "left_anti")
+            members = members.unionByName(_within(placed(others), ranges))
+    after = cycles(members, catalog, with_end=True)
     add_changes(_differences(after.limit(0) if before is None else before, after), kept, KEY)
-    merge_into_table(new, received)
+    merge_into_table(updated.select(I, "now.*"), received, unique=True)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from torbido.operators.matching import matching
 from torbido.sources.versions import newest_version, publish, read_versions
+from torbido.workspace import materialize
 
 #: Batches after which a version with all rows is added.
 FULL_EVERY = 50
@@ -31,8 +33,8 @@ def _current(spark: SparkSession, root: str, before: int | None = None, pick: Pi
     if changes is None:
         return None
     if pick is not None:
-        keys = pick(changes.select("key", "key.*", "row.*")).select("key").distinct()
-        changes = changes.join(keys, "key", "left_semi")
+        keys = materialize(pick(changes.select("key", "key.*", "row.*")).select("key"), "picked-keys")
+        changes = matching(changes, keys, ["key"])
     return changes.groupBy("key").agg(F.max_by("row", "version").alias("row"))
 
 
