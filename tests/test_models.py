@@ -1,6 +1,7 @@
 """Feature, fitting and metric checks against closed forms, MLlib and hand results."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from torbido.models import moments as MOM
 from torbido.models.features import assemble, fit_standardizer, fold_column, split_column, standardized
 from torbido.models.metrics import regression_metrics
 from torbido.models.model import linear_model, load_model, network_model, save_model
-from torbido.models.neural import NetworkConfig, _flat, _gradients, _unflat, init_layers, train_network
+from torbido.models.neural import NetworkConfig, _flat, _gradients, _measure, _unflat, init_layers, train_network
 from torbido.functions.predict import forward
 
 
@@ -217,3 +218,18 @@ def test_training_rows_are_dealt_evenly_and_alike_for_any_layout(spark):
     one, other = (train_network(x, 2, config) for x in (df.coalesce(1), df.repartition(7)))
     assert one == other and one.history[-1]["train_mse"] < one.history[0]["train_mse"]
     assert one.history[-1]["val_mse"] > 0
+
+
+def test_measuring_many_copies_takes_little_memory():
+    rng = np.random.default_rng(3)
+    layers = init_layers(20, (128, 64), 42)
+    x, val = np.repeat(rng.normal(size=(100, 20)), 500, axis=0), rng.random(50_000) < 0.2
+    y = x[:, 0]
+    tracemalloc.start()
+    got = _measure(layers, x, y, val)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    errors = forward(layers, x) - y
+    assert got["n_train"] + got["n_val"] == 50_000 and got["sse_val"] == pytest.approx((errors[val] ** 2).sum())
+    assert got["sae_train"] == pytest.approx(np.abs(errors[~val]).sum())
+    assert peak < 20e6, peak

@@ -109,8 +109,15 @@ _EPOCH_SCHEMA = T.StructType([
 ])
 
 
+#: Rows that are predicted at a time.  A batch may stand for many more, as equal rows come as one with their number.
+_PREDICTED_ROWS = 2048
+
+
 def _measure(layers, x, y, val):
-    errs = forward(layers, x) - y if len(y) else np.zeros(0)
+    errs = np.empty(len(y))
+    for start in range(0, len(y), _PREDICTED_ROWS):
+        rows = slice(start, start + _PREDICTED_ROWS)
+        errs[rows] = forward(layers, x[rows]) - y[rows]
     tr, va = errs[~val], errs[val]
     return dict(n_train=int((~val).sum()), n_val=int(val.sum()), sse_train=float(tr @ tr),
                 sae_train=float(np.abs(tr).sum()), sse_val=float(va @ va), sae_val=float(np.abs(va).sum()))
